@@ -131,19 +131,17 @@ def final_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def call_outputs(calls: DataFrame) -> DataFrame:
-    """Per (run_id, example_id) in the call log: attempts, and from the final
-    call its answer text, endpoint-reported usage and latency. The body is
-    parsed once and dropped."""
-    f = final_calls(calls)
+def outputs_from_final(final: DataFrame) -> DataFrame:
+    """Answer text, endpoint-reported usage and latency from ``final_calls``
+    rows. The body is parsed once and dropped."""
     body = F.col("_final.body")
     has_final = F.col("_final").isNotNull()
-    parsed = f.withColumn("_v", F.when(has_final, parse_body(body)))
+    parsed = final.withColumn("_v", F.when(has_final, parse_body(body)))
     content, _shape = content_and_shape(body, F.col("_v"))
     parsed = parsed.withColumn("_u", usage_object(F.col("_v")))
     i, o, tot = usage_counts(F.col("_u"))
     return parsed.select(
-        *KEY, "attempts", has_final.alias("has_final"),
+        *KEY, F.col("attempts").cast("int").alias("attempts"), has_final.alias("has_final"),
         F.when(has_final, content).alias("content"),
         F.col("_u").isNotNull().alias("reported"),
         i.alias("rep_input_tokens"), o.alias("rep_output_tokens"), tot.alias("rep_total_tokens"),
@@ -151,6 +149,12 @@ def call_outputs(calls: DataFrame) -> DataFrame:
     )
 
 
+def call_outputs(calls: DataFrame) -> DataFrame:
+    """Per (run_id, example_id) in the call log: attempts, and from the final
+    call its answer text, endpoint-reported usage and latency."""
+    return outputs_from_final(final_calls(calls))
+
+
 def with_token_usage(df: DataFrame) -> DataFrame:
     """Token usage of call outputs joined to their example's ``messages_text``:
     the endpoint's report when there is one, else the character-rule estimate
@@ -216,9 +220,27 @@ def approx_latency_percentiles(calls: DataFrame, runs: DataFrame, accuracy: int
                     F.col("_p")[1].alias("p90_ms"), F.col("_p")[2].alias("p99_ms"))
 
 
+def distinct_examples(calls: DataFrame, runs: DataFrame) -> DataFrame:
+    """Distinct (dataset_table, example_id) pairs and distinct runs per agent.
+
+    Counted exactly in two partial-aggregate stages: the distinct keys are
+    reduced map-side and shuffled once by key, then counted per agent, so no
+    agent's keys meet in one task. This meets any accuracy bound, including
+    exact counts for small agents, at the cost of one shuffle of distinct keys.
+    """
+    x = calls.select("run_id", "example_id").join(
+        runs.select("run_id", "agent_name", "dataset_table"), "run_id")
+    ex = x.select("agent_name", "dataset_table", "example_id").distinct().groupBy("agent_name").agg(
+        F.count(F.lit(1)).alias("distinct_examples"))
+    rn = x.select("agent_name", "run_id").distinct().groupBy("agent_name").agg(
+        F.count(F.lit(1)).alias("distinct_runs"))
+    return ex.join(rn, "agent_name")
+
+
 def approx_distinct_examples(calls: DataFrame, runs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct (dataset_table, example_id) pairs and runs per agent
-    from HyperLogLog++ sketches merged across partitions."""
+    from HyperLogLog++ sketches merged across partitions (cheaper than
+    ``distinct_examples``; relative error about ``rsd``, not exact when small)."""
     x = calls.select("run_id", "example_id").join(
         runs.select("run_id", "agent_name", "dataset_table"), "run_id")
     return x.groupBy("agent_name").agg(

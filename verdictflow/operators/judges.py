@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdictflow.functions.workers import ship_by_value
+
 KEY = ["run_id", "example_id"]
 
 # Judges of the suite, in feedback order.
@@ -134,7 +136,7 @@ def judge_prompts(answers: DataFrame) -> DataFrame:
     expected_behavior, expected_facts and the case fields. Each prompt is our
     own wording; only its inputs follow the scorers' definitions.
     """
-    r = F.col("response")
+    r = F.coalesce(F.col("response"), F.lit(""))
     facts = F.array_join(F.coalesce(F.col("expected_facts"), F.array().cast("array<string>")), "\n- ")
     case_json = F.to_json(F.struct("last_user_message", "response", "expected_behavior", "expected_facts",
                                    "expected_tools", "tool_match_mode", "locations"))
@@ -178,6 +180,7 @@ def run_judge(prompts: DataFrame, model: Callable[[list[str]], list[tuple[str, s
     """
     if concurrency:
         prompts = prompts.repartition(concurrency, *KEY)
+    ship_by_value(model)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -213,3 +216,30 @@ def keyword_judge(prompts: list[str]) -> list[tuple[str, str]]:
         else:
             out.append(("yes" if ok else "no", "rule-based stand-in"))
     return out
+
+
+def skipped_judge_rows(answers: DataFrame, names: list[str]) -> DataFrame:
+    """Rows the skip rules answer 'yes' without a model call."""
+    parts = []
+    if "relevance_to_query" in names:
+        parts.append(answers.filter(F.col("expected_behavior") == "unsupported_location").select(
+            *KEY, F.lit("relevance_to_query").alias("scorer_name"), F.lit("yes").alias("value"),
+            F.lit("Unsupported destination; relevance is not judged.").alias("rationale"),
+            F.lit(None).cast("string").alias("error")))
+    if "correctness" in names:
+        parts.append(answers.filter(F.coalesce(F.size("expected_facts") == 0, F.lit(False))).select(
+            *KEY, F.lit("correctness").alias("scorer_name"), F.lit("yes").alias("value"),
+            F.lit("No expected facts; correctness is not judged.").alias("rationale"),
+            F.lit(None).cast("string").alias("error")))
+    return parts
+
+
+def judge_with_model(answers: DataFrame, model: Callable[[list[str]], list[tuple[str, str]]],
+                     names: list[str], concurrency: int | None = None) -> DataFrame:
+    """Verdicts of the named judges from ``model`` for every answered example:
+    model calls only for rows the skip rules leave, plus the skipped rows."""
+    prompts = judge_prompts(answers).filter(F.col("scorer_name").isin(*names))
+    out = run_judge(prompts, model, concurrency)
+    for part in skipped_judge_rows(answers, names):
+        out = out.unionByName(part)
+    return out
