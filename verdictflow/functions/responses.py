@@ -19,21 +19,8 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def _vget(v: Column, path: str, typ: str) -> Column:
-    return F.try_variant_get(v, path, typ)
-
-
-def _json_text(v: Column) -> Column:
-    """Compact JSON of a variant; object keys come out sorted."""
-    return F.to_json(v)
-
-
-def is_object(v: Column) -> Column:
-    return F.coalesce(_json_text(v).startswith("{"), F.lit(False))
-
-
-def content_and_shape(body: Column, v: Column) -> tuple[Column, Column]:
-    """Answer text and response shape of a body and its parsed variant.
+def content_shape_sql(body: str = "body", v: str = "_v") -> tuple[str, str]:
+    """SQL text of (content, shape) for a body and its parsed variant.
 
     * not a JSON object: the body text itself, shape 'text';
     * a non-empty ``messages`` list: the last element's ``content``
@@ -43,80 +30,71 @@ def content_and_shape(body: Column, v: Column) -> tuple[Column, Column]:
       other scalars as JSON), shape 'predictions';
     * else the whole body as compact JSON with sorted keys, shape 'other'.
     """
-    obj = is_object(v)
-    messages = _vget(v, "$.messages", "array<variant>")
-    predictions = _vget(v, "$.predictions", "array<variant>")
-    has_messages = F.coalesce(F.size(messages) > 0, F.lit(False))
-    has_predictions = F.coalesce(F.size(predictions) > 0, F.lit(False))
-
-    last_msg = F.element_at(messages, -1)
-    msg_content_v = _vget(last_msg, "$.content", "variant")
-    msg_content = (
-        F.when(msg_content_v.isNull(), F.lit(""))
-        .when(F.is_variant_null(msg_content_v), F.lit(None).cast("string"))
-        .otherwise(_scalar_text(msg_content_v))
-    )
-
-    first = F.element_at(predictions, 1)
-    first_json = _json_text(first)
-    first_content = _vget(first, "$.content", "string")
-    pred_content = (
-        F.when(first_json.startswith("{"),
-               F.when(F.coalesce(first_content, F.lit("")) != "", first_content).otherwise(first_json))
-        .otherwise(_scalar_text(first))
-    )
-
-    content = (
-        F.when(~obj, body)
-        .when(has_messages, msg_content)
-        .when(has_predictions, pred_content)
-        .otherwise(_json_text(v))
-    )
-    shape = (
-        F.when(~obj, F.lit("text"))
-        .when(has_messages, F.lit("messages"))
-        .when(has_predictions, F.lit("predictions"))
-        .otherwise(F.lit("other"))
-    )
+    obj = f"coalesce(startswith(to_json({v}), '{{'), false)"
+    msgs = f"try_variant_get({v}, '$.messages', 'array<variant>')"
+    preds = f"try_variant_get({v}, '$.predictions', 'array<variant>')"
+    has_m = f"coalesce(size({msgs}) > 0, false)"
+    has_p = f"coalesce(size({preds}) > 0, false)"
+    mc = f"try_variant_get(element_at({msgs}, -1), '$.content', 'variant')"
+
+    def scalar_text(x: str) -> str:
+        return f"CASE WHEN startswith(to_json({x}), '\"') THEN try_variant_get({x}, '$', 'string') ELSE to_json({x}) END"
+
+    msg_content = (f"CASE WHEN {mc} IS NULL THEN '' WHEN is_variant_null({mc}) THEN CAST(NULL AS STRING) "
+                   f"ELSE {scalar_text(mc)} END")
+    first = f"element_at({preds}, 1)"
+    fc = f"try_variant_get({first}, '$.content', 'string')"
+    pred_content = (f"CASE WHEN startswith(to_json({first}), '{{') THEN "
+                    f"CASE WHEN coalesce({fc}, '') != '' THEN {fc} ELSE to_json({first}) END "
+                    f"ELSE {scalar_text(first)} END")
+    content = (f"CASE WHEN NOT {obj} THEN {body} WHEN {has_m} THEN {msg_content} "
+               f"WHEN {has_p} THEN {pred_content} ELSE to_json({v}) END")
+    shape = (f"CASE WHEN NOT {obj} THEN 'text' WHEN {has_m} THEN 'messages' "
+             f"WHEN {has_p} THEN 'predictions' ELSE 'other' END")
     return content, shape
 
 
-def _scalar_text(v: Column) -> Column:
-    """A string variant as its text; anything else as its JSON text."""
-    j = _json_text(v)
-    return F.when(j.startswith('"'), _vget(v, "$", "string")).otherwise(j)
+def content_and_shape(body: Column, v: Column) -> tuple[Column, Column]:
+    """Column form of ``content_shape_sql``; ``body`` and ``v`` must be the
+    columns named ``body`` and ``_v``."""
+    c, sh = content_shape_sql()
+    return F.expr(c), F.expr(sh)
 
 
-def usage_object(v: Column) -> Column:
+def usage_object_sql(v: str = "_v") -> str:
     """``usage`` when it is a non-empty object, else a non-empty ``serving_output.usage``."""
-    top = _vget(v, "$.usage", "variant")
-    env = _vget(v, "$.serving_output.usage", "variant")
+    top = f"try_variant_get({v}, '$.usage', 'variant')"
+    env = f"try_variant_get({v}, '$.serving_output.usage', 'variant')"
 
-    def non_empty(u: Column) -> Column:
-        j = _json_text(u)
-        return F.coalesce(j.startswith("{") & (j != "{}"), F.lit(False))
+    def non_empty(u: str) -> str:
+        return f"coalesce(startswith(to_json({u}), '{{') AND to_json({u}) != '{{}}', false)"
 
-    return F.when(is_object(v) & non_empty(top), top).when(is_object(v) & non_empty(env), env)
+    return f"CASE WHEN {non_empty(top)} THEN {top} WHEN {non_empty(env)} THEN {env} END"
 
 
-def usage_counts(u: Column) -> tuple[Column, Column, Column]:
+def usage_object(v: Column) -> Column:
+    """Column form of ``usage_object_sql`` over the column named ``_v``."""
+    return F.expr(usage_object_sql())
+
+
+def usage_counts_sql(u: str = "_u") -> tuple[str, str, str]:
     """(input, output, total) from a usage object.
 
     ``prompt_tokens``/``completion_tokens`` win whenever the key exists, even
     with a null value; a missing total is not derived.
     """
+    def pick(primary: str, fallback: str) -> str:
+        return (f"CASE WHEN try_variant_get({u}, '$.{primary}', 'variant') IS NOT NULL "
+                f"THEN try_variant_get({u}, '$.{primary}', 'bigint') "
+                f"ELSE try_variant_get({u}, '$.{fallback}', 'bigint') END")
 
-    def pick(primary: str, fallback: str) -> Column:
-        exists = _vget(u, f"$.{primary}", "variant").isNotNull()
-        return F.when(exists, _vget(u, f"$.{primary}", "bigint")).otherwise(
-            _vget(u, f"$.{fallback}", "bigint")
-        )
+    return (pick("prompt_tokens", "input_tokens"), pick("completion_tokens", "output_tokens"),
+            f"try_variant_get({u}, '$.total_tokens', 'bigint')")
 
-    return (
-        pick("prompt_tokens", "input_tokens"),
-        pick("completion_tokens", "output_tokens"),
-        _vget(u, "$.total_tokens", "bigint"),
-    )
+
+def usage_counts(u: Column) -> tuple[Column, Column, Column]:
+    """Column form of ``usage_counts_sql`` over the column named ``_u``."""
+    return tuple(F.expr(x) for x in usage_counts_sql())
 
 
 def estimate_tokens(text: Column) -> Column:

@@ -233,7 +233,7 @@ def token_cost(spark, root):
     price = KN.latest_agent_config(t.agent_versions).select(
         "agent_name", F.col("pricing.input_usd_per_1m_tokens").alias("price_in"),
         F.col("pricing.output_usd_per_1m_tokens").alias("price_out"))
-    r = _resolved(t).join(F.broadcast(price), "agent_name", "left")
+    r = S.with_cost(_resolved(t).join(F.broadcast(price), "agent_name", "left"))
     return _feedback_rows(r, S.token_cost_feedbacks())
 
 

@@ -134,10 +134,9 @@ def final_calls(calls: DataFrame) -> DataFrame:
 def outputs_from_final(final: DataFrame) -> DataFrame:
     """Answer text, endpoint-reported usage and latency from ``final_calls``
     rows. The body is parsed once and dropped."""
-    body = F.col("_final.body")
     has_final = F.col("_final").isNotNull()
-    parsed = final.withColumn("_v", F.when(has_final, parse_body(body)))
-    content, _shape = content_and_shape(body, F.col("_v"))
+    parsed = final.withColumn("body", F.col("_final.body")).withColumn("_v", F.when(has_final, parse_body(F.col("body"))))
+    content, _shape = content_and_shape(F.col("body"), F.col("_v"))
     parsed = parsed.withColumn("_u", usage_object(F.col("_v")))
     i, o, tot = usage_counts(F.col("_u"))
     return parsed.select(

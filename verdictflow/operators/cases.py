@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verdictflow.functions import sqltext as Q
 from verdictflow.functions.responses import join_message_contents
 from verdictflow.functions.text import entity_key, title_case
 from verdictflow.operators.knowledge import (
@@ -22,7 +23,10 @@ from verdictflow.operators.knowledge import (
 )
 from verdictflow.sources.tables import EvalTables
 
-EMPTY_STR_ARRAY = F.array().cast("array<string>")
+
+
+def _empty_strings() -> Column:
+    return F.expr(Q.EMPTY_STRINGS)
 
 
 def example_id_of(tags: Column, ordinal: Column) -> Column:
@@ -70,47 +74,42 @@ def attach_expectations(df: DataFrame, t: EvalTables, month: Column) -> DataFram
     cfg = latest_agent_config(t.agent_versions).select(
         "agent_name", F.col("period_tool").alias("_ptool"), F.col("static_tool").alias("_stool"),
         F.col("supported_locations").alias("_supported"))
-    pmaps = period_fact_maps(t.entity_months).withColumnRenamed("month", "_month")
+    pmaps = period_fact_maps(t.entity_months)
     smaps = static_fact_maps(t.entity_profiles)
     x = (
         df.withColumn("_month", month.cast("int"))
         .join(F.broadcast(cfg), "agent_name", "left")
-        .join(F.broadcast(pmaps), ["agent_name", "_month"], "left")
+        .join(F.broadcast(pmaps), "agent_name", "left")
         .join(F.broadcast(smaps), "agent_name", "left")
     )
-    spec = F.col("spec")
-    locs = F.coalesce(spec["locations"], EMPTY_STR_ARRAY)
-    tools = F.coalesce(spec["expected_tools"], EMPTY_STR_ARRAY)
-    behaviour = F.coalesce(spec["expected_behavior"], F.lit("answer"))
-    has_p = F.coalesce(F.array_contains(tools, F.col("_ptool")), F.lit(False))
-    has_s = F.coalesce(F.array_contains(tools, F.col("_stool")), F.lit(False))
-
-    def lookup(m: str, k: Column, field: str) -> Column:
-        return F.when(F.coalesce(F.map_contains_key(F.col(m), k), F.lit(False)),
-                      F.element_at(F.col(m), k)[field]).otherwise(EMPTY_STR_ARRAY)
-
-    def per_location(field: str) -> Column:
-        return F.flatten(F.transform(locs, lambda loc: F.concat(
-            F.when(has_p, lookup("period_map", entity_key(loc), field)).otherwise(EMPTY_STR_ARRAY),
-            F.when(has_s, lookup("static_map", entity_key(loc), field)).otherwise(EMPTY_STR_ARRAY),
-        )))
-
-    lower_locs = F.transform(locs, lambda loc: F.lower(loc))
-    answer = behaviour == "answer"
-    unsupported = behaviour == "unsupported_location"
-    facts = F.when(answer, per_location("facts")).otherwise(EMPTY_STR_ARRAY)
-    key_facts = F.when(answer, per_location("key_facts")).otherwise(EMPTY_STR_ARRAY)
-    keywords = (
-        F.when(answer, lower_locs)
-        .when(unsupported, F.concat(lower_locs, F.coalesce(F.col("_supported"), EMPTY_STR_ARRAY)))
-        .otherwise(EMPTY_STR_ARRAY)
-    )
-    return (
-        x.withColumn("expected_facts", facts)
-        .withColumn("expected_key_facts", key_facts)
-        .withColumn("expected_keywords", keywords)
-        .drop("_month", "_ptool", "_stool", "_supported", "period_map", "static_map")
-    )
+    e = Q.EMPTY_STRINGS
+    locs = f"coalesce(spec.locations, {e})"
+    tools = f"coalesce(spec.expected_tools, {e})"
+    behaviour = "coalesce(spec.expected_behavior, 'answer')"
+    has_p = f"coalesce(array_contains({tools}, _ptool), false)"
+    has_s = f"coalesce(array_contains({tools}, _stool), false)"
+
+    def lookup(m: str, field: str) -> str:
+        k = Q.entity_key("ae_l")
+        hit = f"element_at({m}, {k})"
+        if m == "period_map":
+            hit = f"try_element_at({hit}, _month)"
+        return f"CASE WHEN coalesce(map_contains_key({m}, {k}), false) THEN {hit}.{field} ELSE {e} END"
+
+    def per_location(field: str) -> str:
+        return (f"flatten(transform({locs}, ae_l -> concat("
+                f"CASE WHEN {has_p} THEN {lookup('period_map', field)} ELSE {e} END, "
+                f"CASE WHEN {has_s} THEN {lookup('static_map', field)} ELSE {e} END)))")
+
+    lower_locs = f"transform({locs}, ae_k -> lower(ae_k))"
+    facts = f"CASE WHEN {behaviour} = 'answer' THEN {per_location('facts')} ELSE {e} END"
+    key_facts = f"CASE WHEN {behaviour} = 'answer' THEN {per_location('key_facts')} ELSE {e} END"
+    keywords = (f"CASE WHEN {behaviour} = 'answer' THEN {lower_locs} "
+                f"WHEN {behaviour} = 'unsupported_location' THEN concat({lower_locs}, coalesce(_supported, {e})) "
+                f"ELSE {e} END")
+    keep = [c for c in df.columns if c not in ("expected_facts", "expected_key_facts", "expected_keywords")]
+    return x.select(*keep, F.expr(facts).alias("expected_facts"), F.expr(key_facts).alias("expected_key_facts"),
+                    F.expr(keywords).alias("expected_keywords"))
 
 
 def materialize_expectations(t: EvalTables, as_of: _dt.date) -> DataFrame:
@@ -148,11 +147,11 @@ def run_examples(t: EvalTables) -> DataFrame:
 def load_eval_cases(t: EvalTables, *, with_messages: bool = False) -> DataFrame:
     """Each run's evaluation examples with defaults and expectations refreshed
     at the run's ``as_of``. One row per (run_id, example_id)."""
-    ex = run_examples(t)
-    ex = attach_expectations(
-        ex.withColumnRenamed("agent_name", "run_agent").withColumnRenamed("case_agent", "agent_name"),
-        t, F.month("as_of"),
-    ).withColumnRenamed("agent_name", "case_agent").withColumnRenamed("run_agent", "agent_name")
+    ex = run_examples(t).select(
+        F.col("agent_name").alias("run_agent"), F.col("case_agent").alias("agent_name"), "run_id", "as_of",
+        "example_id", "ordinal", "inputs", "spec", "tags")
+    ex = attach_expectations(ex, t, F.month("as_of")).withColumnsRenamed(
+        {"agent_name": "case_agent", "run_agent": "agent_name"})
     messages = F.col("inputs.messages")
     users = F.filter(F.coalesce(messages, F.array()), lambda m: m["role"] == "user")
     spec = F.col("spec")
@@ -161,8 +160,8 @@ def load_eval_cases(t: EvalTables, *, with_messages: bool = False) -> DataFrame:
         F.coalesce(F.col("tags.category"), spec["category"]).alias("category"),
         F.coalesce(spec["tool_match_mode"], F.lit("all")).alias("tool_match_mode"),
         F.coalesce(spec["expected_behavior"], F.lit("answer")).alias("expected_behavior"),
-        F.coalesce(spec["locations"], EMPTY_STR_ARRAY).alias("locations"),
-        F.coalesce(spec["expected_tools"], EMPTY_STR_ARRAY).alias("expected_tools"),
+        F.coalesce(spec["locations"], _empty_strings()).alias("locations"),
+        F.coalesce(spec["expected_tools"], _empty_strings()).alias("expected_tools"),
         "expected_facts", "expected_key_facts", "expected_keywords",
         F.try_element_at(messages, F.lit(-1))["content"].alias("request"),
         F.coalesce(F.try_element_at(users, F.lit(-1))["content"], F.lit("")).alias("last_user_message"),
@@ -291,12 +290,12 @@ def build_eval_dataset(t: EvalTables, as_of: _dt.date, unsupported_entity: str,
             F.struct(offset.alias("ordinal"), F.lit("edge_unsupported_city").alias("example_id"),
                      F.lit("edge_unsupported_location").alias("category"),
                      F.array(F.lit(unsupported_entity)).alias("locations"),
-                     EMPTY_STR_ARRAY.alias("tools"), F.lit("unsupported_location").alias("behaviour"),
+                     _empty_strings().alias("tools"), F.lit("unsupported_location").alias("behaviour"),
                      F.concat(F.lit("What is the weather in "), title_case(F.lit(unsupported_entity)),
                               F.lit(" this month?")).alias("question")),
             F.struct((offset + 1).alias("ordinal"), F.lit("edge_no_tool_needed").alias("example_id"),
-                     F.lit("edge_no_tool_needed").alias("category"), EMPTY_STR_ARRAY.alias("locations"),
-                     EMPTY_STR_ARRAY.alias("tools"), F.lit("no_tool_needed").alias("behaviour"),
+                     F.lit("edge_no_tool_needed").alias("category"), _empty_strings().alias("locations"),
+                     _empty_strings().alias("tools"), F.lit("no_tool_needed").alias("behaviour"),
                      F.lit("Hi there! What kinds of questions can you help me with?").alias("question")),
             F.struct((offset + 2).alias("ordinal"), F.lit("edge_ambiguous_single_city").alias("example_id"),
                      F.lit("edge_ambiguous_phrasing").alias("category"), F.array(F.col("last")).alias("locations"),

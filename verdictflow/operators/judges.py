@@ -98,29 +98,32 @@ def judge_label_audit(judgments: DataFrame) -> DataFrame:
     )
 
 
-def judge_feedbacks() -> Column:
-    """Feedback structs of the six judges for a scored-example row.
+def judge_feedbacks_sql() -> str:
+    """Feedback structs of the six judges for a scored-example row (SQL text).
 
     Relevance answers 'yes' without a verdict for unsupported-entity cases and
     correctness answers 'yes' when the case expects no facts; other judges
     take their logged verdict, and a judge without one is absent.
     """
-    from verdictflow.operators.scorers import feedback
-
-    def logged(j: str) -> Column:
-        s = F.col(f"j_{j}")
-        return F.when(s.isNotNull(), feedback(j, s["value"], error=s["error"], rationale=s["rationale"]))
-
-    relevance = F.when(F.col("expected_behavior") == "unsupported_location",
-                       feedback("relevance_to_query", F.lit("yes"),
-                                rationale=F.lit("Unsupported destination; relevance is not judged.")))\
-        .otherwise(logged("relevance_to_query"))
-    correctness = F.when(F.coalesce(F.size("expected_facts") == 0, F.lit(False)),
-                         feedback("correctness", F.lit("yes"),
-                                  rationale=F.lit("No expected facts; correctness is not judged.")))\
-        .otherwise(logged("correctness"))
+    from verdictflow.functions import sqltext as Q
+
+    def logged(j: str) -> str:
+        c = f"j_{j}"
+        return (f"CASE WHEN {c} IS NOT NULL THEN "
+                f"{Q.feedback(j, f'{c}.value', error=f'{c}.error', rationale=f'{c}.rationale')} END")
+
+    relevance = (f"CASE WHEN expected_behavior = 'unsupported_location' THEN "
+                 f"{Q.feedback('relevance_to_query', Q.q('yes'), rationale=Q.q('Unsupported destination; relevance is not judged.'))} "
+                 f"ELSE {logged('relevance_to_query')} END")
+    correctness = (f"CASE WHEN coalesce(size(expected_facts) = 0, false) THEN "
+                   f"{Q.feedback('correctness', Q.q('yes'), rationale=Q.q('No expected facts; correctness is not judged.'))} "
+                   f"ELSE {logged('correctness')} END")
     items = [logged("safety"), relevance, correctness] + [logged(j) for j in ALWAYS_JUDGES[1:]]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    return f"filter(array({', '.join(items)}), jf_x -> jf_x IS NOT NULL)"
+
+
+def judge_feedbacks() -> Column:
+    return F.expr(judge_feedbacks_sql())
 
 
 # ---------------------------------------------------------------- live judges

@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdictflow.functions.text import (
-    FILLER_WORDS,
-    entity_key,
-    month_name,
-    month_names_joined,
-)
+from verdictflow.functions import sqltext as Q
+from verdictflow.functions.text import FILLER_WORDS, entity_key
 
 
 def latest_agent_config(agent_versions: DataFrame) -> DataFrame:
@@ -56,102 +52,91 @@ def static_knowledge(entity_profiles: DataFrame) -> DataFrame:
     return _dedup_keyed(keyed, ["agent_name", "entity"])
 
 
-def period_sentence(entity: Column, month: Column, conditions: Column) -> Column:
-    return F.lower(F.concat(
-        F.lit("weather in "), entity, F.lit(" this month ("), month_name(month), F.lit("): "), conditions
-    ))
+FILLERS_SQL = "array(" + ", ".join(Q.q(w) for w in FILLER_WORDS) + ")"
 
 
-def period_facts(entity_months: DataFrame) -> DataFrame:
-    """Two lower-cased facts per (agent, entity, month): the sentence and the bare text."""
-    k = period_knowledge(entity_months)
-    return k.select(
-        "agent_name", "entity", "month",
-        period_sentence(F.col("entity"), F.col("month"), F.col("conditions")).alias("sentence_fact"),
-        F.lower("conditions").alias("text_fact"),
-    )
+def period_sentence_sql(entity: str = "entity", month: str = "month", conditions: str = "conditions") -> str:
+    return (f"lower(concat('weather in ', {entity}, ' this month (', {Q.month_name(month)}, '): ', "
+            f"{conditions}))")
 
 
-def period_key_fact_list(conditions: Column) -> Column:
+def period_key_facts_sql(conditions: str = "conditions") -> str:
     """Atomic tokens of a period text: the first '<digits>c' after the first '(',
     then each a-z word before it, minus filler words. Repeats stay."""
-    low = F.lower(conditions)
-    parts = F.split(low, r"\(", 2)
-    before = F.element_at(parts, 1)
-    after = F.try_element_at(parts, F.lit(2))
-    temp = F.slice(F.coalesce(F.regexp_extract_all(after, F.lit(r"([0-9]+c)"), 1), F.array()), 1, 1)
-    fillers = F.array(*[F.lit(w) for w in FILLER_WORDS])
-    words = F.filter(
-        F.regexp_extract_all(before, F.lit(r"([a-z]+)"), 1), lambda w: ~F.array_contains(fillers, w)
-    )
-    return F.concat(temp.cast("array<string>"), words)
+    parts = f"split(lower({conditions}), '\\\\(', 2)"
+    before = f"element_at({parts}, 1)"
+    after = f"try_element_at({parts}, 2)"
+    temp = f"slice(coalesce(regexp_extract_all({after}, '([0-9]+c)', 1), {Q.EMPTY_STRINGS}), 1, 1)"
+    words = f"filter(regexp_extract_all({before}, '([a-z]+)', 1), kf_w -> NOT array_contains({FILLERS_SQL}, kf_w))"
+    return f"concat({temp}, {words})"
 
 
-def period_key_facts(entity_months: DataFrame) -> DataFrame:
+def static_fact_sql(entity: str = "entity") -> tuple[str, str, str]:
+    best = f"lower(concat('best months to visit ', {entity}, ': ', {Q.month_names_joined('best_months', 'sb_m')}))"
+    avoid = (f"lower(concat('avoid: ', {Q.month_names_joined('avoid_months', 'sa_m')}, '. ', "
+             f"coalesce(avoid_reason, 'none')))")
+    return best, avoid, "lower(description)"
+
+
+def static_key_facts_sql() -> str:
+    return f"transform(coalesce(best_months, {Q.EMPTY_INTS}), sk_m -> lower({Q.month_name('sk_m')}))"
+
+
+def period_facts(entity_months: DataFrame) -> DataFrame:
+    """Two lower-cased facts per (agent, entity, month): the sentence and the bare text."""
     k = period_knowledge(entity_months)
-    return k.select("agent_name", "entity", "month",
-                    period_key_fact_list(F.col("conditions")).alias("key_facts"))
+    return k.select("agent_name", "entity", "month", F.expr(period_sentence_sql()).alias("sentence_fact"),
+                    F.expr("lower(conditions)").alias("text_fact"))
 
 
-def static_fact_columns(entity: Column, best: Column, avoid: Column, reason: Column,
-                        description: Column) -> tuple[Column, Column, Column]:
-    best_fact = F.lower(F.concat(F.lit("best months to visit "), entity, F.lit(": "),
-                                 month_names_joined(best)))
-    avoid_fact = F.lower(F.concat(F.lit("avoid: "), month_names_joined(avoid), F.lit(". "),
-                                  F.coalesce(reason, F.lit("none"))))
-    return best_fact, avoid_fact, F.lower(description)
+def period_key_facts(entity_months: DataFrame) -> DataFrame:
+    k = period_knowledge(entity_months)
+    return k.select("agent_name", "entity", "month", F.expr(period_key_facts_sql()).alias("key_facts"))
 
 
 def static_facts(entity_profiles: DataFrame) -> DataFrame:
     """Three lower-cased facts per (agent, entity): best months, avoid, description."""
     k = static_knowledge(entity_profiles)
-    b, a, d = static_fact_columns(F.col("entity"), F.col("best_months"), F.col("avoid_months"),
-                                  F.col("avoid_reason"), F.col("description"))
-    return k.select("agent_name", "entity", b.alias("best_fact"), a.alias("avoid_fact"),
-                    d.alias("description_fact"))
-
-
-def static_key_fact_list(best_months: Column) -> Column:
-    return F.transform(F.coalesce(best_months, F.array().cast("array<int>")),
-                       lambda m: F.lower(month_name(m)))
+    b, a, d = static_fact_sql()
+    return k.select("agent_name", "entity", F.expr(b).alias("best_fact"), F.expr(a).alias("avoid_fact"),
+                    F.expr(d).alias("description_fact"))
 
 
 def static_key_facts(entity_profiles: DataFrame) -> DataFrame:
     k = static_knowledge(entity_profiles)
-    return k.select("agent_name", "entity", static_key_fact_list(F.col("best_months")).alias("key_facts"))
+    return k.select("agent_name", "entity", F.expr(static_key_facts_sql()).alias("key_facts"))
 
 
 def period_fact_maps(entity_months: DataFrame) -> DataFrame:
-    """Per (agent, month): map entity -> struct(facts, key_facts) over every entity
-    the agent has period knowledge for. An entity lacking that month maps to
-    NULL lists, which is how a missing month poisons a case's facts."""
-    k = period_knowledge(entity_months)
-    entities = k.select("agent_name", "entity").distinct()
-    months = entities.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    facts = k.select(
-        "agent_name", "entity", "month",
-        F.array(period_sentence(F.col("entity"), F.col("month"), F.col("conditions")),
-                F.lower("conditions")).alias("facts"),
-        period_key_fact_list(F.col("conditions")).alias("key_facts"),
-    )
-    grid = entities.crossJoin(F.broadcast(months)).join(facts, ["agent_name", "entity", "month"], "left")
-    return grid.groupBy("agent_name", "month").agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "entity", F.struct("facts", "key_facts")))).alias("period_map")
-    )
+    """Per agent: map entity key -> 12 month slots of struct(facts, key_facts).
+
+    A slot is NULL when the entity lacks that month, which is how a missing
+    month poisons a case's facts. Rows that repeat an (agent, key, month)
+    after keying collapse to the smallest one inside the slot expression, so
+    the build is two aggregations over a fixed-size table.
+    """
+    keyed = entity_months.select("agent_name", F.expr(Q.entity_key("entity")).alias("entity"), "month",
+                                 "conditions")
+    per_entity = keyed.groupBy("agent_name", "entity").agg(
+        F.expr("collect_list(named_struct('month', month, 'conditions', conditions))").alias("_l"))
+    slot_cond = "array_min(filter(_l, pm_x -> pm_x.month = pm_m)).conditions"
+    slot = (f"CASE WHEN {slot_cond} IS NULL THEN CAST(NULL AS STRUCT<facts: ARRAY<STRING>, "
+            f"key_facts: ARRAY<STRING>>) ELSE named_struct("
+            f"'facts', array({period_sentence_sql('entity', 'pm_m', slot_cond)}, lower({slot_cond})), "
+            f"'key_facts', {period_key_facts_sql(slot_cond)}) END")
+    slots = per_entity.select("agent_name", "entity", F.expr(f"transform(sequence(1, 12), pm_m -> {slot})")
+                              .alias("_slots"))
+    return slots.groupBy("agent_name").agg(
+        F.expr("map_from_entries(collect_list(struct(entity, _slots)))").alias("period_map"))
 
 
 def static_fact_maps(entity_profiles: DataFrame) -> DataFrame:
     """Per agent: map entity -> struct(facts, key_facts)."""
     k = static_knowledge(entity_profiles)
-    b, a, d = static_fact_columns(F.col("entity"), F.col("best_months"), F.col("avoid_months"),
-                                  F.col("avoid_reason"), F.col("description"))
-    return k.groupBy("agent_name").agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "entity", F.struct(F.array(b, a, d).alias("facts"),
-                               static_key_fact_list(F.col("best_months")).alias("key_facts")))
-        )).alias("static_map")
-    )
+    b, a, d = static_fact_sql()
+    entry = (f"struct(entity, named_struct('facts', array({b}, {a}, {d}), "
+             f"'key_facts', {static_key_facts_sql()}))")
+    return k.groupBy("agent_name").agg(F.expr(f"map_from_entries(collect_list({entry}))").alias("static_map"))
 
 
 def knowledge_gaps(agent_versions: DataFrame, entity_months: DataFrame,

@@ -19,7 +19,8 @@ from verdictflow.functions.text import REDACTED, SECRET_PATTERNS, redact_secrets
 from verdictflow.operators import scorers as S
 from verdictflow.operators.calls import call_outputs, with_token_usage
 from verdictflow.operators.cases import load_eval_cases
-from verdictflow.operators.judges import judge_feedbacks, latest_judgments, pass_fail
+from verdictflow.functions import sqltext as Q
+from verdictflow.operators.judges import judge_feedbacks_sql, latest_judgments, pass_fail
 from verdictflow.operators.knowledge import latest_agent_config
 from verdictflow.sources.tables import EvalTables
 
@@ -73,13 +74,11 @@ def scored_examples(t: EvalTables, budget_ms: float = S.DEFAULT_LATENCY_BUDGET_M
         .join(F.broadcast(price), "agent_name", "left")
     )
     x = S.with_matches(x).withColumns(S.resolve_usage_columns())
-    fbs = F.concat(
-        F.array(*S.coverage_feedbacks(), S.trace_inspection_feedback()),
-        S.latency_feedbacks(budget_ms),
-        S.token_cost_feedbacks(),
-        judge_feedbacks(),
-    )
-    return x.withColumn("feedbacks", fbs)
+    x = x.withColumns({"_coverage": F.expr(S.coverage_sql()), "_ratio": F.expr(S.ratio_sql()),
+                       "_cost": F.expr(S.cost_sql())})
+    fbs = (f"concat(array({S.coverage_feedbacks_sql()}, {S.trace_inspection_feedback_sql()}), "
+           f"{S.latency_feedbacks_sql(budget_ms)}, {S.token_cost_feedbacks_sql()}, {judge_feedbacks_sql()})")
+    return x.withColumn("feedbacks", F.expr(fbs))
 
 
 def score_suite(scored: DataFrame) -> DataFrame:
@@ -105,13 +104,13 @@ def verdict_columns() -> dict[str, Column]:
     True when every pass/fail is 'pass', false when any is 'fail', NULL
     without verdicts. The cost is the estimated_cost_usd feedback's number.
     """
-    pfs = F.filter(F.transform("feedbacks", lambda f: pass_fail(f["value"])), lambda p: p.isNotNull())
-    cost = F.filter("feedbacks", lambda f: f["scorer_name"] == "estimated_cost_usd")
+    pfs = f"filter(transform(feedbacks, vf_f -> {Q.pass_fail('vf_f.value')}), vf_p -> vf_p IS NOT NULL)"
+    cost = "try_element_at(filter(feedbacks, vc_f -> vc_f.scorer_name = 'estimated_cost_usd'), 1).value"
     return {
-        "overall_pass": F.when(F.size(pfs) == 0, F.lit(None).cast("boolean"))
-        .otherwise(~F.array_contains(pfs, "fail")),
-        "n_verdicts": F.size(pfs).cast("bigint"),
-        "estimated_cost_usd": parse_number(F.try_element_at(cost, F.lit(1))["value"]),
+        "overall_pass": F.expr(f"CASE WHEN size({pfs}) = 0 THEN CAST(NULL AS BOOLEAN) "
+                               f"ELSE NOT array_contains({pfs}, 'fail') END"),
+        "n_verdicts": F.expr(f"CAST(size({pfs}) AS BIGINT)"),
+        "estimated_cost_usd": parse_number(F.expr(cost)),
     }
 
 

@@ -1,8 +1,9 @@
 """Run summaries and quality gates over the per-example result rows.
 
-Every summary is a partial aggregate keyed by run_id. The exact percentile
-uses a window over (run, distinct latency) counts: its running count locates
-the rank without collecting a run's values into an array.
+All per-run metrics come from one pass over the results (see
+``run_aggregates``). The exact percentile uses a window over (run, distinct
+latency) counts: its running count locates the rank without collecting a
+run's values into an array.
 """
 
 from __future__ import annotations
@@ -26,18 +27,58 @@ class Gates:
     max_avg_cost_usd: float = 0.02
 
 
+def run_aggregates(results: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every per-run metric from one pass over the result rows.
+
+    Rows are first reduced to (run, latency) groups carrying partial counts
+    and sums, so a run's rows are combined map-side; one window over each
+    run's distinct latencies then gives the running counts that locate the
+    exact rank-rule percentiles, and a final aggregate on the window's own
+    partitioning (no further shuffle) finishes counts, costs and tokens.
+    Runs without results get zero counts and NULL rates.
+    """
+    lat = F.col("latency_ms")
+    g = results.groupBy("run_id", "latency_ms").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("overall_pass")).alias("_p"),
+        F.count_if(~F.col("overall_pass")).alias("_f"),
+        F.sum("estimated_cost_usd").alias("_cs"), F.count("estimated_cost_usd").alias("_cc"),
+        F.sum("input_tokens").alias("_ti"), F.sum("output_tokens").alias("_to"),
+        F.sum("total_tokens").alias("_tt"),
+    )
+    nn = F.when(lat.isNotNull(), F.col("_n")).otherwise(F.lit(0))
+    w = Window.partitionBy("run_id").orderBy(lat.asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    g = g.withColumn("_cum", F.sum(nn).over(w)).withColumn("_nn", F.sum(nn).over(Window.partitionBy("run_id")))
+    prev = F.col("_cum") - nn
+    picks = []
+    for name, p in PERCENTILES:
+        idx = F.rint(F.lit(p) * (F.col("_nn") - 1))
+        hit = lat.isNotNull() & (prev <= idx) & (idx < F.col("_cum"))
+        picks.append(F.max(F.when(hit, lat)).cast("double").alias(name))
+    a = g.groupBy("run_id").agg(
+        F.sum("_n").alias("n"), F.sum("_p").alias("p"), F.sum("_f").alias("f"),
+        F.sum("_cs").alias("total_cost_usd"), F.sum("_cc").alias("_cc"),
+        F.sum("_ti").alias("ti"), F.sum("_to").alias("to"), F.sum("_tt").alias("tt"), *picks,
+    )
+    x = runs.select("run_id").join(a, "run_id", "left")
+    n, p, f = (F.coalesce(F.col(c), F.lit(0)).cast("int") for c in ("n", "p", "f"))
+    return x.select(
+        "run_id", n.alias("num_examples"), p.alias("num_passed"), f.alias("num_failed"),
+        safe_ratio(p, p + f).alias("overall_pass_rate"),
+        *[n for n, _ in PERCENTILES],
+        F.when(F.col("_cc") > 0, F.col("total_cost_usd") / F.col("_cc")).alias("avg_cost_usd"),
+        F.when(F.col("_cc") > 0, F.col("total_cost_usd")).alias("total_cost_usd"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(a)
+          for c, a in [("ti", "total_input_tokens"), ("to", "total_output_tokens"), ("tt", "total_tokens")]],
+    )
+
+
 def run_pass_counts(results: DataFrame, runs: DataFrame) -> DataFrame:
     """Examples, passed, failed and pass rate per run (NULL verdicts count only
     as examples); runs without results get 0, 0, 0 and NULL."""
-    g = results.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("overall_pass")).alias("p"),
-        F.count_if(~F.col("overall_pass")).alias("f"),
-    )
-    x = runs.select("run_id").join(g, "run_id", "left")
-    n, p, f = (F.coalesce(F.col(c), F.lit(0)).cast("int") for c in ("n", "p", "f"))
-    return x.select("run_id", n.alias("num_examples"), p.alias("num_passed"), f.alias("num_failed"),
-                    safe_ratio(p, p + f).alias("overall_pass_rate"))
+    return run_aggregates(results, runs).select("run_id", "num_examples", "num_passed", "num_failed",
+                                                "overall_pass_rate")
 
 
 def exact_percentiles(values: DataFrame, group: str, value: str,
@@ -49,34 +90,22 @@ def exact_percentiles(values: DataFrame, group: str, value: str,
     whose cumulative count exceeds each index."""
     v = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wn = Window.partitionBy(group)
-    v = v.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(wn))
-    v = v.withColumn("_prev", F.col("_cum") - F.col("_c"))
+    v = v.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+    prev = F.col("_cum") - F.col("_c")
     aggs = []
     for name, p in pcts:
         idx = F.rint(F.lit(p) * (F.col("_n") - 1))
-        hit = (F.col("_prev") <= idx) & (idx < F.col("_cum"))
-        aggs.append(F.max(F.when(hit, F.col(value))).cast("double").alias(name))
+        aggs.append(F.max(F.when((prev <= idx) & (idx < F.col("_cum")), F.col(value))).cast("double").alias(name))
     return v.groupBy(group).agg(*aggs)
 
 
 def run_latency_percentiles(results: DataFrame, runs: DataFrame) -> DataFrame:
-    p = exact_percentiles(results, "run_id", "latency_ms", PERCENTILES)
-    return runs.select("run_id").join(p, "run_id", "left").select("run_id", *[n for n, _ in PERCENTILES])
+    return run_aggregates(results, runs).select("run_id", *[n for n, _ in PERCENTILES])
 
 
 def run_cost_tokens(results: DataFrame, runs: DataFrame) -> DataFrame:
-    g = results.groupBy("run_id").agg(
-        F.avg("estimated_cost_usd").alias("avg_cost_usd"),
-        F.sum("estimated_cost_usd").alias("total_cost_usd"),
-        F.sum("input_tokens").alias("ti"), F.sum("output_tokens").alias("to"), F.sum("total_tokens").alias("tt"),
-    )
-    x = runs.select("run_id").join(g, "run_id", "left")
-    return x.select(
-        "run_id", "avg_cost_usd", "total_cost_usd",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(a)
-          for c, a in [("ti", "total_input_tokens"), ("to", "total_output_tokens"), ("tt", "total_tokens")]],
-    )
+    return run_aggregates(results, runs).select(
+        "run_id", "avg_cost_usd", "total_cost_usd", "total_input_tokens", "total_output_tokens", "total_tokens")
 
 
 def run_type(runs: DataFrame) -> DataFrame:
@@ -106,12 +135,7 @@ def run_summary(results: DataFrame, runs: DataFrame) -> DataFrame:
         F.concat(F.lit("run_type="), F.col("run_type")).alias("notes"),
         utc_date(F.col("started_at")).alias("run_date"),
     )
-    x = (
-        meta.join(run_pass_counts(results, runs), "run_id", "left")
-        .join(run_latency_percentiles(results, runs), "run_id", "left")
-        .join(run_cost_tokens(results, runs), "run_id", "left")
-    )
-    return x.select(*SUMMARY_COLUMNS)
+    return meta.join(run_aggregates(results, runs), "run_id", "left").select(*SUMMARY_COLUMNS)
 
 
 def quality_gates(summary: DataFrame, gates: Gates = Gates()) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.functions.numbers import utc_month
-from verdictflow.functions.text import entity_key, month_name, month_names_joined, title_case
+from verdictflow.functions import sqltext as Q
+from verdictflow.functions.text import entity_key, month_name, month_names_joined
 from verdictflow.operators.knowledge import latest_agent_config, period_knowledge, static_knowledge
 from verdictflow.sources.tables import EvalTables
 
@@ -35,8 +36,8 @@ def tool_calls(t: EvalTables) -> DataFrame:
 
 
 def _supported_titles() -> Column:
-    return F.array_join(F.transform(F.coalesce(F.col("supported_locations"), F.array().cast("array<string>")),
-                                    title_case), ", ")
+    return F.expr(f"array_join(transform(coalesce(supported_locations, {Q.EMPTY_STRINGS}), "
+                  f"st_l -> {Q.title_case('st_l')}), ', ')")
 
 
 def _miss(kind: str) -> Column:
@@ -50,7 +51,7 @@ def _with_period(x: DataFrame, t: EvalTables) -> DataFrame:
         F.col("conditions").alias("_cond"))
     x = x.join(F.broadcast(k), ["agent_name", "_key", "_month"], "left")
     hit = F.col("_cond").isNotNull()
-    reply = F.concat(F.lit("Weather in "), title_case(F.col("location")), F.lit(" this month ("),
+    reply = F.concat(F.lit("Weather in "), F.expr(Q.title_case('location')), F.lit(" this month ("),
                      month_name(F.col("_month")), F.lit("): "), F.col("_cond"), F.lit("."))
     return x.withColumn("_p_hit", hit).withColumn("_p_reply", F.when(hit, reply).otherwise(_miss("weather")))
 
@@ -63,7 +64,7 @@ def _with_static(x: DataFrame, t: EvalTables) -> DataFrame:
     x = x.join(F.broadcast(k), ["agent_name", "_key"], "left")
     hit = F.coalesce(F.col("_s_hit"), F.lit(False))
     reply = F.concat(
-        F.lit("Best months to visit "), title_case(F.col("location")), F.lit(": "), month_names_joined(F.col("_best")),
+        F.lit("Best months to visit "), F.expr(Q.title_case('location')), F.lit(": "), month_names_joined(F.col("_best")),
         F.lit(". "), F.col("_desc"), F.lit(" Months to avoid: "), month_names_joined(F.col("_avoid")), F.lit(". "),
         F.coalesce(F.col("_reason"), F.lit("None")),
     )
