@@ -80,12 +80,14 @@ def render_integer(v: str) -> str:
     return f"CAST(CAST({v} AS BIGINT) AS STRING)"
 
 
-def feedback(name: str, value: str = "NULL", numeric: str = "NULL", error: str = "NULL",
-             rationale: str = "NULL") -> str:
-    """A feedback struct (scorer_name, value, numeric_value, error, rationale)."""
+def feedback(name: str, value: str = "NULL", error: str = "NULL", rationale: str = "NULL") -> str:
+    """A feedback struct (scorer_name, value, error, rationale).
+
+    Numbers travel as their text in ``value``; readers take the number back
+    with ``parse_number``, which round-trips the rendered digits exactly.
+    """
     return (f"named_struct('scorer_name', {q(name)}, 'value', CAST({value} AS STRING), "
-            f"'numeric_value', CAST({numeric} AS DOUBLE), 'error', CAST({error} AS STRING), "
-            f"'rationale', CAST({rationale} AS STRING))")
+            f"'error', CAST({error} AS STRING), 'rationale', CAST({rationale} AS STRING))")
 
 
 PASS_LABELS = ["yes", "true", "correct", "1"]

@@ -210,7 +210,10 @@ def tool_trace_inspection(spark, root):
 
 
 def _feedback_rows(df: DataFrame, fbs) -> DataFrame:
-    return df.select(*KEY, F.inline(fbs)).select(*KEY, "scorer_name", "value", "numeric_value", "error")
+    from verdictflow.functions.numbers import parse_number
+
+    rows = df.select(*KEY, F.inline_outer(fbs))
+    return rows.select(*KEY, "scorer_name", "value", parse_number(F.col("value")).alias("numeric_value"), "error")
 
 
 def latency_score(spark, root):
@@ -311,17 +314,28 @@ def judge_tool_usage(spark, root):
 
 # ----------------------------------------------------------------------- runs
 
-def _results(t: EvalTables) -> DataFrame:
-    return R.results_wide(R.scored_examples(t), NOW)
+def _scored_once(t: EvalTables) -> DataFrame:
+    """Scored examples written once to the checkpoint folder.
+
+    Jobs that read the scores several times, or filter on a verdict, would
+    otherwise make Catalyst re-derive the large feedback expression in each
+    place it is referenced; a reliable checkpoint cuts the lineage there, the
+    way the stored result and score tables do for the evaluation job.
+    """
+    return R.scored_examples(t).checkpoint(eager=True)
+
+
+def _results(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
+    return R.results_wide(scored if scored is not None else _scored_once(t), NOW)
 
 
-def _summary(t: EvalTables) -> DataFrame:
-    return RU.run_summary(_results(t), t.eval_run_log)
+def _summary(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
+    return RU.run_summary(_results(t, scored), t.eval_run_log)
 
 
-def _scores_with_error(t: EvalTables) -> DataFrame:
-    sc = R.scored_examples(t)
-    rows = sc.select(*KEY, "agent_name", "category", F.inline("feedbacks"))
+def _scores_with_error(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
+    sc = scored if scored is not None else _scored_once(t)
+    rows = sc.select(*KEY, "agent_name", "category", F.inline_outer("feedbacks"))
     from verdictflow.functions.numbers import parse_number
 
     return rows.select("run_id", "agent_name", "example_id", "category", "scorer_name", "value", "error",
@@ -372,17 +386,20 @@ def cost_trend(spark, root):
 
 def scorer_pass_rate_trend(spark, root):
     t = tables(spark, root)
-    return M.scorer_pass_rate_trend(_scores_with_error(t), _summary(t))
+    sc = _scored_once(t)
+    return M.scorer_pass_rate_trend(_scores_with_error(t, sc), _summary(t, sc))
 
 
 def category_breakdown(spark, root):
     t = tables(spark, root)
-    return M.category_breakdown(_results(t), _summary(t))
+    sc = _scored_once(t)
+    return M.category_breakdown(_results(t, sc), _summary(t, sc))
 
 
 def failing_examples(spark, root):
     t = tables(spark, root)
-    return M.failing_examples(_results(t), _summary(t))
+    sc = _scored_once(t)
+    return M.failing_examples(_results(t, sc), _summary(t, sc))
 
 
 def deviation_detection(spark, root):
@@ -404,7 +421,8 @@ def flaky_examples(spark, root):
 
 def scorer_regressions(spark, root):
     t = tables(spark, root)
-    return M.scorer_regressions(RU.run_scorer_metrics(_scores_with_error(t)), _summary(t))
+    sc = _scored_once(t)
+    return M.scorer_regressions(RU.run_scorer_metrics(_scores_with_error(t, sc)), _summary(t, sc))
 
 
 def judge_coverage_agreement(spark, root):

@@ -82,15 +82,20 @@ def scored_examples(t: EvalTables, budget_ms: float = S.DEFAULT_LATENCY_BUDGET_M
 
 
 def score_suite(scored: DataFrame) -> DataFrame:
-    """The long feedback rows: (run_id, example_id, scorer_name, value, error, rationale)."""
-    return scored.select(*KEY, F.inline("feedbacks")).select(
+    """The long feedback rows: (run_id, example_id, scorer_name, value, error, rationale).
+
+    ``inline_outer`` rather than ``inline``: the feedback array is never empty,
+    and the outer form keeps Spark from inferring a size filter that would
+    copy the whole feedback expression below the projection.
+    """
+    return scored.select(*KEY, F.inline_outer("feedbacks")).select(
         *KEY, "scorer_name", "value", "error", "rationale")
 
 
 def scores_long(scored: DataFrame, now: _dt.datetime) -> DataFrame:
     """Stored score rows with numeric value, normalised pass/fail and timestamps."""
     ts = F.lit(now).cast("timestamp")
-    rows = scored.select(*KEY, "agent_name", "category", F.inline("feedbacks"))
+    rows = scored.select(*KEY, "agent_name", "category", F.inline_outer("feedbacks"))
     return rows.select(
         "run_id", "agent_name", "example_id", "category", "scorer_name", "value",
         parse_number(F.col("value")).alias("numeric_value"), pass_fail(F.col("value")).alias("pass_fail"),
@@ -172,7 +177,7 @@ def secret_exposure_by_run(t: EvalTables) -> DataFrame:
         counts.append(F.struct(F.lit(i).alias("shape"),
                                F.size(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("n")))
         text = F.regexp_replace(text, pattern, REDACTED)
-    per_text = nr.filter(F.col("content").isNotNull()).select("run_id", F.inline(F.array(*counts)))
+    per_text = nr.filter(F.col("content").isNotNull()).select("run_id", F.inline_outer(F.array(*counts)))
     agg = per_text.filter(F.col("n") > 0).groupBy("run_id", "shape").agg(
         F.sum("n").cast("bigint").alias("n_matches"), F.count(F.lit(1)).alias("n_examples"))
     return agg.join(t.eval_run_log.select("run_id", "agent_name"), "run_id").select(
