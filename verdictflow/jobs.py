@@ -10,6 +10,7 @@ which on a cluster is shared storage.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from verdictflow.sources.catalog import METRIC_SCHEMAS, MetricStore, merge_cases
 from verdictflow.sources.catalog import conform_to_schema as conform
 from verdictflow.sources.tables import EvalTables
 
+_log = logging.getLogger(__name__)
+
 # Defaults of the parameterised jobs.
 NOW = _dt.datetime(2026, 9, 1, tzinfo=_dt.timezone.utc)
 AS_OF = _dt.date(2026, 9, 1)
@@ -105,6 +108,17 @@ def merge_case_loads_into_table(spark, root):
     return merge_cases(spark, scratch_folder(spark, "cases"), rows)
 
 
+def quarantined_cases(spark, root):
+    """Case rows that cannot be evaluated (no inputs or no expectation spec)."""
+    return K.quarantined_cases(tables(spark, root).cases).select("case_id", "agent_name", "dataset_table",
+                                                                 "ordinal", "loaded_at")
+
+
+def built_case_counts(spark, root):
+    """Cases per agent and category of a fresh templated build."""
+    return K.built_category_counts(K.build_eval_dataset(tables(spark, root), AS_OF, UNSUPPORTED_ENTITY))
+
+
 def estimate_tokens(spark, root):
     return K.estimate_case_tokens(tables(spark, root).cases)
 
@@ -113,9 +127,15 @@ def build_eval_dataset(spark, root):
     """Build every agent's cases, write one JSON Lines file per agent, and
     return the built rows."""
     t = tables(spark, root)
+    gaps = KN.knowledge_gaps(t.agent_versions, t.entity_months, t.entity_profiles).count()
+    if gaps:
+        _log.warning("%d supported entities have knowledge gaps; their cases get NULL or no facts", gaps)
     built = K.build_eval_dataset(t, AS_OF, UNSUPPORTED_ENTITY)
     path = scratch_folder(spark, "case-files")
     K.write_case_files(built, path)
+    for r in K.built_category_counts(built).groupBy("category").agg(F.sum("n_cases").alias("n")) \
+            .orderBy("category").collect():
+        _log.info("built %s cases: %d", r.category, r.n)
     return built
 
 
@@ -283,6 +303,11 @@ def judge_call_plan(spark, root):
     return J.judge_call_plan(R.answered_examples(tables(spark, root)))
 
 
+def current_verdicts(spark, root):
+    """The newest logged verdict per run, example and judge, with its version count."""
+    return J.current_verdicts(tables(spark, root).judgments)
+
+
 def judge_label_audit(spark, root):
     return J.judge_label_audit(tables(spark, root).judgments)
 

@@ -319,6 +319,12 @@ def build_eval_dataset(t: EvalTables, as_of: _dt.date, unsupported_entity: str,
     )
 
 
+def built_category_counts(built: DataFrame) -> DataFrame:
+    """Report of a build: cases per agent and category, sorted by category."""
+    return built.groupBy("agent_name", "category").agg(F.count(F.lit(1)).alias("n_cases")).orderBy(
+        "category", "agent_name")
+
+
 def dataset_case_records(built: DataFrame) -> DataFrame:
     """Built cases in the nested case-file layout: inputs, expectations, tags."""
     return built.select(

@@ -161,10 +161,13 @@ def results_wide(scored: DataFrame, now: _dt.datetime) -> DataFrame:
 
 
 def redacted_texts(t: EvalTables) -> DataFrame:
-    """Request and answer of every answered example after redaction and truncation."""
-    ex = answered_examples(t)
-    return ex.select(*KEY, redact_secrets(F.col("request")).alias("request"),
-                     redact_secrets(F.col("content")).alias("response"))
+    """Request and answer of every run example with a logged call, after
+    redaction and truncation (an example without a successful call has a
+    NULL answer)."""
+    lec = load_eval_cases(t).select(*KEY, "request")
+    outs = call_outputs(t.agent_calls).select(*KEY, "content")
+    return lec.join(outs, KEY).select(*KEY, redact_secrets(F.col("request")).alias("request"),
+                                       redact_secrets(F.col("content")).alias("response"))
 
 
 def secret_exposure_by_run(t: EvalTables) -> DataFrame:

@@ -10,6 +10,7 @@ computation and a lost executor never forces a re-read of the raw logs.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from verdictflow.operators.knowledge import latest_agent_config
 from verdictflow.sources.catalog import MetricStore
 from verdictflow.sources.tables import EvalTables
 
+_log = logging.getLogger(__name__)
+
 EVALUATION_COLUMNS = [
     "run_id", "agent_name", "num_examples", "num_passed", "num_failed", "overall_pass_rate",
     "p50_latency_ms", "p90_latency_ms", "p99_latency_ms", "avg_cost_usd", "total_cost_usd",
@@ -28,10 +31,6 @@ EVALUATION_COLUMNS = [
 ]
 
 
-class QualityGateFailure(RuntimeError):
-    """Raised by callers that want a non-zero exit when any gate is violated."""
-
-
 @dataclass
 class Evaluation:
     scored: DataFrame
@@ -68,6 +67,7 @@ def evaluate_runs(t: EvalTables, store: MetricStore, now: _dt.datetime, gates: R
     gates fail. Returns (summary as written, violations)."""
     store.create_tables()
     ev = evaluate(t, now, gates, checkpoint=True, runs=runs)
+    report_incomplete_runs(t, runs)
     store.append("eval_results", ev.results)
     store.append("eval_scores_long", ev.scores)
     summary = RU.run_summary(store.read("eval_results").join(
@@ -77,6 +77,25 @@ def evaluate_runs(t: EvalTables, store: MetricStore, now: _dt.datetime, gates: R
     return written.select(*EVALUATION_COLUMNS), RU.quality_gates(written, gates)
 
 
+def report_incomplete_runs(t: EvalTables, runs: DataFrame | None = None) -> int:
+    """Log how many runs lack calls, traces or judge verdicts for some of
+    their examples, before their summaries are written. Returns the count."""
+    from verdictflow.operators import calls as C
+    from verdictflow.operators import judges as J
+    from verdictflow.operators import monitoring as M
+    from verdictflow.operators.cases import load_eval_cases
+
+    runs_t = _runs_of(t, runs)
+    lec = load_eval_cases(t, with_messages=True).join(runs_t.select("run_id"), "run_id", "left_semi")
+    nr = C.normalize_responses(t, lec.select("run_id", "example_id", "messages_text"))
+    plan = J.judge_call_plan(R.answered_examples(t))
+    comp = M.run_completeness(lec, nr, t.traces, plan, t.judgments, t.agent_calls, runs_t)
+    n = comp.filter(~F.col("complete")).count()
+    if n:
+        _log.warning("%d run(s) are incomplete (missing calls, traces or judge verdicts)", n)
+    return n
+
+
 def _runs_of(t: EvalTables, runs: DataFrame | None) -> DataFrame:
     r = t.eval_run_log
     return r if runs is None else r.join(runs.select("run_id"), "run_id", "left_semi")
