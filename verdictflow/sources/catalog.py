@@ -101,6 +101,19 @@ def null_violations(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.filter(cond)
 
 
+def enforce_not_null(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """Fail the write task on a NULL in a NOT NULL column, checked while the
+    rows are written rather than in a separate pass over them."""
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if not f.nullable:
+            c = F.when(c.isNull(), F.raise_error(F.lit(f"{table}.{f.name} must not be NULL"))
+                       .cast(f.dataType)).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
+
+
 class MetricStore:
     """The four metric tables under ``root`` (a shared, cluster-visible path)."""
 
@@ -137,8 +150,8 @@ class MetricStore:
         """Append rows conformed to the table schema; an empty batch writes nothing."""
         schema = METRIC_SCHEMAS[name]
         rows = conform_to_schema(df, schema)
-        if check_nulls and not null_violations(rows, schema).isEmpty():
-            raise SchemaViolation(f"{name}: rows with NULL in a NOT NULL column")
+        if check_nulls:
+            rows = enforce_not_null(rows, schema, name)
         w = rows.write.mode("append")
         if name in PARTITIONED:
             w = w.partitionBy("run_date")
@@ -199,11 +212,20 @@ class MetricStore:
 
 def upsert_registry(store: MetricStore, rows: DataFrame) -> DataFrame:
     """Upsert registry rows by agent_name, replacing every column of matched
-    agents; agents absent from ``rows`` stay. Returns the new registry."""
+    agents; agents absent from ``rows`` stay. Returns the new registry.
+
+    One full outer join reads the updates exactly once, so even an input
+    that is not repeatable (a sample, a limit) cannot drop or duplicate
+    an agent.
+    """
     store.create_tables()
-    current = store.read("agent_registry")
-    updates = conform_to_schema(rows, METRIC_SCHEMAS["agent_registry"])
-    merged = current.join(updates.select("agent_name"), "agent_name", "left_anti").unionByName(updates)
+    schema = METRIC_SCHEMAS["agent_registry"]
+    others = [f.name for f in schema.fields if f.name != "agent_name"]
+    updates = conform_to_schema(rows, schema).select("agent_name", F.struct(*others).alias("_u"))
+    current = store.read("agent_registry").select("agent_name", F.struct(*others).alias("_c"))
+    merged = current.join(updates, "agent_name", "full_outer").select(
+        "agent_name", F.when(F.col("_u").isNotNull(), F.col("_u")).otherwise(F.col("_c")).alias("_r")
+    ).select("agent_name", "_r.*")
     store.replace("agent_registry", merged)
     return store.read("agent_registry")
 
