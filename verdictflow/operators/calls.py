@@ -158,7 +158,8 @@ def with_token_usage(df: DataFrame) -> DataFrame:
     """Token usage of call outputs joined to their example's ``messages_text``:
     the endpoint's report when there is one, else the character-rule estimate
     of the messages (input) and the answer (output)."""
-    est_in = estimate_tokens(F.col("messages_text"))
+    # An example missing from the case set has no messages: its joined text is empty.
+    est_in = estimate_tokens(F.coalesce(F.col("messages_text"), F.lit("")))
     est_out = estimate_tokens(F.coalesce(F.col("content"), F.lit("")))
     has_final = F.coalesce(F.col("has_final"), F.lit(False))
     reported = F.col("reported")

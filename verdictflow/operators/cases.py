@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.functions import sqltext as Q
 from verdictflow.functions.responses import join_message_contents
 from verdictflow.functions.text import entity_key, title_case
+from verdictflow.operators.ordered import rank_and_lag
 from verdictflow.operators.knowledge import (
     latest_agent_config,
     period_fact_maps,
@@ -127,10 +128,12 @@ def run_examples(t: EvalTables) -> DataFrame:
     case_agent, inputs, spec, tags, expectations.
     """
     cur = current_loads(t.cases)
-    # Rank of each ordinal inside its dataset's current load, for row limits.
-    ranked = cur.withColumn(
-        "_rank", F.dense_rank().over(Window.partitionBy("dataset_table").orderBy("ordinal"))
-    )
+    # Rank of each distinct ordinal inside its dataset's current load, for row
+    # limits; numbered across range partitions so a huge case file is not
+    # sorted in one task.
+    ords = rank_and_lag(cur.select("dataset_table", "ordinal").distinct(), ["dataset_table"], ["ordinal"])
+    ranked = cur.join(ords.select("dataset_table", "ordinal", F.col("_rn").alias("_rank")),
+                      ["dataset_table", "ordinal"])
     runs = t.eval_run_log.select("run_id", "agent_name", "dataset_table", "row_limit", "as_of")
     joined = runs.join(
         ranked.withColumnRenamed("agent_name", "case_agent"),

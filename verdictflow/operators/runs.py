@@ -1,9 +1,8 @@
 """Run summaries and quality gates over the per-example result rows.
 
-All per-run metrics come from one pass over the results (see
-``run_aggregates``). The exact percentile uses a window over (run, distinct
-latency) counts: its running count locates the rank without collecting a
-run's values into an array.
+All per-run metrics come from ``run_aggregates``: partial aggregates by run,
+and exact percentiles from a distributed row numbering (``ordered``) that
+never sorts a whole run in one task nor collects its values into an array.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow.functions.numbers import safe_ratio, utc_date
+from verdictflow.operators.ordered import rank_and_lag
 
 PERCENTILES = [("p50_latency_ms", 0.5), ("p90_latency_ms", 0.9), ("p99_latency_ms", 0.99)]
 
@@ -28,40 +28,23 @@ class Gates:
 
 
 def run_aggregates(results: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every per-run metric from one pass over the result rows.
-
-    Rows are first reduced to (run, latency) groups carrying partial counts
-    and sums, so a run's rows are combined map-side; one window over each
-    run's distinct latencies then gives the running counts that locate the
-    exact rank-rule percentiles, and a final aggregate on the window's own
-    partitioning (no further shuffle) finishes counts, costs and tokens.
-    Runs without results get zero counts and NULL rates.
+    """Every per-run metric over the result rows.
+
+    Counts, costs and tokens are one partial aggregate by run. The exact
+    rank-rule percentiles number each run's non-NULL latencies with
+    ``rank_and_lag`` (range partitioned, so a run with a large share of all
+    rows is still sorted in parallel) and keep the rows at the three target
+    indexes. Runs without results get zero counts and NULL rates.
     """
-    lat = F.col("latency_ms")
-    g = results.groupBy("run_id", "latency_ms").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("overall_pass")).alias("_p"),
-        F.count_if(~F.col("overall_pass")).alias("_f"),
-        F.sum("estimated_cost_usd").alias("_cs"), F.count("estimated_cost_usd").alias("_cc"),
-        F.sum("input_tokens").alias("_ti"), F.sum("output_tokens").alias("_to"),
-        F.sum("total_tokens").alias("_tt"),
-    )
-    nn = F.when(lat.isNotNull(), F.col("_n")).otherwise(F.lit(0))
-    w = Window.partitionBy("run_id").orderBy(lat.asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    g = g.withColumn("_cum", F.sum(nn).over(w)).withColumn("_nn", F.sum(nn).over(Window.partitionBy("run_id")))
-    prev = F.col("_cum") - nn
-    picks = []
-    for name, p in PERCENTILES:
-        idx = F.rint(F.lit(p) * (F.col("_nn") - 1))
-        hit = lat.isNotNull() & (prev <= idx) & (idx < F.col("_cum"))
-        picks.append(F.max(F.when(hit, lat)).cast("double").alias(name))
-    a = g.groupBy("run_id").agg(
-        F.sum("_n").alias("n"), F.sum("_p").alias("p"), F.sum("_f").alias("f"),
-        F.sum("_cs").alias("total_cost_usd"), F.sum("_cc").alias("_cc"),
-        F.sum("_ti").alias("ti"), F.sum("_to").alias("to"), F.sum("_tt").alias("tt"), *picks,
+    a = results.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("overall_pass")).alias("p"),
+        F.count_if(~F.col("overall_pass")).alias("f"),
+        F.sum("estimated_cost_usd").alias("total_cost_usd"), F.count("estimated_cost_usd").alias("_cc"),
+        F.sum("input_tokens").alias("ti"), F.sum("output_tokens").alias("to"), F.sum("total_tokens").alias("tt"),
     )
-    x = runs.select("run_id").join(a, "run_id", "left")
+    pct = exact_percentiles(results, "run_id", "latency_ms", PERCENTILES)
+    x = runs.select("run_id").join(a, "run_id", "left").join(pct, "run_id", "left")
     n, p, f = (F.coalesce(F.col(c), F.lit(0)).cast("int") for c in ("n", "p", "f"))
     return x.select(
         "run_id", n.alias("num_examples"), p.alias("num_passed"), f.alias("num_failed"),
@@ -85,18 +68,16 @@ def exact_percentiles(values: DataFrame, group: str, value: str,
                       pcts: list[tuple[str, float]]) -> DataFrame:
     """Exact rank-rule percentiles per group: the value at zero-based index
     round_half_even(p x (n - 1)) of the sorted non-NULL values, never
-    interpolated. Values are first reduced to (group, value, count), then a
-    running count over each group's distinct values finds the first value
-    whose cumulative count exceeds each index."""
-    v = values.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = v.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
-    prev = F.col("_cum") - F.col("_c")
+    interpolated; NULL for a group without values (no row here)."""
+    v = values.filter(F.col(value).isNotNull()).select(group, value)
+    # A unique tie-breaker keeps the numbering repeatable among equal values.
+    v = v.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = rank_and_lag(v, [group], [value, "_tie"])
     aggs = []
     for name, p in pcts:
-        idx = F.rint(F.lit(p) * (F.col("_n") - 1))
-        aggs.append(F.max(F.when((prev <= idx) & (idx < F.col("_cum")), F.col(value))).cast("double").alias(name))
-    return v.groupBy(group).agg(*aggs)
+        idx = F.rint(F.lit(p) * (F.col("_n") - 1)) + 1
+        aggs.append(F.max(F.when(F.col("_rn") == idx, F.col(value))).cast("double").alias(name))
+    return ranked.groupBy(group).agg(*aggs)
 
 
 def run_latency_percentiles(results: DataFrame, runs: DataFrame) -> DataFrame:
