@@ -183,20 +183,24 @@ class MetricStore:
     def replace_partitions(self, name: str, new_contents: DataFrame, dates: list) -> None:
         """Replace only the given run_date partitions of a partitioned table.
 
-        Partitions in ``dates`` that receive no rows are emptied by writing
-        them from a staged copy with dynamic overwrite, then deleting the
-        ones left without data.
+        The new contents are staged first. When every date keeps some rows,
+        dynamic partition overwrite rewrites just those partitions. When a
+        date would end up empty, the whole table is overwritten from a
+        staged copy instead (Spark's overwrite then leaves no stale
+        partition); that is rare, since it needs every run of a date gone.
         """
         staged = self._staging(name)
         schema = METRIC_SCHEMAS[name]
         conform_to_schema(new_contents, schema).write.mode("overwrite").parquet(staged)
         src = self.spark.read.schema(schema).parquet(staged)
-        (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date").parquet(self.path(name)))
-        written = {r[0] for r in src.select("run_date").distinct().collect()}
-        for d in dates:
-            if d not in written:
-                self._remove(f"{self.path(name)}/run_date={d.isoformat()}")
+        kept = src.select("run_date").distinct().join(
+            self.spark.createDataFrame([(d,) for d in dates], "run_date date"), "run_date", "left_semi").count()
+        if kept == len(set(dates)):
+            (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_date").parquet(self.path(name)))
+        else:
+            others = self.read(name).filter(~F.col("run_date").isin(dates))
+            self.replace(name, others.unionByName(src))
         self._remove(staged)
 
     def delete_runs(self, name: str, run_ids: DataFrame) -> None:
