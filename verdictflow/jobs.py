@@ -253,7 +253,7 @@ def resolve_usage(spark, root):
 
 def token_cost(spark, root):
     t = tables(spark, root)
-    price = KN.latest_agent_config(t.agent_versions).select(
+    price = KN.latest_agent_config(t.agent_versions, ["pricing"]).select(
         "agent_name", F.col("pricing.input_usd_per_1m_tokens").alias("price_in"),
         F.col("pricing.output_usd_per_1m_tokens").alias("price_out"))
     r = S.with_cost(_resolved(t).join(F.broadcast(price), "agent_name", "left"))

@@ -33,9 +33,11 @@ def classify_retryable(calls: DataFrame) -> DataFrame:
     return calls.select("call_id", retryable(F.col("status_code"), F.col("body")).alias("retryable"))
 
 
-def distinct_attempts(calls: DataFrame) -> DataFrame:
-    """One row per (run_id, example_id, attempt): the lowest call_id among repeats."""
-    rest = [c for c in calls.columns if c not in ("run_id", "example_id", "attempt", "call_id")]
+def distinct_attempts(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (run_id, example_id, attempt): the lowest call_id among
+    repeats, carrying only ``columns`` (default: all) so unused columns are
+    pruned from the scan."""
+    rest = [c for c in (columns or calls.columns) if c not in ("run_id", "example_id", "attempt", "call_id")]
     return (
         calls.groupBy("run_id", "example_id", "attempt")
         .agg(F.min(F.struct("call_id", *rest)).alias("_r"))
@@ -45,7 +47,7 @@ def distinct_attempts(calls: DataFrame) -> DataFrame:
 
 def final_call_outcome(calls: DataFrame) -> DataFrame:
     """How each example's call sequence ended: success, exhausted or failed."""
-    d = distinct_attempts(calls)
+    d = distinct_attempts(calls, ["status_code", "body", "sent_at"])
     last = F.max_by(F.struct("status_code", "body"), F.col("attempt"))
     g = d.groupBy(*KEY).agg(
         F.max("attempt").alias("attempts"),
@@ -70,7 +72,7 @@ def final_call_outcome(calls: DataFrame) -> DataFrame:
 def call_retry_stats(calls: DataFrame, runs: DataFrame) -> DataFrame:
     """Daily reliability per agent endpoint: attempts, retries, rate limits,
     exhausted and failed examples (counted on the day of their first attempt)."""
-    d = distinct_attempts(calls).join(runs.select("run_id", "agent_name"), "run_id")
+    d = distinct_attempts(calls, ["status_code", "body", "sent_at"]).join(runs.select("run_id", "agent_name"), "run_id")
     d = d.withColumn("day", utc_date(F.col("sent_at")))
     daily = d.groupBy("agent_name", "day").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -212,7 +214,7 @@ def approx_latency_percentiles(calls: DataFrame, runs: DataFrame, accuracy: int
     partial sketches, so a hot agent never gathers its values in one place;
     the default accuracy gives a rank error of at most n / 10000.
     """
-    ok = distinct_attempts(calls).filter((F.col("status_code") == 200) & F.col("latency_ms").isNotNull())
+    ok = distinct_attempts(calls, ["status_code", "latency_ms", "sent_at"]).filter((F.col("status_code") == 200) & F.col("latency_ms").isNotNull())
     x = ok.join(runs.select("run_id", "agent_name"), "run_id").withColumn("day", utc_date(F.col("sent_at")))
     p = F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy)
     g = x.groupBy("agent_name", "day").agg(F.count(F.lit(1)).alias("n"), p.alias("_p"))

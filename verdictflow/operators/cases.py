@@ -72,7 +72,7 @@ def attach_expectations(df: DataFrame, t: EvalTables, month: Column) -> DataFram
     the agent's supported entities. Anything else: three empty lists. A known
     entity lacking the month makes both fact lists NULL.
     """
-    cfg = latest_agent_config(t.agent_versions).select(
+    cfg = latest_agent_config(t.agent_versions, ["supported_locations"]).select(
         "agent_name", F.col("period_tool").alias("_ptool"), F.col("static_tool").alias("_stool"),
         F.col("supported_locations").alias("_supported"))
     pmaps = period_fact_maps(t.entity_months)
@@ -232,7 +232,7 @@ def build_eval_dataset(t: EvalTables, as_of: _dt.date, unsupported_entity: str,
     n >= 3 entities and two pairs that is 3n + 5 rows.
     """
     spark = t.agent_versions.sparkSession
-    cfg = latest_agent_config(t.agent_versions).select(
+    cfg = latest_agent_config(t.agent_versions, ["supported_locations"]).select(
         "agent_name", "supported_locations", "period_tool", "static_tool")
     ents = cfg.select("agent_name", "period_tool", "static_tool",
                       F.posexplode("supported_locations").alias("pos", "entity"),

@@ -15,20 +15,23 @@ from verdictflow.functions import sqltext as Q
 from verdictflow.functions.text import FILLER_WORDS, entity_key
 
 
-def latest_agent_config(agent_versions: DataFrame) -> DataFrame:
+def latest_agent_config(agent_versions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per agent: its highest version (exact repeats count once).
 
-    Adds ``period_tool`` and ``static_tool`` (the first and second tool).
+    ``columns`` limits the configuration fields carried (and so read from
+    the scan); ``tools`` is always kept. Adds ``period_tool`` and
+    ``static_tool`` (the first and second tool).
     """
+    keep = [c for c in agent_versions.columns if c not in ("agent_name", "version")]
+    if columns is not None:
+        keep = [c for c in keep if c in set(columns) | {"tools"}]
     cfg = (
         agent_versions.groupBy("agent_name")
-        .agg(F.max_by(F.struct(*[c for c in agent_versions.columns if c != "agent_name"]),
-                      F.col("version")).alias("v"))
+        .agg(F.max_by(F.struct(*keep), F.col("version")).alias("v"))
         .select("agent_name", "v.*")
     )
-    return cfg.withColumn("period_tool", F.try_element_at("tools", F.lit(1))).withColumn(
-        "static_tool", F.try_element_at("tools", F.lit(2))
-    )
+    return cfg.withColumns({"period_tool": F.try_element_at("tools", F.lit(1)),
+                            "static_tool": F.try_element_at("tools", F.lit(2))})
 
 
 def _dedup_keyed(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -142,7 +145,7 @@ def static_fact_maps(entity_profiles: DataFrame) -> DataFrame:
 def knowledge_gaps(agent_versions: DataFrame, entity_months: DataFrame,
                    entity_profiles: DataFrame) -> DataFrame:
     """Supported entities missing months of period knowledge or a static profile."""
-    cfg = latest_agent_config(agent_versions)
+    cfg = latest_agent_config(agent_versions, ["supported_locations"])
     supported = cfg.select("agent_name", F.explode("supported_locations").alias("entity")).distinct()
     months = (
         period_knowledge(entity_months)

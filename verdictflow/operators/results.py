@@ -64,7 +64,7 @@ def scored_examples(t: EvalTables, budget_ms: float = S.DEFAULT_LATENCY_BUDGET_M
     """
     ex = answered_examples(t)
     judg = latest_judgments(judgments if judgments is not None else t.judgments)
-    price = latest_agent_config(t.agent_versions).select(
+    price = latest_agent_config(t.agent_versions, ["pricing"]).select(
         "agent_name", F.col("pricing.input_usd_per_1m_tokens").alias("price_in"),
         F.col("pricing.output_usd_per_1m_tokens").alias("price_out"))
     x = (

@@ -23,7 +23,7 @@ def tool_calls(t: EvalTables) -> DataFrame:
     entities, and the requested location (``location``, NULL when missing or
     not text)."""
     agents = t.traces.select("trace_id", "agent_name").dropDuplicates(["trace_id"])
-    cfg = latest_agent_config(t.agent_versions).select(
+    cfg = latest_agent_config(t.agent_versions, ["supported_locations"]).select(
         "agent_name", "tools", "period_tool", "static_tool", "supported_locations")
     spans = t.spans.filter(F.col("span_type") == "TOOL").select("span_id", "trace_id", "name", "start_time",
                                                                  "attributes")
