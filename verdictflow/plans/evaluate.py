@@ -126,6 +126,16 @@ def resumed_view(store: MetricStore) -> DataFrame:
         "run_id", "example_id", "overall_pass", F.coalesce("n_scores", F.lit(0)).cast("bigint").alias("n_scores"))
 
 
+def resolved_endpoint_url(host: str):
+    """The URL to call an agent at: its configured URL, or one derived from
+    the workspace host and the endpoint name when none is set."""
+    base = host.rstrip("/")
+    if not base.startswith("http"):
+        base = "https://" + base
+    url = F.nullif(F.col("endpoint_url"), F.lit(""))
+    return F.coalesce(url, F.format_string(f"{base}/serving-endpoints/%s/invocations", F.col("endpoint_name")))
+
+
 def registry_rows(agent_versions: DataFrame, now: _dt.datetime) -> DataFrame:
     """Registry rows from each agent's latest configuration: an empty URL
     becomes NULL, a missing owner 'unknown', and both timestamps are ``now``."""
