@@ -10,6 +10,7 @@ from verdictflow.operators import judges as J
 from verdictflow.plans.invoke import batch_invoke, call_with_retries
 
 
+# Questions, answers and response bodies below are made up for the test.
 def answers(spark):
     rows = [("r", "e1", "q1", "a1", "answer", ["f"], ["t"], "all", ["x"]),
             ("r", "e2", "q2", "a2", "unsupported_location", [], [], "any", ["y"]),

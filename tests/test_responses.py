@@ -12,6 +12,7 @@ from verdictflow.operators import calls as C
 from verdictflow.sources.tables import EvalTables
 
 
+# Questions, answers and response bodies below are made up for the test.
 def parse(spark, bodies):
     df = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("_v", F.expr("try_parse_json(body)"))
     c, s = content_shape_sql()

@@ -14,6 +14,7 @@ from verdictflow.operators import monitoring as M
 from verdictflow.operators import runs as RU
 from verdictflow.operators.results import verdict_columns
 
+# Questions, answers and response bodies below are made up for the test.
 RESULT = ("run_id string, latency_ms double, overall_pass boolean, estimated_cost_usd double, "
           "input_tokens bigint, output_tokens bigint, total_tokens bigint, category string")
 

@@ -46,10 +46,6 @@ def month_name(month: Column) -> Column:
     return F.try_element_at(_month_array(MONTH_NAMES), month.cast("int"))
 
 
-def month_name_lower(month: Column) -> Column:
-    return F.try_element_at(_month_array(MONTHS_LOWER), month.cast("int"))
-
-
 def month_names_joined(months: Column, sep: str = ", ") -> Column:
     """Month numbers in stored order, repeats kept, as names joined by ``sep``.
 
@@ -109,8 +105,3 @@ def truncate_text(text: Column, limit: int = MAX_PERSISTED_LENGTH) -> Column:
     return F.when(
         F.length(text) > limit, F.concat(F.substring(text, 1, limit), F.lit(TRUNCATION_SUFFIX))
     ).otherwise(text)
-
-
-def normalize_for_match(text: Column) -> Column:
-    """Lower-case and delete U+0020 spaces and degree signs (tabs and newlines stay)."""
-    return F.translate(F.lower(text), " °", "")

@@ -167,8 +167,3 @@ def knowledge_gaps(agent_versions: DataFrame, entity_months: DataFrame,
         )
     )
     return out.filter((F.col("months_present") < 12) | ~F.col("has_profile"))
-
-
-def supported_list_by_agent(agent_versions: DataFrame) -> DataFrame:
-    return latest_agent_config(agent_versions).select("agent_name", "supported_locations", "tools",
-                                                      "period_tool", "static_tool", "pricing")

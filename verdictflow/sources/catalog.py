@@ -60,10 +60,6 @@ METRIC_SCHEMAS: dict[str, T.StructType] = {
 PARTITIONED = {"eval_runs", "eval_results", "eval_scores_long"}
 
 
-class SchemaViolation(ValueError):
-    """Rows miss a required column or hold NULL where the target forbids it."""
-
-
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Coerce rows to a target schema, in its column order.
 
@@ -93,7 +89,8 @@ def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def null_violations(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows that hold NULL in a column the target declares NOT NULL."""
+    """Rows that hold NULL in a column the target declares NOT NULL (for
+    checking a batch before writing it)."""
     required = [f.name for f in schema.fields if not f.nullable]
     cond = F.lit(False)
     for r in required:
