@@ -45,12 +45,31 @@ KEY = ["run_id", "example_id"]
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    if not has_checkpoint_dir(spark):
         raise RuntimeError("spark.checkpoint.dir is not set; persisting jobs need a shared folder")
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
     return d.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder; a folder given only as
+    ``spark.checkpoint.dir`` is handed to the SparkContext so that
+    ``checkpoint()`` uses it."""
+    if spark.sparkContext.getCheckpointDir():
+        return True
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        spark.sparkContext.setCheckpointDir(d)
+        return True
+    return False
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's shared
+    checkpoint folder; without one the plan is returned as it is."""
+    return df.checkpoint(eager=True) if has_checkpoint_dir(df.sparkSession) else df
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/verdictflow-{name}-{uuid.uuid4().hex}"
 
@@ -347,7 +366,7 @@ def _scored_once(t: EvalTables) -> DataFrame:
     place it is referenced; a reliable checkpoint cuts the lineage there, the
     way the stored result and score tables do for the evaluation job.
     """
-    return R.scored_examples(t).checkpoint(eager=True)
+    return materialize(R.scored_examples(t))
 
 
 def _results(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
