@@ -126,3 +126,38 @@ def test_materialize_at_date_and_missing_month(spark, data_dir):
     out = K.materialize_expectations(t, dt.date(2026, 10, 1))
     assert out.count() == t.cases.count()
     assert out.select("case_id").distinct().count() == t.cases.count()
+
+
+def test_case_files_round_trip(spark, data_dir, tmp_path):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    t = EvalTables(spark, f"{data_dir}/sf0.001")
+    built = K.build_eval_dataset(t, dt.date(2026, 10, 1), "atlantis")
+    path = str(tmp_path / "case_files")
+    K.write_case_files(built, path)
+    agents = [r.agent_name for r in built.select("agent_name").distinct().collect()]
+    for a in agents:
+        assert len(glob.glob(os.path.join(path, f"agent_name={a}", "*.json"))) == 1
+    back = K.read_case_files(spark, path)
+    assert back.count() == built.count()
+    got = {(r.agent_name, r.tags.example_id): (r.ordinal, list(r.expectations.expected_facts or []))
+           for r in back.collect()}
+    want = {(r.agent_name, r.example_id): (r.ordinal, list(r.expected_facts or [])) for r in built.collect()}
+    assert got == want
+    # The built dataset follows the 3n + k + 3 layout per agent.
+    sizes = {r.agent_name: r.n for r in t.agent_versions.groupBy("agent_name").agg(
+        F.max_by(F.size("supported_locations"), "version").alias("n")).collect()}
+    for r in built.groupBy("agent_name").count().collect():
+        n = sizes[r.agent_name]
+        assert r["count"] == 3 * n + min(2, n * (n - 1) // 2) + 3
+
+
+def test_bad_case_file_fails(spark, tmp_path):
+    p = tmp_path / "bad" / "part-0.json"
+    p.parent.mkdir()
+    p.write_text('{"ordinal": 1, "inputs": {"messages": []}}\n{"ordinal": \n')  # made-up, deliberately broken
+    with pytest.raises(Exception):
+        K.read_case_files(spark, str(p.parent)).collect()
