@@ -54,10 +54,10 @@ def content_shape_sql(body: str = "body", v: str = "_v") -> tuple[str, str]:
     return content, shape
 
 
-def content_and_shape(body: Column, v: Column) -> tuple[Column, Column]:
-    """Column form of ``content_shape_sql``; ``body`` and ``v`` must be the
-    columns named ``body`` and ``_v``."""
-    c, sh = content_shape_sql()
+def content_and_shape(body: str = "body", v: str = "_v") -> tuple[Column, Column]:
+    """(content, shape) Columns over the columns named ``body`` (raw text)
+    and ``v`` (its parsed variant)."""
+    c, sh = content_shape_sql(body, v)
     return F.expr(c), F.expr(sh)
 
 
@@ -72,9 +72,9 @@ def usage_object_sql(v: str = "_v") -> str:
     return f"CASE WHEN {non_empty(top)} THEN {top} WHEN {non_empty(env)} THEN {env} END"
 
 
-def usage_object(v: Column) -> Column:
-    """Column form of ``usage_object_sql`` over the column named ``_v``."""
-    return F.expr(usage_object_sql())
+def usage_object(v: str = "_v") -> Column:
+    """The usage object Column over the parsed-variant column named ``v``."""
+    return F.expr(usage_object_sql(v))
 
 
 def usage_counts_sql(u: str = "_u") -> tuple[str, str, str]:
@@ -92,9 +92,9 @@ def usage_counts_sql(u: str = "_u") -> tuple[str, str, str]:
             f"try_variant_get({u}, '$.total_tokens', 'bigint')")
 
 
-def usage_counts(u: Column) -> tuple[Column, Column, Column]:
-    """Column form of ``usage_counts_sql`` over the column named ``_u``."""
-    return tuple(F.expr(x) for x in usage_counts_sql())
+def usage_counts(u: str = "_u") -> tuple[Column, Column, Column]:
+    """(input, output, total) Columns over the usage-object column named ``u``."""
+    return tuple(F.expr(x) for x in usage_counts_sql(u))
 
 
 def estimate_tokens(text: Column) -> Column:

@@ -102,10 +102,10 @@ def parsed_calls(calls: DataFrame) -> DataFrame:
     ok = calls.filter(F.col("status_code") == 200)
     v = parse_body(F.col("body"))
     with_v = ok.withColumn("_v", v)
-    content, shape = content_and_shape(F.col("body"), F.col("_v"))
-    u = usage_object(F.col("_v"))
+    content, shape = content_and_shape("body", "_v")
+    u = usage_object("_v")
     with_u = with_v.withColumn("_u", u)
-    i, o, tot = usage_counts(F.col("_u"))
+    i, o, tot = usage_counts("_u")
     return with_u.select(
         "call_id", "run_id", "example_id", "attempt", "latency_ms", "sent_at", "logged_at",
         content.alias("content"), shape.alias("shape"),
@@ -138,9 +138,9 @@ def outputs_from_final(final: DataFrame) -> DataFrame:
     rows. The body is parsed once and dropped."""
     has_final = F.col("_final").isNotNull()
     parsed = final.withColumn("body", F.col("_final.body")).withColumn("_v", F.when(has_final, parse_body(F.col("body"))))
-    content, _shape = content_and_shape(F.col("body"), F.col("_v"))
-    parsed = parsed.withColumn("_u", usage_object(F.col("_v")))
-    i, o, tot = usage_counts(F.col("_u"))
+    content, _shape = content_and_shape("body", "_v")
+    parsed = parsed.withColumn("_u", usage_object("_v"))
+    i, o, tot = usage_counts("_u")
     return parsed.select(
         *KEY, F.col("attempts").cast("int").alias("attempts"), has_final.alias("has_final"),
         F.when(has_final, content).alias("content"),
