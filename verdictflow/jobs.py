@@ -377,7 +377,8 @@ def _summary(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
     return RU.run_summary(_results(t, scored), t.eval_run_log)
 
 
-def _scores_with_error(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
+def scores_with_errors(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
+    """Long score rows with the feedback error, numeric value and pass/fail."""
     sc = scored if scored is not None else _scored_once(t)
     rows = sc.select(*KEY, "agent_name", "category", F.inline_outer("feedbacks"))
     from verdictflow.functions.numbers import parse_number
@@ -411,7 +412,7 @@ def quality_gates(spark, root):
 
 
 def run_scorer_metrics(spark, root):
-    return RU.run_scorer_metrics(_scores_with_error(tables(spark, root)))
+    return RU.run_scorer_metrics(scores_with_errors(tables(spark, root)))
 
 
 # ----------------------------------------------------------------- monitoring
@@ -431,7 +432,7 @@ def cost_trend(spark, root):
 def scorer_pass_rate_trend(spark, root):
     t = tables(spark, root)
     sc = _scored_once(t)
-    return M.scorer_pass_rate_trend(_scores_with_error(t, sc), _summary(t, sc))
+    return M.scorer_pass_rate_trend(scores_with_errors(t, sc), _summary(t, sc))
 
 
 def category_breakdown(spark, root):
@@ -466,11 +467,11 @@ def flaky_examples(spark, root):
 def scorer_regressions(spark, root):
     t = tables(spark, root)
     sc = _scored_once(t)
-    return M.scorer_regressions(RU.run_scorer_metrics(_scores_with_error(t, sc)), _summary(t, sc))
+    return M.scorer_regressions(RU.run_scorer_metrics(scores_with_errors(t, sc)), _summary(t, sc))
 
 
 def judge_coverage_agreement(spark, root):
-    return M.judge_coverage_agreement(_scores_with_error(tables(spark, root)))
+    return M.judge_coverage_agreement(scores_with_errors(tables(spark, root)))
 
 
 def category_trend(spark, root):
