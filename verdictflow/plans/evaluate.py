@@ -67,7 +67,7 @@ def evaluate_runs(t: EvalTables, store: MetricStore, now: _dt.datetime, gates: R
     gates fail. Returns (summary as written, violations)."""
     store.create_tables()
     ev = evaluate(t, now, gates, checkpoint=True, runs=runs)
-    report_incomplete_runs(t, runs)
+    report_incomplete_runs(t, runs, ev.scored)
     store.append("eval_results", ev.results)
     store.append("eval_scores_long", ev.scores)
     summary = RU.run_summary(store.read("eval_results").join(
@@ -77,19 +77,22 @@ def evaluate_runs(t: EvalTables, store: MetricStore, now: _dt.datetime, gates: R
     return written.select(*EVALUATION_COLUMNS), RU.quality_gates(written, gates)
 
 
-def report_incomplete_runs(t: EvalTables, runs: DataFrame | None = None) -> int:
+def report_incomplete_runs(t: EvalTables, runs: DataFrame | None = None,
+                           scored: DataFrame | None = None) -> int:
     """Log how many runs lack calls, traces or judge verdicts for some of
-    their examples, before their summaries are written. Returns the count."""
-    from verdictflow.operators import calls as C
+    their examples, before their summaries are written. ``scored`` (the
+    checkpointed scored examples, when at hand) supplies the answered
+    examples and their judge plan without recomputing them. Returns the count."""
     from verdictflow.operators import judges as J
     from verdictflow.operators import monitoring as M
     from verdictflow.operators.cases import load_eval_cases
 
     runs_t = _runs_of(t, runs)
-    lec = load_eval_cases(t, with_messages=True).join(runs_t.select("run_id"), "run_id", "left_semi")
-    nr = C.normalize_responses(t, lec.select("run_id", "example_id", "messages_text"))
-    plan = J.judge_call_plan(R.answered_examples(t))
-    comp = M.run_completeness(lec, nr, t.traces, plan, t.judgments, t.agent_calls, runs_t)
+    lec = load_eval_cases(t).join(runs_t.select("run_id"), "run_id", "left_semi")
+    answered = scored if scored is not None else R.answered_examples(t)
+    called = answered.select("run_id", "example_id", F.lit("endpoint_reported").alias("usage_source"))
+    plan = J.judge_call_plan(answered)
+    comp = M.run_completeness(lec, called, t.traces, plan, t.judgments, t.agent_calls, runs_t)
     n = comp.filter(~F.col("complete")).count()
     if n:
         _log.warning("%d run(s) are incomplete (missing calls, traces or judge verdicts)", n)
