@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from verdictflow.llm.words import Words, hash_words, mix, runs_hash, slices, sliding_min, words_of
 
 #: Words in the runs whose hashes compete to be a window's minimiser.
-RUN = 3
+RUN = 2
 #: A run is frequent if it is the minimiser of more than 1 in so many super-k-mers.
 FREQUENT = 2_000
 #: Text bytes that one bucket stands for.
@@ -119,7 +119,7 @@ def _spans(doc: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarray,
 def _pack(texts: bytes, *arrays: np.ndarray) -> bytes:
     """Strings and their numbers as one compressed value."""
     body = b"".join(np.ascontiguousarray(a, dtype="<i8").tobytes() for a in arrays)
-    return zstandard.ZstdCompressor(level=3).compress(len(arrays[0]).to_bytes(8, "little") + body + texts)
+    return zstandard.ZstdCompressor(level=6).compress(len(arrays[0]).to_bytes(8, "little") + body + texts)
 
 
 def _unpack(packed: bytes, arrays: int) -> tuple[np.ndarray, list[np.ndarray]]:
