@@ -6,8 +6,8 @@ listing the pairs, and loses none.
 
 1. Sets that link differ in a bounded number of shingles. Hashing shingles
    into a few more segments than that leaves some segments wholly equal, so
-   documents that share no equal segment need not be compared. Sharing one
-   puts documents into the same neighbourhood.
+   documents that share no equal segment need not be compared. All that share
+   one meet in the neighbourhood of the least id among them.
 2. In each neighbourhood, a set becomes a point: its shingles are hashed into
    groups, and the counts of the groups are the coordinates. An R-tree over
    these points bounds the overlap of two sets by the sum of the smaller
@@ -20,8 +20,8 @@ blocks meet in a task of their own.
 
 Defined cases: a text with fewer words than a shingle has one shingle, all its
 words. Null texts and texts without words have none, and link with nothing.
-Rows that share an id are one node of the graph. A null id stands for the
-largest possible one.
+Rows that share an id are one node of the graph; rows without an id take no
+part. without_copies tells such rows apart by their texts.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 from verdictflow.llm.components import connected_components
 from verdictflow.llm.words import mix, runs_hash, slices, words_of
 
-LAST_ID = (1 << 63) - 1
 #: Text bytes for one bucket of segment keys.
 BUCKET_BYTES = 6_000_000
 #: Text bytes of a neighbourhood that one task compares.
@@ -45,7 +44,7 @@ BLOCK_BYTES = 24_000_000
 #: Rows of two numbers that every executor may hold.
 BROADCAST_ROWS = 1_000_000
 #: Coordinates of a point, points of a leaf.
-GROUPS, LEAF = 32, 32
+GROUPS, LEAF = 64, 32
 #: Each size class ends a quarter above its start.
 _BOUNDS = [1]
 while _BOUNDS[-1] < 1 << 40:
@@ -233,14 +232,12 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     size: words of a shingle; percent: least Jaccard similarity of a link, in hundredths.
     """
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packed = texts.mapInArrow(_packed_keys(size, percent, max(8, total // BUCKET_BYTES)), "bucket long, packed binary")
-    near = connected_components(packed.groupBy("bucket").applyInArrow(_neighbours, "a long, b long"))
-    near = near.union(near.select("component", "component")).distinct().toDF("doc", "hood").checkpoint()
-    if near.count() <= BROADCAST_ROWS:
-        near = F.broadcast(near)
-    members = texts.join(near, "doc")
+    near = packed.groupBy("bucket").applyInArrow(_neighbours, "a long, b long").distinct().checkpoint()
+    near = near.union(near.select("a", "a").distinct()).toDF("hood", "doc")
+    members = texts.join(_held_if_small(near), "doc")
     weights = members.groupBy("hood").agg(F.sum(F.octet_length("text")).alias("bytes"))
     blocks = weights.select("hood", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")).where("blocks > 1")
     members = members.join(blocks, "hood", "left").withColumn("block", F.expr("CAST(pmod(xxhash64(doc), blocks) AS int)"))
@@ -249,6 +246,29 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return connected_components(tasks.groupBy("hood", "meets").applyInArrow(_links(size, percent), "a long, b long"))
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One row of docs for each component, that with the least id; all rows that link with nothing.
+
+    Rows whose id is null or occurs again are told apart by their texts, and
+    stand behind all others; of wholly equal rows among them, one stays.
+    """
+    columns = docs.columns
+    unclear = docs.groupBy(F.col(id_col).alias("_id")).count().where("count > 1 OR _id IS NULL").select("_id").checkpoint()
+    rows = docs.withColumn("_node", F.col(id_col).cast("long"))
+    if not unclear.isEmpty():
+        told = rows.join(unclear, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi").dropDuplicates([id_col, text_col])
+        behind = F.xxhash64(id_col, text_col).bitwiseAND((1 << 62) - 1) + (1 << 62)
+        rows = rows.join(unclear, F.col(id_col).eqNullSafe(F.col("_id")), "left_anti").union(told.withColumn("_node", behind))
+    groups = similar_components(rows.select("_node", F.col(text_col).alias("_text")), "_node", "_text", size, percent)
+    copies = groups.where("node != component").select(F.col("node").alias("_node"))
+    return rows.join(_held_if_small(copies), "_node", "left_anti").select(columns)
+
+
+def _held_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast rows of one or two numbers up to a fixed count; beyond, the join shuffles."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _set_sizes(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,5 +284,5 @@ def near_equal_documents(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     groups = similar_components(docs, size=3, percent=90)
     sizes = docs.mapInArrow(_set_sizes(3), "doc_id long, n_shingles long")
-    out = sizes.join(groups, sizes["doc_id"] == groups["node"], "left")
+    out = sizes.join(_held_if_small(groups), sizes["doc_id"] == groups["node"], "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -109,7 +109,9 @@ def text_counts(docs: DataFrame, text_col: str, *keep: Column) -> DataFrame:
     }
     for name, expression in steps.items():
         out = out.withColumn(name, F.expr(expression))
-    return out.select(*own, *[F.expr(e).alias(n) for n, e in COUNTS.items()])
+    # a generator keeps later filters above it, where each count is worked out once
+    counts = F.struct(*[F.expr(e).alias(n) for n, e in COUNTS.items()])
+    return out.select(*own, F.inline(F.array(counts)))
 
 
 def label_statistics(labelled: DataFrame, id_col: str, label_col: str) -> DataFrame:
@@ -207,3 +209,10 @@ def quality_verdicts(spark, folder: str) -> DataFrame:
     counts = text_counts(docs, "text", F.col("doc_id")).checkpoint()
     rules = rules_for(counts, spark.read.parquet(f"{folder}/labels.parquet"))
     return judged(counts, rules)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of docs that pass the limits and the rules learned from labels, unchanged."""
+    rules = rules_for(text_counts(docs, text_col, F.col(id_col)), labels, id_col)
+    rows = text_counts(docs, text_col, F.struct(*docs.columns).alias("_row"))
+    return judged(rows, rules).where("kept").select("_row.*")
