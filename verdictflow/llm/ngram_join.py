@@ -39,6 +39,8 @@ from verdictflow.llm.words import mix, runs_hash, slices, words_of
 
 #: Text bytes for one bucket of segment keys.
 BUCKET_BYTES = 6_000_000
+#: About as many buckets as a document has keys: similar documents meet once a bucket, so fewer would only hide how often.
+LEAST_BUCKETS = 128
 #: Text bytes of a neighbourhood that one task compares.
 BLOCK_BYTES = 24_000_000
 #: Rows of two numbers that every executor may hold.
@@ -234,7 +236,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = texts.mapInArrow(_packed_keys(size, percent, max(8, total // BUCKET_BYTES)), "bucket long, packed binary")
+    packed = texts.mapInArrow(_packed_keys(size, percent, max(LEAST_BUCKETS, total // BUCKET_BYTES)), "bucket long, packed binary")
     near = packed.groupBy("bucket").applyInArrow(_neighbours, "a long, b long").distinct().checkpoint()
     near = near.union(near.select("a", "a").distinct()).toDF("hood", "doc")
     members = texts.join(_held_if_small(near), "doc")
