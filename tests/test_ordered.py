@@ -1,28 +1,52 @@
-"""Distributed row numbers and previous values match a single-task window."""
+"""Row numbers, percentiles and running maxima match a single-task window."""
 
 from __future__ import annotations
 
-import random
-
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from verdictflow.operators.ordered import rank_and_lag
 from verdictflow.operators import monitoring as M
+from verdictflow.operators.ordered import numbered
+from verdictflow.operators.runs import exact_percentiles
+from verdictflow.streaming.jobs import prefix_max_before
+
+
+@pytest.fixture
+def no_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    yield
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def hot_rows(spark):
+    """400,000 rows, half of them in one group, with text beside the order."""
+    return spark.range(400_000).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("g"), F.col("id") % 50)).alias("g"),
+        (F.xxhash64("id") % 1_000_000).alias("o"), "id", F.repeat(F.lit("text "), 20).alias("extra"))
+
+
+def test_numbers_of_a_hot_group(spark, no_reuse):
+    df = hot_rows(spark)
+    got = numbered(df, ["g"], ["o", "id"], F.floor(F.col("o") / 5_000)).select("g", "id", "_rn", "_n")
+    w = Window.partitionBy("g")
+    want = df.select("g", "id", F.row_number().over(w.orderBy("o", "id")).cast("long"), F.count(F.lit(1)).over(w))
+    assert got.count() == 400_000
+    assert got.exceptAll(want).count() == 0
+
+
+def test_percentiles_of_a_hot_group(spark, no_reuse):
+    df = hot_rows(spark).withColumn("o", F.col("o") / 7)
+    got = {r.g: (r.p50, r.p99) for r in exact_percentiles(df, "g", "o", [("p50", 0.5), ("p99", 0.99)]).collect()}
+    values = df.select("g", "o").toPandas().groupby("g")["o"]
+    assert got == {g: tuple(sorted(v)[round(p * (len(v) - 1))] for p in (0.5, 0.99)) for g, v in values}
 
 
-def test_hot_group_spans_partitions(spark):
-    rnd = random.Random(7)
-    rows = [("hot", i, rnd.randint(0, 5)) for i in range(3000)] + \
-           [(f"g{j}", i, rnd.randint(0, 5)) for j in range(20) for i in range(rnd.randint(1, 30))]
-    df = spark.createDataFrame(rows, "g string, o int, v int")
-    got = rank_and_lag(df, ["g"], ["o"], ["v"], partitions=8)
-    w = Window.partitionBy("g").orderBy("o")
-    want = df.select("g", "o", F.row_number().over(w).alias("_rn"), F.lag("v").over(w).alias("_prev_v"),
-                     F.count(F.lit(1)).over(Window.partitionBy("g")).alias("_n"))
-    cols = ["g", "o", "_rn", "_prev_v", "_n"]
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-    assert got.count() == df.count()
+def test_running_maximum(spark, no_reuse):
+    df = hot_rows(spark).select(F.timestamp_seconds(F.col("o") + 1_000_000).alias("at"), "id", (F.xxhash64("id", "o") % 10**12).alias("v"), "extra")
+    got = prefix_max_before(df, ["at", "id"], "v", "seen").select("id", "seen")
+    w = Window.orderBy("at", "id").rowsBetween(Window.unboundedPreceding, -1)
+    assert got.exceptAll(df.select("id", F.max("v").over(w))).count() == 0
 
 
 def test_flaky_examples_brute_force(spark, data_dir):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from verdictflow.functions import sqltext as Q
 from verdictflow.functions.responses import join_message_contents
 from verdictflow.functions.text import entity_key, title_case
-from verdictflow.operators.ordered import rank_and_lag
+from verdictflow.operators.ordered import numbered
 from verdictflow.operators.knowledge import (
     latest_agent_config,
     period_fact_maps,
@@ -129,9 +129,10 @@ def run_examples(t: EvalTables) -> DataFrame:
     """
     cur = current_loads(t.cases)
     # Rank of each distinct ordinal inside its dataset's current load, for row
-    # limits; numbered across range partitions so a huge case file is not
-    # sorted in one task.
-    ords = rank_and_lag(cur.select("dataset_table", "ordinal").distinct(), ["dataset_table"], ["ordinal"])
+    # limits; numbered in buckets of ordinals so a huge case file is not sorted
+    # in one task.
+    ords = numbered(cur.select("dataset_table", "ordinal").distinct(), ["dataset_table"], ["ordinal"],
+                    F.floor(F.col("ordinal") / 10_000))
     ranked = cur.join(ords.select("dataset_table", "ordinal", F.col("_rn").alias("_rank")),
                       ["dataset_table", "ordinal"])
     runs = t.eval_run_log.select("run_id", "agent_name", "dataset_table", "row_limit", "as_of")
@@ -335,7 +336,7 @@ def dataset_case_records(built: DataFrame) -> DataFrame:
         F.struct(F.array(F.struct(F.lit("user").alias("role"), F.col("question").alias("content")))
                  .alias("messages")).alias("inputs"),
         F.struct(
-            F.struct("category", "locations", F.split(F.col("tool_combo"), r"\+").alias("expected_tools"),
+            F.struct("category", "locations", F.filter(F.split(F.col("tool_combo"), r"\+"), lambda x: x != "none").alias("expected_tools"),
                      "tool_match_mode", "expected_behavior").alias("expectation_spec"),
             "expected_facts", "expected_key_facts", "expected_keywords", "tool_match_mode",
             "expected_behavior", "locations", "category",

@@ -128,6 +128,9 @@ def judge_feedbacks() -> Column:
 
 # ---------------------------------------------------------------- live judges
 
+#: Prompts handed to a model at once.
+CALL_GROUP = 32
+
 JUDGE_OUTPUT_SCHEMA = "run_id string, example_id string, scorer_name string, value string, " \
                       "rationale string, error string"
 
@@ -177,7 +180,7 @@ def run_judge(prompts: DataFrame, model: Callable[[list[str]], list[tuple[str, s
     """Apply ``model`` to prompts in Arrow batches.
 
     ``model`` takes a list of prompts and returns (value, rationale) pairs;
-    an exception marks the whole batch as errored instead of failing the job.
+    an exception marks the CALL_GROUP prompts it got as errored instead of failing the job.
     ``concurrency`` caps how many tasks call the model at once. Task retries
     can repeat calls, so materialise the output before using it twice.
     """
@@ -186,7 +189,7 @@ def run_judge(prompts: DataFrame, model: Callable[[list[str]], list[tuple[str, s
     ship_by_value(model)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in (frame[i:i + CALL_GROUP] for frame in batches for i in range(0, len(frame), CALL_GROUP)):
             out = b[["run_id", "example_id", "scorer_name"]].copy()
             try:
                 res = model(b["prompt"].tolist())
@@ -230,7 +233,7 @@ def skipped_judge_rows(answers: DataFrame, names: list[str]) -> DataFrame:
             F.lit("Unsupported destination; relevance is not judged.").alias("rationale"),
             F.lit(None).cast("string").alias("error")))
     if "correctness" in names:
-        parts.append(answers.filter(F.coalesce(F.size("expected_facts") == 0, F.lit(False))).select(
+        parts.append(answers.filter(F.coalesce(F.size("expected_facts"), F.lit(0)) <= 0).select(
             *KEY, F.lit("correctness").alias("scorer_name"), F.lit("yes").alias("value"),
             F.lit("No expected facts; correctness is not judged.").alias("rationale"),
             F.lit(None).cast("string").alias("error")))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow.functions.numbers import safe_ratio, utc_date
-from verdictflow.operators.ordered import rank_and_lag
 
 
 def _order_latest() -> list:
@@ -136,10 +135,8 @@ def flaky_examples(results: DataFrame, runs: DataFrame) -> DataFrame:
     r = results.filter(F.col("overall_pass").isNotNull()).select("run_id", "example_id", "overall_pass").join(
         runs.select("run_id", "agent_name", "dataset_table", "started_at"), "run_id")
     keys = ["agent_name", "dataset_table", "example_id"]
-    # Previous verdict in run order, numbered across range partitions so an
-    # example evaluated in very many runs is not sorted in one task.
-    r = rank_and_lag(r.withColumn("_v", F.col("overall_pass")), keys, ["started_at", "run_id"], ["_v"]) \
-        .withColumnRenamed("_prev__v", "_prev")
+    # One narrow row per run of an example.
+    r = r.withColumn("_prev", F.lag("overall_pass").over(Window.partitionBy(*keys).orderBy("started_at", "run_id")))
     g = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_runs"),
         F.count_if(F.col("overall_pass")).alias("n_pass"),

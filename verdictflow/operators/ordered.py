@@ -1,13 +1,10 @@
-"""Row numbers and previous values within groups, without one task per group.
+"""Row numbers within groups, without one task per group.
 
-A window partitioned by a group key sorts each whole group in one task, so a
-group holding a large share of all rows (one hot run, one example evaluated
-in every run) serialises there. ``rank_and_lag`` instead range-partitions the
-rows by (group, order): a hot group spans many partitions. Each partition
-numbers its rows locally; a small table with one row per (partition, group)
-carries the counts and last values of earlier partitions, which turn the
-local numbers into the group's global row numbers and supply the previous
-value across partition boundaries.
+A window partitioned by a group key alone sorts each whole group in one task,
+so a group holding a large share of all rows serialises there. ``numbered``
+cuts groups into buckets by value. The bucket of a row depends on the row
+alone, so the numbers within buckets and the counts of earlier buckets always
+fit together, however Spark partitions either.
 """
 
 from __future__ import annotations
@@ -16,34 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_and_lag(df: DataFrame, group: list[str], order: list[str], lag_cols: list[str] = (),
-                 partitions: int | None = None) -> DataFrame:
-    """Add ``_rn`` (1-based row number within the group in ``order``),
-    ``_n`` (the group's row count) and ``_prev_<c>`` for each ``lag_cols``
-    column (its value on the previous row of the group, NULL on the first).
+def numbered(df: DataFrame, group: list[str], order: list[str], bucket: Column) -> DataFrame:
+    """Add ``_rn`` (1-based row number within the group in ``order``) and
+    ``_n`` (the group's row count).
 
-    ``order`` must make rows unique within a group for the numbering to be
-    repeatable.
+    ``bucket`` must never fall as rows follow each other in ``order``. Rows
+    that tie in ``order`` are numbered in any order.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = df.repartitionByRange(n, *group, *order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", *group).orderBy(*order)
-    local = parts.withColumn("_lrn", F.row_number().over(w))
-    for c in lag_cols:
-        local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w))
-    last = F.max_by(F.struct(*[F.col(c) for c in lag_cols]), F.struct(*[F.col(c) for c in order])) \
-        if lag_cols else F.lit(None)
-    stats = parts.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"), last.alias("_last"))
-    before = Window.partitionBy(*group).orderBy("_pid")
-    stats = stats.select(
-        "_pid", *group,
-        F.coalesce(F.sum("_cnt").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(Window.partitionBy(*group)).alias("_n"),
-        F.lag("_last").over(before).alias("_before"),
+    rows = df.withColumn("_bucket", bucket)
+    local = rows.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
+    counts = counts.select(
+        *group, "_bucket",
+        F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before"),
+        F.sum("_count").over(Window.partitionBy(*group)).alias("_n"),
     )
-    out = local.join(stats, ["_pid", *group])
-    cols: dict[str, Column] = {"_rn": F.col("_lrn") + F.col("_off")}
-    for c in lag_cols:
-        cols[f"_prev_{c}"] = F.when(F.col("_lrn") == 1, F.col("_before")[c]).otherwise(F.col(f"_lprev_{c}"))
-    drop = ["_pid", "_lrn", "_off", "_before", *[f"_lprev_{c}" for c in lag_cols]]
-    return out.withColumns(cols).drop(*drop)
+    return local.join(counts, [*group, "_bucket"]).withColumn("_rn", F.col("_local") + F.col("_before")) \
+        .drop("_bucket", "_local", "_before")

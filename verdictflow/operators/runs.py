@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow.functions.numbers import safe_ratio, utc_date
-from verdictflow.operators.ordered import rank_and_lag
+from verdictflow.operators.ordered import numbered
 
 PERCENTILES = [("p50_latency_ms", 0.5), ("p90_latency_ms", 0.9), ("p99_latency_ms", 0.99)]
 
@@ -32,8 +32,8 @@ def run_aggregates(results: DataFrame, runs: DataFrame) -> DataFrame:
 
     Counts, costs and tokens are one partial aggregate by run. The exact
     rank-rule percentiles number each run's non-NULL latencies with
-    ``rank_and_lag`` (range partitioned, so a run with a large share of all
-    rows is still sorted in parallel) and keep the rows at the three target
+    ``numbered`` (in buckets, so a run with a large share of all rows is
+    still sorted in parallel) and keep the rows at the three target
     indexes. Runs without results get zero counts and NULL rates.
     """
     a = results.groupBy("run_id").agg(
@@ -70,9 +70,9 @@ def exact_percentiles(values: DataFrame, group: str, value: str,
     round_half_even(p x (n - 1)) of the sorted non-NULL values, never
     interpolated; NULL for a group without values (no row here)."""
     v = values.filter(F.col(value).isNotNull()).select(group, value)
-    # A unique tie-breaker keeps the numbering repeatable among equal values.
-    v = v.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = rank_and_lag(v, [group], [value, "_tie"])
+    # 64 buckets for each factor of e, so that none holds much of a hot group.
+    magnitude = F.floor(F.signum(value) * F.ln(1 + F.abs(value)) * 64)
+    ranked = numbered(v, [group], [value], magnitude)
     aggs = []
     for name, p in pcts:
         idx = F.rint(F.lit(p) * (F.col("_n") - 1)) + 1

@@ -62,7 +62,7 @@ def call_with_retries(agent: Callable[[dict], tuple[int | None, str]], request:
                     "latency_ms": (clock() - start) * 1000.0, "error": err, "sent_at": sent})
         if status == 200 or not is_retryable(status, body) or attempt == max_attempts:
             break
-        sleep(min(2.0 ** attempt, MAX_BACKOFF_S) + random.random())
+        sleep(min(2.0 ** (attempt - 1), MAX_BACKOFF_S) + random.random())
     return out
 
 
