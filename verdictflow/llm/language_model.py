@@ -37,7 +37,8 @@ HIDDEN = 32
 #: Documents that the network is trained on at most, windows it passes back through, texts side by side.
 TRAINING_DOCS, TRAINING_TOKENS, WINDOW, SIDE = 2_000, 800_000, 24, 64
 EPOCHS, RATE = 3, 0.01
-BUCKET_BYTES = 24_000_000
+#: Text bytes for a bucket of words; a text gets an answer from each bucket that has words of it.
+BUCKET_BYTES, LEAST_BUCKETS = 24_000_000, 32
 SLICE_BYTES = 12_000_000
 _LOG10 = np.log(10.0)
 
@@ -304,7 +305,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("key"), held_out.alias("held_out"), F.col(text_col).alias("text"))
     model = train_model(texts)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = texts.select("key", "held_out", "text").mapInArrow(_packed_words(model.words, max(8, total // BUCKET_BYTES)), "bucket long, packed binary")
+    packed = texts.select("key", "held_out", "text").mapInArrow(_packed_words(model.words, max(LEAST_BUCKETS, total // BUCKET_BYTES)), "bucket long, packed binary")
     sums = packed.groupBy("bucket").applyInArrow(_word_sums, "key long, logs double, other_logs double, known long, other_known long")
     sums = sums.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("logs", "other_logs", "known", "other_known")]).checkpoint()
     scored = texts.mapInArrow(_model_scores(model), "id long, key long, held_out boolean, n_tokens long, n_other long, network double").checkpoint()
