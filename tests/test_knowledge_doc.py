@@ -39,6 +39,6 @@ def test_read_document(spark):
 
 def test_resolved_endpoint_url(spark):
     df = spark.createDataFrame([("a", None), ("b", ""), ("c", "https://x/y")], "endpoint_name string, endpoint_url string")
-    got = [r[0] for r in df.select(resolved_endpoint_url("ws.example.net")).collect()]
-    assert got == ["https://ws.example.net/serving-endpoints/a/invocations",
-                   "https://ws.example.net/serving-endpoints/b/invocations", "https://x/y"]
+    got = [r[0] for r in df.select(resolved_endpoint_url("https://ws.example.net/agents/{endpoint_name}/call")).collect()]
+    assert got == ["https://ws.example.net/agents/a/call",
+                   "https://ws.example.net/agents/b/call", "https://x/y"]

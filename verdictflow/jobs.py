@@ -388,6 +388,18 @@ def scores_with_errors(t: EvalTables, scored: DataFrame | None = None) -> DataFr
                        J.pass_fail(F.col("value")).alias("pass_fail"))
 
 
+def _latest_run(spark, root) -> EvalTables:
+    """The store reduced to the latest run of all agents."""
+    t = tables(spark, root)
+    return t.of_runs(M.latest_run(t.eval_run_log))
+
+
+def _recent_runs(spark, root, n: int) -> EvalTables:
+    """The store reduced to each agent's ``n`` latest runs."""
+    t = tables(spark, root)
+    return t.of_runs(M.recent_runs(t.eval_run_log, n))
+
+
 def run_pass_counts(spark, root):
     t = tables(spark, root)
     return RU.run_pass_counts(_results(t), t.eval_run_log)
@@ -436,27 +448,27 @@ def scorer_pass_rate_trend(spark, root):
 
 
 def category_breakdown(spark, root):
-    t = tables(spark, root)
+    t = _latest_run(spark, root)
     sc = _scored_once(t)
     return M.category_breakdown(_results(t, sc), _summary(t, sc))
 
 
 def failing_examples(spark, root):
-    t = tables(spark, root)
+    t = _latest_run(spark, root)
     sc = _scored_once(t)
     return M.failing_examples(_results(t, sc), _summary(t, sc))
 
 
 def deviation_detection(spark, root):
-    return M.deviation_detection(_summary(tables(spark, root)))
+    return M.deviation_detection(_summary(_recent_runs(spark, root, 6)))
 
 
 def latest_run_summary(spark, root):
-    return M.latest_run_summary(_summary(tables(spark, root)))
+    return M.latest_run_summary(_summary(_latest_run(spark, root)))
 
 
 def agent_leaderboard(spark, root):
-    return M.agent_leaderboard(_summary(tables(spark, root)))
+    return M.agent_leaderboard(_summary(_recent_runs(spark, root, 1)))
 
 
 def flaky_examples(spark, root):
@@ -465,7 +477,7 @@ def flaky_examples(spark, root):
 
 
 def scorer_regressions(spark, root):
-    t = tables(spark, root)
+    t = _recent_runs(spark, root, 2)
     sc = _scored_once(t)
     return M.scorer_regressions(RU.run_scorer_metrics(scores_with_errors(t, sc)), _summary(t, sc))
 

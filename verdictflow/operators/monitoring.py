@@ -24,6 +24,12 @@ def latest_run(summary: DataFrame, agent_name: str | None = None) -> DataFrame:
     return s.orderBy(*_order_latest()).limit(1)
 
 
+def recent_runs(runs: DataFrame, n: int) -> DataFrame:
+    """Ids of each agent's ``n`` latest runs. Every logged run has its summary
+    row, so reports on recent runs can choose them before anything is scored."""
+    return _ranked(runs.select("agent_name", "run_id", "started_at")).filter(F.col("rn") <= n).select("run_id")
+
+
 def run_trend(summary: DataFrame, started_from=None, started_to=None) -> DataFrame:
     s = summary
     if started_from is not None:

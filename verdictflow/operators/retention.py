@@ -1,22 +1,22 @@
 """Retention: preview or apply cascading deletes of runs and traces.
 
-Previews are joins and counts. Applying rewrites the affected tables from a
-staged copy of their surviving rows (plain Parquet has no DELETE), children
-first: spans, traces, judgments, calls, then the runs and the derived metric
-rows.
+Previews are joins and counts. Applying rewrites the affected tables with
+their surviving rows (plain Parquet has no DELETE), children first: spans,
+traces, judgments, calls, then the derived metric rows and the runs. A purge
+that was stopped is completed by running it again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.operators.runs import run_type
 from verdictflow.sources.catalog import MetricStore
-from verdictflow.sources.tables import SCHEMAS, EvalTables
+from verdictflow.sources.rewrite import finish_rewrite, rewrite_table
+from verdictflow.sources.tables import EvalTables
 
 
 def selected_runs(runs: DataFrame, agent_name: str, dry_only: bool = True) -> DataFrame:
@@ -41,17 +41,19 @@ def purge_agent_runs_preview(t: EvalTables, agent_name: str, dry_only: bool = Tr
     return out.select("run_id", "run_type", *[F.coalesce(c, z).alias(c) for c in ("calls", "judgments", "traces", "spans")])
 
 
+def _input_path(t: EvalTables, name: str) -> str:
+    return f"{t.root.rstrip('/')}/{name}.parquet"
+
+
+def _finish_rewrites(t: EvalTables) -> EvalTables:
+    """Complete what a stopped purge left behind; the tables as they are then."""
+    for name in ("spans", "traces", "judgments", "agent_calls", "eval_run_log"):
+        finish_rewrite(t.spark, _input_path(t, name))
+    return EvalTables(t.spark, t.root)
+
+
 def _rewrite_input(t: EvalTables, name: str, survivors: DataFrame) -> None:
-    """Replace input table ``name`` under ``t.root`` with ``survivors`` via a
-    staging folder made (and removed) here."""
-    spark = t.spark
-    target = f"{t.root.rstrip('/')}/{name}.parquet"
-    staged = f"{t.root.rstrip('/')}/_staging-{name}-{uuid.uuid4().hex}"
-    survivors.write.mode("overwrite").parquet(staged)
-    spark.read.schema(SCHEMAS[name]).parquet(staged).write.mode("overwrite").parquet(target)
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(staged)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+    rewrite_table(t.spark, _input_path(t, name), survivors)
 
 
 def purge_agent_runs(t: EvalTables, agent_name: str, dry_only: bool = True, apply: bool = False,
@@ -62,6 +64,8 @@ def purge_agent_runs(t: EvalTables, agent_name: str, dry_only: bool = True, appl
     rows are deleted children first; the metric tables of ``store`` lose
     those runs too, and emptied date partitions disappear.
     """
+    if apply:
+        t = _finish_rewrites(t)
     preview = purge_agent_runs_preview(t, agent_name, dry_only)
     if not apply:
         return preview
@@ -102,6 +106,8 @@ def purge_traces(t: EvalTables, agent_name: str, dry_only: bool = True, cutoff:
                  apply: bool = False) -> DataFrame:
     """Preview (default) or delete an agent's traces and their spans, spans first.
     Run it before the runs themselves are purged: dry-run selection needs them."""
+    if apply:
+        t = _finish_rewrites(t)
     preview = purge_traces_preview(t, agent_name, dry_only, cutoff)
     if not apply:
         return preview

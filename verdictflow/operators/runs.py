@@ -150,18 +150,3 @@ def run_scorer_metrics(scores: DataFrame) -> DataFrame:
     )
     return g.select("run_id", "scorer_name", "n", "mean_value", "n_pass", "n_fail",
                     safe_ratio(F.col("n_pass"), F.col("n_pass") + F.col("n_fail")).alias("pass_rate"), "n_error")
-
-
-class QualityGateFailure(RuntimeError):
-    """Some run violated a quality gate."""
-
-
-def raise_on_violations(violations: DataFrame, sample: int = 20) -> None:
-    """Signal gate failure to the caller: raise when any violation row exists.
-
-    Only a bounded sample of the rows is brought to the driver for the message.
-    """
-    rows = violations.limit(sample).collect()
-    if rows:
-        lines = [f"{r.run_id} {r.gate}: {r.metric} vs {r.threshold}" for r in rows]
-        raise QualityGateFailure("quality gates violated:\n" + "\n".join(lines))

@@ -46,11 +46,7 @@ def evaluate(t: EvalTables, now: _dt.datetime, gates: RU.Gates = RU.Gates(),
     """The evaluation plan from logged runs. ``runs`` restricts it to some runs
     (each run's result depends only on its own rows)."""
     if runs is not None:
-        t = EvalTables.from_frames(
-            t.spark, agent_versions=t.agent_versions, entity_months=t.entity_months,
-            entity_profiles=t.entity_profiles, cases=t.cases,
-            eval_run_log=t.eval_run_log.join(runs.select("run_id"), "run_id", "left_semi"),
-            agent_calls=t.agent_calls, traces=t.traces, spans=t.spans, judgments=t.judgments)
+        t = t.of_runs(runs)
     scored = R.scored_examples(t, budget_ms if budget_ms is not None else gates.max_p90_latency_ms)
     if checkpoint:
         scored = scored.checkpoint(eager=True)
@@ -129,14 +125,11 @@ def resumed_view(store: MetricStore) -> DataFrame:
         "run_id", "example_id", "overall_pass", F.coalesce("n_scores", F.lit(0)).cast("bigint").alias("n_scores"))
 
 
-def resolved_endpoint_url(host: str):
-    """The URL to call an agent at: its configured URL, or one derived from
-    the workspace host and the endpoint name when none is set."""
-    base = host.rstrip("/")
-    if not base.startswith("http"):
-        base = "https://" + base
+def resolved_endpoint_url(template: str):
+    """The URL to call an agent at: its configured URL or, when none is set,
+    ``template`` with ``{endpoint_name}`` replaced by the endpoint's name."""
     url = F.nullif(F.col("endpoint_url"), F.lit(""))
-    return F.coalesce(url, F.format_string(f"{base}/serving-endpoints/%s/invocations", F.col("endpoint_name")))
+    return F.coalesce(url, F.replace(F.lit(template), F.lit("{endpoint_name}"), F.col("endpoint_name")))
 
 
 def registry_rows(agent_versions: DataFrame, now: _dt.datetime) -> DataFrame:

@@ -3,20 +3,20 @@
 Tables are Parquet directories under one root. ``eval_runs``,
 ``eval_results`` and ``eval_scores_long`` are partitioned by ``run_date``;
 ``agent_registry`` is not. Writes are set-based appends. Plain Parquet has no
-row-level MERGE or DELETE, so upserts and deletes compute the new contents
-as a DataFrame, stage them under the root and then replace the affected
-partitions (dynamic partition overwrite) or the whole table. This is not
-atomic: a reader may briefly see a partition missing while it is replaced.
+row-level MERGE or DELETE, so upserts and deletes write the new contents
+beside the table and then replace the affected partitions or the whole table.
+A reader may briefly see a partition missing; a job stopped in between loses
+nothing, as the next writer completes the rewrite (see ``rewrite``).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdictflow.sources.rewrite import finish_rewrite, path_exists, rewrite_table
+
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
 TS, DT = T.TimestampType(), T.DateType()
 
@@ -121,18 +121,14 @@ class MetricStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
-
     def exists(self, name: str) -> bool:
-        fs, jvm = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name))))
+        return path_exists(self.spark, self.path(name))
 
     def create_tables(self) -> None:
-        """Create the four tables empty where absent (idempotent)."""
+        """Create the four tables empty where absent (idempotent), and complete
+        rewrites that an earlier job was stopped in. Writers call this first."""
         for name, schema in METRIC_SCHEMAS.items():
+            finish_rewrite(self.spark, self.path(name), self._partition(name))
             if self.exists(name):
                 continue
             w = self.spark.createDataFrame([], schema).write.mode("ignore")
@@ -154,61 +150,34 @@ class MetricStore:
             w = w.partitionBy("run_date")
         w.parquet(self.path(name))
 
-    def _staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-
-    def _remove(self, path: str) -> None:
-        fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+    def _partition(self, name: str) -> str | None:
+        return "run_date" if name in PARTITIONED else None
 
     def replace(self, name: str, new_contents: DataFrame) -> None:
         """Replace a whole table with ``new_contents`` (which may read the table).
+        Date partitions that end up empty disappear."""
+        rows = conform_to_schema(new_contents, METRIC_SCHEMAS[name])
+        rewrite_table(self.spark, self.path(name), rows, self._partition(name))
 
-        The contents are first written to a staging folder made here, so the
-        table is never read and overwritten by the same plan. Date partitions
-        that end up empty disappear rather than keeping stale rows.
-        """
-        staged = self._staging(name)
-        schema = METRIC_SCHEMAS[name]
-        conform_to_schema(new_contents, schema).write.mode("overwrite").parquet(staged)
-        w = self.spark.read.schema(schema).parquet(staged).write.mode("overwrite")
-        if name in PARTITIONED:
-            w = w.partitionBy("run_date")
-        w.parquet(self.path(name))
-        self._remove(staged)
-
-    def replace_partitions(self, name: str, new_contents: DataFrame, dates: list) -> None:
-        """Replace only the given run_date partitions of a partitioned table.
+    def delete_runs(self, name: str, run_ids: DataFrame) -> None:
+        """Delete the rows of the given runs.
 
-        The new contents are staged first. When every date keeps some rows,
-        dynamic partition overwrite rewrites just those partitions. When a
-        date would end up empty, the whole table is overwritten from a
-        staged copy instead (Spark's overwrite then leaves no stale
-        partition); that is rare, since it needs every run of a date gone.
+        Only their dates are rewritten. When a date loses all its rows the
+        whole table is, since Spark's overwrite leaves a partition without
+        new rows as it is.
         """
-        staged = self._staging(name)
-        schema = METRIC_SCHEMAS[name]
-        conform_to_schema(new_contents, schema).write.mode("overwrite").parquet(staged)
-        src = self.spark.read.schema(schema).parquet(staged)
-        kept = src.select("run_date").distinct().join(
-            self.spark.createDataFrame([(d,) for d in dates], "run_date date"), "run_date", "left_semi").count()
-        if kept == len(set(dates)):
-            (src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_date").parquet(self.path(name)))
-        else:
-            others = self.read(name).filter(~F.col("run_date").isin(dates))
-            self.replace(name, others.unionByName(src))
-        self._remove(staged)
-
-    def delete_runs(self, name: str, run_ids: DataFrame) -> None:
-        """Delete the rows of the given runs, touching only their date partitions."""
+        finish_rewrite(self.spark, self.path(name), "run_date")
         t = self.read(name)
-        hit = t.join(run_ids.select("run_id").distinct(), "run_id", "left_semi")
-        dates = [r[0] for r in hit.select("run_date").distinct().collect()]
+        ids = run_ids.select("run_id").distinct()
+        dates = t.join(ids.withColumn("_gone", F.lit(True)), "run_id", "left").groupBy("run_date").agg(
+            F.count("_gone").alias("gone"), F.count(F.lit(1)).alias("held")).filter("gone > 0").collect()
         if not dates:
             return
-        keep = t.filter(F.col("run_date").isin(dates)).join(run_ids.select("run_id"), "run_id", "left_anti")
-        self.replace_partitions(name, keep, dates)
+        keep = t.join(ids, "run_id", "left_anti")
+        whole = any(d.gone == d.held for d in dates)
+        if not whole:
+            keep = keep.filter(F.col("run_date").isin([d.run_date for d in dates]))
+        rewrite_table(self.spark, self.path(name), keep, "run_date", whole)
 
 
 def upsert_registry(store: MetricStore, rows: DataFrame) -> DataFrame:
@@ -245,10 +214,9 @@ def merge_cases(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFram
     with the same key; within a load the lowest case_id wins. Returns the
     merged row count per dataset. Merging the same rows again changes nothing.
     """
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    path = path.rstrip("/")
+    finish_rewrite(spark, path)
+    if not path_exists(spark, path):
         spark.createDataFrame([], CASE_TABLE_SCHEMA).write.mode("ignore").parquet(path)
     current = spark.read.schema(CASE_TABLE_SCHEMA).parquet(path)
     incoming = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in CASE_TABLE_SCHEMA.fields])
@@ -256,9 +224,6 @@ def merge_cases(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFram
     merged = current.unionByName(incoming).groupBy("dataset_table", "inputs").agg(
         F.max_by(F.struct("case_id", "ordinal", "example_id", "loaded_at"), order).alias("_r")
     ).select("dataset_table", "_r.case_id", "_r.ordinal", "inputs", "_r.example_id", "_r.loaded_at")
-    staged = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staged)
-    spark.read.schema(CASE_TABLE_SCHEMA).parquet(staged).write.mode("overwrite").parquet(path)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staged), True)
+    rewrite_table(spark, path, merged)
     return spark.read.schema(CASE_TABLE_SCHEMA).parquet(path).groupBy("dataset_table").agg(
         F.count(F.lit(1)).alias("merged_rows"))

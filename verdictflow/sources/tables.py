@@ -166,6 +166,15 @@ class EvalTables:
     def judgments(self) -> DataFrame:
         return self._t("judgments")
 
+    def of_runs(self, runs: DataFrame) -> "EvalTables":
+        """The same store with only the given runs and what was logged for them.
+        Spans carry no run; they meet their runs through the traces."""
+        ids = runs.select("run_id").distinct()
+        logs = {n: getattr(self, n).join(ids, "run_id", "left_semi").select(SCHEMAS[n].names)
+                for n in ("eval_run_log", "agent_calls", "traces", "judgments")}
+        same = {n: getattr(self, n) for n in SCHEMAS if n not in logs}
+        return EvalTables.from_frames(self.spark, **same, **logs)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "EvalTables":
         """Tables given as DataFrames (tests, streams or derived inputs)."""
