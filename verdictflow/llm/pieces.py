@@ -59,8 +59,11 @@ class PieceEncoder:
             scores = -np.log(1 - scores + scores.max() + 1)
         points = [self._points(self.pieces[i].replace(_SPACE, " ")) for i in plain]
         self.longest = max(map(len, points))
-        hashes = np.array([self._prefixes(p[None, :])[0, -1] for p in points])
-        hashes = mix(hashes + np.array([len(p) for p in points], dtype=np.uint64))
+        lengths, hashes = np.array([len(p) for p in points]), np.zeros(len(points), dtype=np.uint64)
+        for length in np.unique(lengths):
+            own = np.flatnonzero(lengths == length)
+            hashes[own] = self._prefixes(np.stack([points[i] for i in own]))[:, -1]
+        hashes = mix(hashes + lengths.astype(np.uint64))
         order = np.argsort(hashes)
         self.hashes, self.scores, self.ids = hashes[order], scores[order], np.array(plain)[order]
         #: A byte costs more than any piece.
