@@ -22,3 +22,21 @@ def test_articles(spark):
     assert (found[50], found[51], found[52]) == ("", "", "plain & simple")
     assert found[53].startswith("Title 53 & more")
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_headings_and_sections_beside_the_body(spark):
+    body = '<div class="body"><p>{long}</p></div>'
+    shapes = {
+        "a": '<article><h1>Title {n}</h1><div class="share">Share</div><p>Lead {n}</p>' + body + '<section>End {n}</section></article>',
+        "b": '<div class="post"><div class="breadcrumbs">Home {n}</div><h1>Title {n}</h1>' + body + "</div>",
+        "c": '<div class="post"><h2>Title {n}</h2>' + body + "</div>",
+    }
+    rows = []
+    for k, (host, shape) in enumerate(shapes.items()):
+        page = f"<html><body><nav>Menu {{n}}</nav>{shape}<footer>Foot {{n}}</footer></body></html>"
+        rows += [(100 * k + n, f"http://{host}.example/{n}", page.format(n=n, long=f"word{n} " * 200)) for n in range(8)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for n in range(8):
+        long = " ".join([f"word{n}"] * 200)
+        assert found[n] == f"Title {n}\nLead {n}\n{long}\nEnd {n}"
+        assert found[100 + n] == found[200 + n] == f"Title {n}\n{long}"

@@ -7,8 +7,9 @@ up before the shuffle. Tokens of a host with equal vectors form an equivalence
 class. A class is valid if its tokens occur once a page on most pages, and
 two or more of them belong together. Valid classes nest by their paths into
 the host's template. Its slots hold what differs between pages; the innermost
-element around nearly all text outside menus, notices and the like is the slot
-of the article.
+element around nearly all text outside menus, notices and the like finds the
+article. Its slot is the outermost element around that one that adds no
+boilerplate, is an <article>, or is needed to take in the page's heading.
 
 From that slot, or from the whole page if it has none, the text blocks are
 taken, without elements that are boilerplate by name or class.
@@ -57,20 +58,20 @@ _MARKS = re.compile(
 )
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """Text blocks of a page: path of containers, whether one of them is boilerplate, text.
+def blocks(page: str) -> Iterator[tuple[str, bool, str, bool]]:
+    """Text blocks of a page: path of containers, whether one of them is boilerplate, text, whether it is a main heading.
 
     A container that opens gives a block without text.
     """
     path: list[tuple[str, str, bool]] = [("", "", False)]
     text: list[str] = []
-    at = 0
+    at, block = 0, ""
 
-    def flush() -> Iterator[tuple[str, bool, str]]:
+    def flush() -> Iterator[tuple[str, bool, str, bool]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield path[-1][1], path[-1][2], joined
+            yield path[-1][1], path[-1][2], joined, block == "h1"
 
     for tag in _MARKUP.finditer(page):
         text.append(page[at : tag.start()])
@@ -83,6 +84,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
                 text.append(" ")
             continue
         yield from flush()
+        block = "" if tag[2] else name
         if name in _LOOSE or tag[4].endswith("/"):
             continue
         if tag[2]:
@@ -94,36 +96,40 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         outer, skipped = path[-1][1:]
         top = name == "header" and not re.search(r"/(article|main)\b", outer)
         path.append((name, f"{outer}/{name}{'.' + marks if marks else ''}", skipped or top or name in _BOILERPLATE or bool(_MARKS.search(marks))))
-        yield *path[-1][1:], ""
+        yield *path[-1][1:], "", False
     text.append(page[at:])
     yield from flush()
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mapper: for each host and path of a slice, pages, a digest of the occurrence vector and text inside."""
+    """Mapper: for each host and path of a slice, pages, a digest of the occurrence vector, text and boilerplate inside, and pages with a heading inside."""
     for batch in batches:
         for part in slices(batch, "html"):
             found: dict[tuple[str, str], list[int]] = {}
             for host, page, number in zip(*(part[c].to_pylist() for c in ("host", "html", "page")), strict=True):
-                times, chars = Counter(), Counter()
-                for path, skipped, text in blocks(page or ""):
-                    if skipped:
-                        continue
+                times, chars, waste, headed = Counter(), Counter(), Counter(), set()
+                for path, skipped, text, heading in blocks(page or ""):
                     if not text:
-                        times[path] += 1
+                        times[path] += not skipped
                         continue
                     while path:
-                        chars[path] += len(text)
+                        (waste if skipped else chars)[path] += len(text)
+                        if heading and not skipped:
+                            headed.add(path)
                         path = path.rpartition("/")[0]
                 for path, n in times.items():
-                    row = found.setdefault((host, path), [0, 0, 0, 0])
+                    if not n:
+                        continue
+                    row = found.setdefault((host, path), [0] * 6)
                     row[0] += 1
                     row[1] ^= hash((number, n)) & ((1 << 63) - 1)
                     row[2] = max(row[2], n)
                     row[3] += chars[path]
-            columns = np.array(list(found.values()), dtype=np.int64).reshape(-1, 4).T
+                    row[4] += waste[path]
+                    row[5] += path in headed
+            columns = np.array(list(found.values()), dtype=np.int64).reshape(-1, 6).T
             keys = [pa.array([k[i] for k in found], pa.string()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], ["host", "path", "pages", "vector", "most", "chars"])
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], ["host", "path", "pages", "vector", "most", "chars", "waste", "headed"])
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
@@ -131,23 +137,30 @@ def article_slots(pages: DataFrame) -> DataFrame:
 
     pages: host string, page long (a number that tells pages apart), html string.
     """
-    schema = "host string, path string, pages long, vector long, most long, chars long"
+    schema = "host string, path string, pages long, vector long, most long, chars long, waste long, headed long"
     tokens = pages.mapInArrow(_tokens, schema).groupBy("host", "path").agg(
-        F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.max("most").alias("most"), F.sum("chars").alias("chars")
+        F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.max("most").alias("most"), *[F.sum(c).alias(c) for c in ("chars", "waste", "headed")]
     )
     tokens = tokens.checkpoint()
     hosts = tokens.groupBy("host").agg(F.max("pages").alias("all"), F.max("chars").alias("text"))
     classes = tokens.where("most = 1").groupBy("host", "vector").agg(F.count("*").alias("size"), F.max("pages").alias("pages"))
     valid = classes.join(hosts, "host").where((F.col("size") > 1) & (F.col("pages") >= COMMON * F.col("all")))
     template = tokens.where("most = 1").join(valid.select("host", "vector", "text"), ["host", "vector"])
-    around = template.where(F.col("chars") >= NEARLY_ALL * F.col("text"))
     depth = F.struct(F.size(F.split("path", "/")), F.col("path"))
-    return around.groupBy("host").agg(F.max_by("path", depth).alias("slot"))
+    around = template.where(F.col("chars") >= NEARLY_ALL * F.col("text"))
+    inner = around.groupBy("host").agg(F.max_by(F.struct("path", "waste"), depth).alias("inner"))
+    outer = template.join(inner, "host").where(F.startswith(F.concat("inner.path", F.lit("/")), F.concat("path", F.lit("/"))))
+    whole = (F.col("waste") == F.col("inner.waste")) | F.col("path").rlike(r"/article(\.[^/]*)?$")
+    ends = outer.groupBy("host").agg(
+        F.min_by("path", F.when(whole, depth)).alias("whole"), F.max_by("path", F.when(F.col("headed") >= COMMON * F.col("pages"), depth)).alias("headed")
+    )
+    # both lie around the same element, so the shorter path is the outer one
+    return ends.select("host", F.when(F.length("headed") < F.length("whole"), F.col("headed")).otherwise(F.col("whole")).alias("slot"))
 
 
 def main_text(page: str | None, slot: str | None) -> str:
     """Text blocks of a page inside the slot, joined by line feeds."""
-    found = [(path, text) for path, skipped, text in blocks(page or "") if text and not skipped]
+    found = [(path, text) for path, skipped, text, _ in blocks(page or "") if text and not skipped]
     if slot:
         inside = [x for x in found if x[0] == slot or x[0].startswith(slot + "/")]
         found = inside or found
