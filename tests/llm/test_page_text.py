@@ -40,3 +40,21 @@ def test_headings_and_sections_beside_the_body(spark):
         long = " ".join([f"word{n}"] * 200)
         assert found[n] == f"Title {n}\nLead {n}\n{long}\nEnd {n}"
         assert found[100 + n] == found[200 + n] == f"Title {n}\n{long}"
+
+
+def test_the_template_decides_not_class_names(spark):
+    # the site and its notices are made up for the test
+    article = '<div class="entry-header"><h1>Title {n}</h1></div><p>{long}</p><div class="legal-disclaimer">No liability for anything.</div>'
+    shapes = {
+        "a": f'<body class="no-sidebar"><nav>Menu {{n}}</nav><div class="post">{article}</div><footer>Foot</footer></body>',
+        "b": f'<body><form action="/"><div class="has-sidebar"><article>{article}</article></div><aside>Aside {{n}}</aside></form></body>',
+    }
+    rows = [(100 * k + n, f"http://{h}.example/{n}", p.format(n=n, long=f"word{n} " * 50)) for k, (h, p) in enumerate(shapes.items()) for n in range(8)]
+    # one page alone has no template; all pages of a host may be copies
+    rows += [(300, "http://one.example/", '<body class="no-sidebar"><p>Only page</p><div class="comments">Hi</div></body>')]
+    rows += [(400 + n, "http://copies.example/", "<body><article><h1>Same</h1><p>Copied text</p></article></body>") for n in range(8)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for n in range(8):
+        assert found[n] == found[100 + n] == f"Title {n}\n" + " ".join([f"word{n}"] * 50)
+        assert found[400 + n] == "Same\nCopied text"
+    assert found[300] == "Only page"
