@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from verdictflow.llm.packing import best_fit, pack, token_pieces
+from verdictflow.llm.packing import best_fit, default_ranks, encoder, pack, token_pieces
 
 
 def test_pieces_hold_the_ids_of_the_text(spark):
@@ -32,6 +32,17 @@ def test_pieces_hold_the_ids_of_the_text(spark):
         assert at == len(ids)
 
 
+def test_long_white_space_and_names_of_special_tokens():
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # names of special tokens in a text are text
+    other.encode_special_tokens = True
+    encode = encoder(default_ranks())
+    long = 1_000_001
+    texts = ["a<|endoftext|> b", "a" + " " * long + "word", "\n" * long + "!", "a \u3000" + "\t " * (long // 2), " " * 100_000 + "x" + "\n" * 100_000 + " y"]
+    for text in texts:
+        assert encode(text).tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_are_full_and_gapless(spark):
     draw = random.Random(9)
     rows = [(i // 2, draw.choice([draw.randrange(1, 60), draw.randrange(1, 101), 100])) for i in range(20_000)]

@@ -7,7 +7,8 @@ they go on to fewer tasks, which pack them again, until one task is left or a
 round joins nothing. An item holds its pieces with their offsets, at most one
 for each token, so only short rows move.
 
-Defined cases: null and empty texts are packed as their end token alone. Rows
+Defined cases: null and empty texts are packed as their end token alone. Names of
+special tokens, such as <|endoftext|>, are ordinary text in a document. Rows
 that share an id are packed each on their own. Pieces of full capacity fill a
 sequence by themselves.
 """
@@ -16,8 +17,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,12 +41,40 @@ TASK_ITEMS, FAN_IN = 100_000, 8
 #: How byte-level vocabularies of this kind split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the pattern knows it, in runs too long for its look-ahead.
+LONG_RUN = 100_000
+_LONG_RUNS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
+
 
 def tokenizer(rank_file: str) -> tiktoken.Encoding:
     """Byte-level BPE from a file of base64 tokens and their ranks."""
+    return _encoding(rank_file, PATTERN)
+
+
+def _encoding(rank_file: str, pattern: str) -> tiktoken.Encoding:
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encoder(rank_file: str) -> Callable[[str], np.ndarray]:
+    """Ids of a text of any kind and length."""
+    usual = tokenizer(rank_file)
+    whole: list[tiktoken.Encoding] = []
+
+    def encode(text: str) -> np.ndarray:
+        ids, at = [], 0
+        for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
+            # the pattern leaves the last white space to the word after it
+            end = run.end() - (run.end() < len(text))
+            if not whole:
+                whole.append(_encoding(rank_file, r"[\s\S]+"))
+            ids += [usual.encode_to_numpy(text[at : run.start()], disallowed_special=()), whole[0].encode_to_numpy(text[run.start() : end], disallowed_special=())]
+            at = end
+        ids.append(usual.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.concatenate(ids) if len(ids) > 1 else ids[0]
+
+    return encode
 
 
 def default_ranks() -> str:
@@ -54,12 +84,12 @@ def default_ranks() -> str:
 
 def _token_pieces(rank_file: str | None, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(rank_file or default_ranks()).encode_to_numpy
+        encode = encoder(rank_file or default_ranks())
         for batch in batches:
             for part in slices(batch, "text"):
                 row, piece, start, length, crc = [], [], [], [], []
                 for n, text in enumerate(part["text"].to_pylist()):
-                    ids = np.append(encode(text or "", disallowed_special=()), END).astype("<u4")
+                    ids = np.append(encode(text or ""), END).astype("<u4")
                     # the first piece takes what the full ones leave
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
