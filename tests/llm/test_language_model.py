@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from verdictflow.llm.language_model import END, WORDS, RecurrentModel, score_documents
+from verdictflow.llm.language_model import END, WORDS, RecurrentModel, _packed_words, frequent_words, score_documents
 
 
 def test_gradients():
@@ -40,6 +40,27 @@ def test_scores_do_not_depend_on_neighbours():
     assert np.allclose(together, alone, atol=1e-3)
 
 
+def base_scores(rows):
+    """id, n_tokens, n_known, train_tokens and base_score of each row; ids that 3 divides are held out."""
+    split = lambda t: [*(t or "").lower().split(), None]
+    counts = Counter(w for i, t in rows if i % 3 for w in split(t))
+    total = sum(counts.values())
+    base = lambda words: sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
+    return sorted((i, len(split(t)), sum(counts[w] > 0 for w in split(t)), total, round(base(split(t)), 6)) for i, t in rows)
+
+
+def test_frequent_words_go_to_no_bucket(spark):
+    draw = random.Random(3)
+    rows = [(i, "the " * 5 + " ".join(f"w{int(draw.paretovariate(0.4)) % 5_000}" for _ in range(60))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_documents(docs, F.col("doc_id") % 3 == 0, most_frequent=1).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == base_scores(rows)
+    texts = docs.select(F.col("doc_id").alias("key"), F.lit(False).alias("held_out"), F.lit("the of the").alias("text"))
+    frequent, counts = frequent_words(texts, 2_200)
+    assert counts.tolist() in ([200, 400], [400, 200])
+    assert texts.mapInArrow(_packed_words(frequent, 4), "bucket long, packed binary").count() == 0
+
+
 def test_counts_and_base_scores(spark):
     draw = random.Random(7)
     rows = [(i, " ".join(draw.choice("aAbBcde") + draw.choice(["", "x"]) for _ in range(draw.randrange(30)))) for i in range(60)]

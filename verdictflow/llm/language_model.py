@@ -7,9 +7,10 @@ then a word of the class. Training is truncated backpropagation through time
 over a bounded draw of training documents; the hidden state passes from window
 to window, in training as in scoring, until a document ends.
 
-Word counts cover all training documents. Each slice of input sends the words
-of its documents, packed, to buckets by hash; a bucket adds up the counts and
-answers with sums for each document. Beside the model's score stands that of a
+Word counts cover all training documents. Those of frequent words are added up
+first and go to every task. Each slice of input sends the other words of its
+documents, packed, to buckets by hash; a bucket adds up the counts and answers
+with sums for each document. Beside the model's score stands that of a
 unigram model with add-one smoothing over the same counts.
 
 Defined cases: null and empty texts hold the end token alone. Repeated rows
@@ -40,6 +41,8 @@ EPOCHS, RATE = 3, 0.01
 #: Text bytes for a bucket of words; a text gets an answer from each bucket that has words of it.
 BUCKET_BYTES, LEAST_BUCKETS = 24_000_000, 32
 SLICE_BYTES = 12_000_000
+#: Words at most whose counts every task holds; a word that makes up less of the text than one of so many goes to a bucket.
+FREQUENT = 1 << 18
 _LOG10 = np.log(10.0)
 
 
@@ -213,23 +216,54 @@ def train_model(texts: DataFrame) -> RecurrentModel:
     return model
 
 
-def _packed_words(model_words: np.ndarray, buckets: int):
-    """Mapper: distinct words of each text with their counts, packed by bucket."""
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mapper: how often each word of a slice occurs, in all texts and in those for training."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            words = words_of(part["text"].to_pylist(), lower=True)
+            train = ~np.array(part["held_out"].to_pylist(), dtype=bool)[words.text_of()]
+            values, at = np.unique(words.hashes, return_inverse=True)
+            counts = [np.bincount(at, minlength=len(values)), np.bincount(at, train, len(values)).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (values.view(np.int64), *counts)], ["word", "times", "train"])
+
+
+def frequent_words(texts: DataFrame, text_bytes: int, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the frequent words, among them the model's, and their counts in training texts."""
+    counts = texts.select("held_out", "text").mapInArrow(_counts, "word long, times long, train long").groupBy("word").agg(F.sum("times").alias("times"), F.sum("train").alias("train"))
+    # a word and its space take two bytes at least, so no more than `most` words reach this count
+    least = text_bytes // (2 * most) + 1
+    found = {r.word: r.train for r in counts.where(F.col("times") >= least).collect()}
+    if least > 1 and sum(n > 0 for n in found.values()) < WORDS - OTHER - 1:
+        found |= {r.word: r.train for r in counts.orderBy(F.desc("train"), "word").limit(WORDS - OTHER - 1).collect()}
+    words = np.array(list(found), dtype=np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.array(list(found.values()), dtype=np.int64)[order]
+
+
+def places_in(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hash is among the sorted words, and where."""
+    if not len(words):
+        return np.zeros(len(hashes), dtype=bool), np.zeros(len(hashes), dtype=np.int64)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return words[at] == hashes, at
+
+
+def _packed_words(frequent: np.ndarray, buckets: int):
+    """Mapper: distinct words of each text, other than the frequent ones, with their counts, packed by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.sort(model_words)
         for batch in batches:
             for part in slices(batch, "text"):
                 words = words_of(part["text"].to_pylist(), lower=True)
                 key, train = np.array(part["key"]), ~np.array(part["held_out"].to_pylist(), dtype=bool)
-                owner, value = words.text_of(), words.hashes
+                rare = ~places_in(frequent, words.hashes)[0]
+                owner, value = words.text_of()[rare], words.hashes[rare]
                 order = np.argsort(value)
                 order = order[np.argsort(owner[order], kind="stable")]
                 owner, value = owner[order], value[order]
                 opens = np.flatnonzero(np.concatenate(([True], (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])))[: len(value)])
                 counts = np.diff(np.append(opens, len(value)))
                 owner, value = owner[opens], value[opens]
-                other = ~np.isin(value, known)
                 bucket = (value % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -240,7 +274,7 @@ def _packed_words(model_words: np.ndarray, buckets: int):
                     # 48 bits of the quotient tell a word apart in its bucket
                     short = (value[own] // np.uint64(buckets)).view(np.uint8).reshape(-1, 8)[:, :6]
                     numbers = np.concatenate((key[docs], each, train[docs])).astype("<i8").tobytes()
-                    raw = len(docs).to_bytes(8, "little") + numbers + (2 * counts[own] + other[own]).astype("<u4").tobytes() + short.tobytes()
+                    raw = len(docs).to_bytes(8, "little") + numbers + counts[own].astype("<u4").tobytes() + short.tobytes()
                     keys.append(int(b))
                     packed.append(zstandard.ZstdCompressor(level=1).compress(raw))
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(packed, pa.binary())], ["bucket", "packed"])
@@ -251,8 +285,7 @@ def _packed_words(model_words: np.ndarray, buckets: int):
 def _word_sums(group: pa.Table) -> pa.Table:
     """Reducer of a bucket: for each text, sums of log10(count + 1) and words that training texts have.
 
-    One row without a key holds the number of distinct training words, all and
-    other than the model's.
+    One row without a key holds the number of distinct training words.
     """
     parts = []
     for packed in group["packed"].to_pylist():
@@ -260,12 +293,11 @@ def _word_sums(group: pa.Table) -> pa.Table:
         n = int.from_bytes(raw[:8], "little")
         key, each, train = np.frombuffer(raw, dtype="<i8", offset=8, count=3 * n).reshape(3, n)
         size = int(each.sum())
-        coded = np.frombuffer(raw, dtype="<u4", offset=8 + 24 * n, count=size)
+        times = np.frombuffer(raw, dtype="<u4", offset=8 + 24 * n, count=size)
         whole = np.zeros((size, 8), dtype=np.uint8)
         whole[:, :6] = np.frombuffer(raw, dtype=np.uint8, offset=8 + 24 * n + 4 * size).reshape(-1, 6)
-        parts.append((key, each, np.repeat(train, each), coded, whole.view("<u8").ravel()))
-    key, each, train, coded, value = (np.concatenate(x) for x in zip(*parts, strict=True))
-    times, other = (coded >> 1).astype(np.int64), (coded & 1).astype(bool)
+        parts.append((key, each, np.repeat(train, each), times.astype(np.int64), whole.view("<u8").ravel()))
+    key, each, train, times, value = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.argsort(value)
     opens = np.flatnonzero(np.diff(value[order], prepend=value[order[0]] ^ np.uint64(1)))
     count = np.add.reduceat((times * train)[order], opens)
@@ -273,58 +305,64 @@ def _word_sums(group: pa.Table) -> pa.Table:
     total[order] = np.repeat(count, np.diff(np.append(opens, len(value))))
     cuts = np.cumsum(each) - each
     add = lambda x: np.add.reduceat(x, cuts)
-    logs = times * np.log10(total + 1.0)
-    kinds = [int((count > 0).sum()), int(((count > 0) & other[order[opens]]).sum())]
     return pa.table({
-        "key": pa.array([None, *key.tolist()], pa.int64()), "logs": np.append(0.0, add(logs)), "other_logs": np.append(0.0, add(logs * other)),
-        "known": np.append(kinds[0], add(times * (total > 0))), "other_known": np.append(kinds[1], add(times * ((total > 0) & other))),
+        "key": pa.array([None, *key.tolist()], pa.int64()), "logs": np.append(0.0, add(times * np.log10(total + 1.0))),
+        "known": np.append(int((count > 0).sum()), add(times * (total > 0))),
     })
 
 
-def _model_scores(model: RecurrentModel):
+def _model_scores(model: RecurrentModel, frequent: np.ndarray, counts: np.ndarray):
+    """Mapper: the network's score of each text, and sums over its frequent words as buckets have them for the others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 words = words_of(part["text"].to_pylist(), lower=True)
                 tokens = model.tokens(words.hashes)
-                others = np.add.reduceat(np.append(tokens == OTHER, False), words.first[:-1], dtype=np.int64) * (np.diff(words.first) > 0)
+                add = lambda x, kind, first=words.first: np.add.reduceat(np.append(x, 0).astype(kind), first[:-1]) * (np.diff(first) > 0)
+                found, at = places_in(frequent, words.hashes)
+                count = np.where(found, counts[at], 0) if len(counts) else np.zeros(len(at), dtype=np.int64)
+                logs, other = np.log10(count + 1.0), tokens == OTHER
                 scores = model.text_scores(tokens, words.first)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["key"], part["held_out"], pa.array(np.diff(words.first) + 1), pa.array(others), pa.array(scores)],
-                    ["id", "key", "held_out", "n_tokens", "n_other", "network"],
+                    [part["id"], part["key"], part["held_out"], pa.array(np.diff(words.first) + 1), pa.array(add(other, np.int64)), pa.array(scores), pa.array(add(logs, float)), pa.array(add(logs * other, float)), pa.array(add(count > 0, np.int64))],
+                    ["id", "key", "held_out", "n_tokens", "n_other", "network", "own_logs", "own_other_logs", "own_known"],
                 )
 
     return run
 
 
-def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", most_frequent: int = FREQUENT) -> DataFrame:
     """Scores of every row: n_tokens, n_known, train_tokens, base_score and score, log10 probabilities.
 
     held_out marks the rows from which neither counts nor the model learn.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("key"), held_out.alias("held_out"), F.col(text_col).alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    frequent, counts = frequent_words(texts, total, most_frequent)
     model = train_model(texts)
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = texts.select("key", "held_out", "text").mapInArrow(_packed_words(model.words, max(LEAST_BUCKETS, total // BUCKET_BYTES)), "bucket long, packed binary")
-    sums = packed.groupBy("bucket").applyInArrow(_word_sums, "key long, logs double, other_logs double, known long, other_known long")
-    sums = sums.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("logs", "other_logs", "known", "other_known")]).checkpoint()
-    scored = texts.mapInArrow(_model_scores(model), "id long, key long, held_out boolean, n_tokens long, n_other long, network double").checkpoint()
-    kinds = sums.where("key IS NULL").first() or {"known": 0, "other_known": 0}
+    packed = texts.select("key", "held_out", "text").mapInArrow(_packed_words(frequent, max(LEAST_BUCKETS, total // BUCKET_BYTES)), "bucket long, packed binary")
+    sums = packed.groupBy("bucket").applyInArrow(_word_sums, "key long, logs double, known long")
+    sums = sums.groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")).checkpoint()
+    schema = "id long, key long, held_out boolean, n_tokens long, n_other long, network double, own_logs double, own_other_logs double, own_known long"
+    scored = texts.mapInArrow(_model_scores(model, frequent, counts), schema).checkpoint()
+    rare = (sums.where("key IS NULL").first() or {"known": 0})["known"]
+    kinds = rare + int((counts > 0).sum())
     trained = scored.where("NOT held_out").agg(F.count("*"), F.sum("n_tokens"), F.sum("n_other")).first()
     ends, tokens, others = (x or 0 for x in trained)
-    distinct = kinds["known"] + (ends > 0)
+    distinct = kinds + (ends > 0)
     # equal rows share a key, under which their sums came together
     copies = scored.groupBy("key").agg(F.count("*").alias("copies"))
-    each = sums.join(copies, "key").select("key", *[(F.col(c) / F.col("copies")).alias(c) for c in ("logs", "other_logs", "known")])
+    each = sums.join(copies, "key").select("key", *[(F.col(c) / F.col("copies")).alias(c) for c in ("logs", "known")])
     value = lambda c: F.coalesce(F.col(c), F.lit(0.0))
     return scored.join(each, "key", "left").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",
-        (F.round(value("known")).cast("long") + int(ends > 0)).alias("n_known"),
+        (F.round(value("known")).cast("long") + F.col("own_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (value("logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("network") + value("other_logs") - F.col("n_other") * float(np.log10(others + kinds["other_known"] + 1))).alias("score"),
+        (value("logs") + F.col("own_logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (F.col("network") + value("logs") + F.col("own_other_logs") - F.col("n_other") * float(np.log10(others + kinds - len(model.words) + 1))).alias("score"),
     )
 
 
