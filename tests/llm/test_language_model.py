@@ -9,7 +9,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from verdictflow.llm.language_model import END, WORDS, RecurrentModel, _packed_words, frequent_words, score_documents
+from verdictflow.llm.language_model import END, WORDS, RecurrentModel, _packed_words, frequent_words, score_documents, train_model
+from verdictflow.llm.words import words_of
 
 
 def test_gradients():
@@ -61,6 +62,17 @@ def test_frequent_words_go_to_no_bucket(spark):
     assert texts.mapInArrow(_packed_words(frequent, 4), "bucket long, packed binary").count() == 0
 
 
+def test_training_covers_all_documents(spark):
+    # after "a" comes "b", but for one text
+    rows = [(0, "c d " * 40_000)] + [(i, "a b " * 200) for i in range(1, 400)]
+    texts = spark.createDataFrame(rows, "key long, text string").select("key", F.lit(False).alias("held_out"), "text").repartition(4, "key")
+    words = words_of(["a b c d"]).hashes
+    model = train_model(texts, words)
+    for text in ("a b " * 20, "c d " * 20):
+        tokens = model.tokens(words_of([text]).hashes)
+        assert model.text_scores(tokens, np.array([0, len(tokens)]))[0] > -15
+
+
 def test_counts_and_base_scores(spark):
     draw = random.Random(7)
     rows = [(i, " ".join(draw.choice("aAbBcde") + draw.choice(["", "x"]) for _ in range(draw.randrange(30)))) for i in range(60)]

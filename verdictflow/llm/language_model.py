@@ -4,8 +4,9 @@ The model knows the WORDS most frequent words; all others are one token, whose
 probability is shared out among them by their counts in the corpus, so that
 every text has a probability. The softmax is factored: first a class of words,
 then a word of the class. Training is truncated backpropagation through time
-over a bounded draw of training documents; the hidden state passes from window
-to window, in training as in scoring, until a document ends.
+over all training documents: in each round every task trains on the texts of its
+partition, and the weights are averaged by tokens. The hidden state passes from
+window to window, in training as in scoring, until a document ends.
 
 Word counts cover all training documents. Those of frequent words are added up
 first and go to every task. Each slice of input sends the other words of its
@@ -20,7 +21,8 @@ untrained and every count is 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,8 @@ CLASSES = 32
 WORDS = CLASSES * CLASSES
 END, OTHER = 0, 1
 HIDDEN = 32
-#: Documents that the network is trained on at most, windows it passes back through, texts side by side.
-TRAINING_DOCS, TRAINING_TOKENS, WINDOW, SIDE = 2_000, 800_000, 24, 64
+#: Tokens that training passes back through, and texts side by side.
+WINDOW, SIDE = 24, 64
 EPOCHS, RATE = 3, 0.01
 #: Text bytes for a bucket of words; a text gets an answer from each bucket that has words of it.
 BUCKET_BYTES, LEAST_BUCKETS = 24_000_000, 32
@@ -131,27 +133,28 @@ class RecurrentModel:
             later = np.where((token == END)[:, None], np.float32(0), d * keep + d_g @ self.w["h"].T)
         return {k: v / following.size for k, v in slope.items()}, h, float(loss.mean())
 
-    def train(self, tokens: np.ndarray) -> float:
-        """Adam steps over one row of tokens, each text followed by an end; returns the last epoch's mean loss."""
-        length = (len(tokens) - 1) // SIDE
-        if length < 1:
-            return 0.0
-        now = tokens[: SIDE * length].reshape(SIDE, length).T
-        following = tokens[1 : SIDE * length + 1].reshape(SIDE, length).T
+    def train(self, rows: Iterable[np.ndarray], rate: float = RATE) -> int:
+        """Adam steps over rows of tokens, each text followed by an end; returns the number of tokens."""
         mean, spread = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        windows, steps, losses = range(0, length, WINDOW), 0, []
-        for epoch in range(EPOCHS):
-            h, losses = np.zeros((SIDE, HIDDEN), dtype=np.float32), []
-            for at in windows:
-                slope, h, loss = self.slopes(now[at : at + WINDOW], following[at : at + WINDOW], h)
-                losses.append(loss)
+        steps = seen = 0
+        for tokens in rows:
+            side = min(SIDE, -(-len(tokens) // WINDOW))
+            length = -(-len(tokens) // max(side, 1))
+            # ends fill up the last side
+            row = np.full(side * length + 1, END)
+            row[1 : len(tokens) + 1] = tokens
+            now, following = row[:-1].reshape(side, length).T, row[1:].reshape(side, length).T
+            h = np.zeros((side, HIDDEN), dtype=np.float32)
+            for at in range(0, length, WINDOW):
+                slope, h, _ = self.slopes(now[at : at + WINDOW], following[at : at + WINDOW], h)
                 steps += 1
-                rate = RATE * (1 - steps / (EPOCHS * len(windows) + 1)) * np.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
+                step = rate * np.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
                 for k, g in slope.items():
                     mean[k] += 0.1 * (g - mean[k])
                     spread[k] += 0.001 * (g * g - spread[k])
-                    self.w[k] -= (rate * mean[k] / (np.sqrt(spread[k]) + 1e-8)).astype(np.float32)
-        return float(np.mean(losses))
+                    self.w[k] -= (step * mean[k] / (np.sqrt(spread[k]) + 1e-8)).astype(np.float32)
+            seen += len(tokens)
+        return seen
 
     def text_scores(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
         """log10 probability of each text; text t has tokens[first[t] : first[t + 1]], without its end."""
@@ -191,28 +194,47 @@ def is_held_out(id_col: str) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % 7 == 2
 
 
-def train_model(texts: DataFrame) -> RecurrentModel:
-    """Train on a bounded draw of the rows whose held_out is false, by a hash of their keys.
+def _trained(model: RecurrentModel, rate: float):
+    """Mapper: tokens of a partition, and the weights after training on them, times that number."""
 
-    texts: key long, held_out boolean, text string.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[np.ndarray]:
+            for batch in batches:
+                for part in slices(batch, "text", SLICE_BYTES):
+                    words = words_of(part["text"].to_pylist(), lower=True)
+                    yield np.insert(model.tokens(words.hashes), words.first[1:], END)
+
+        seen = model.train(rows(), rate)
+        if seen:
+            weights = np.concatenate([w.ravel() for w in model.w.values()]).astype("<f8") * seen
+            yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([weights.tobytes()], pa.binary())], ["seen", "weights"])
+
+    return run
+
+
+def _added(group: pa.Table) -> pa.Table:
+    weights = sum(np.frombuffer(w.as_py(), dtype="<f8") for w in group["weights"])
+    return pa.table({"seen": [sum(group["seen"].to_pylist())], "weights": pa.array([weights.tobytes()], pa.binary())})
+
+
+def train_model(texts: DataFrame, words: np.ndarray) -> RecurrentModel:
+    """Train on all rows whose held_out is false; words: hashes of those the model knows, most frequent first.
+
+    texts: held_out boolean, text string.
     """
-    near = texts.where("NOT held_out").select("key").orderBy(F.xxhash64("key"), "key").limit(TRAINING_DOCS)
-    drawn = texts.where("NOT held_out").join(F.broadcast(near.distinct()), "key")
-    sizes = drawn.select("key", F.octet_length("text").alias("bytes"))
-    rows, total = [], 0
-    for row in sorted(sizes.collect()):
-        total += (row.bytes or 0) // 6 + 1
-        if total > TRAINING_TOKENS:
+    model = RecurrentModel(words)
+    own = texts.where("NOT held_out").select("text")
+    # neither a group nor the driver gets the weights of all partitions
+    groups = math.isqrt(own.rdd.getNumPartitions()) + 1
+    for epoch in range(EPOCHS):
+        trained = own.mapInArrow(_trained(model, RATE * (1 - epoch / EPOCHS)), "seen long, weights binary")
+        sums = trained.groupBy((F.spark_partition_id() % groups).alias("part")).applyInArrow(_added, "seen long, weights binary").collect()
+        if not sums:
             break
-        rows.append(row.key)
-    spark = texts.sparkSession
-    chosen = spark.createDataFrame([(k,) for k in set(rows)], "key long")
-    found = drawn.join(F.broadcast(chosen), "key").select("key", "text").collect()
-    words = words_of([r.text for r in sorted(found, key=lambda r: r.key)], lower=True)
-    values, counts = np.unique(words.hashes, return_counts=True)
-    model = RecurrentModel(values[np.lexsort((values, -counts))[: WORDS - OTHER - 1]])
-    tokens = np.insert(model.tokens(words.hashes), words.first[1:], END)
-    model.train(np.concatenate(([END], tokens)).astype(np.int64))
+        weights, at = sum(np.frombuffer(r.weights, dtype="<f8") for r in sums) / sum(r.seen for r in sums), 0
+        for k, w in model.w.items():
+            model.w[k] = weights[at : at + w.size].reshape(w.shape).astype(np.float32)
+            at += w.size
     return model
 
 
@@ -340,7 +362,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("key"), held_out.alias("held_out"), F.col(text_col).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     frequent, counts = frequent_words(texts, total, most_frequent)
-    model = train_model(texts)
+    order = np.lexsort((frequent, -counts))[: WORDS - OTHER - 1]
+    model = train_model(texts, frequent[order[counts[order] > 0]])
     packed = texts.select("key", "held_out", "text").mapInArrow(_packed_words(frequent, max(LEAST_BUCKETS, total // BUCKET_BYTES)), "bucket long, packed binary")
     sums = packed.groupBy("bucket").applyInArrow(_word_sums, "key long, logs double, known long")
     sums = sums.groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")).checkpoint()
