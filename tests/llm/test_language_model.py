@@ -63,8 +63,8 @@ def test_frequent_words_go_to_no_bucket(spark):
 
 
 def test_training_covers_all_documents(spark):
-    # after "a" comes "b", but for one text
-    rows = [(0, "c d " * 40_000)] + [(i, "a b " * 200) for i in range(1, 400)]
+    # after "a" comes "b", but for one very long text
+    rows = [(0, "c d " * 1_300_000)] + [(i, "a b " * 200) for i in range(1, 400)]
     texts = spark.createDataFrame(rows, "key long, text string").select("key", F.lit(False).alias("held_out"), "text").repartition(4, "key")
     words = words_of(["a b c d"]).hashes
     model = train_model(texts, words)
