@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.operators import calls as C
 from verdictflow.operators import cases as K
+from verdictflow.operators import history as H
 from verdictflow.operators import judges as J
 from verdictflow.operators import knowledge as KN
 from verdictflow.operators import monitoring as M
@@ -358,28 +359,34 @@ def judge_tool_usage(spark, root):
 
 # ----------------------------------------------------------------------- runs
 
-def _scored_once(t: EvalTables) -> DataFrame:
-    """Scored examples written once to the checkpoint folder.
+def _scored_once(t: EvalTables, columns: list[str] = R.SCORED_COLUMNS) -> DataFrame:
+    """These columns of the scored examples, written once to the checkpoint folder.
 
     Jobs that read the scores several times, or filter on a verdict, would
     otherwise make Catalyst re-derive the large feedback expression in each
     place it is referenced; a reliable checkpoint cuts the lineage there, the
     way the stored result and score tables do for the evaluation job.
     """
-    return materialize(R.scored_examples(t))
+    return materialize(R.scored_examples(t).select(*columns))
 
 
 def _results(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
+    """Whole result rows, with their texts."""
     return R.results_wide(scored if scored is not None else _scored_once(t), NOW)
 
 
+def _metrics(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
+    """What run metrics need of the result rows; written once unless ``scored`` is at hand."""
+    return R.result_metrics(scored) if scored is not None else materialize(R.result_metrics(R.scored_examples(t)))
+
+
 def _summary(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
-    return RU.run_summary(_results(t, scored), t.eval_run_log)
+    return RU.run_summary(_metrics(t, scored), t.eval_run_log)
 
 
 def scores_with_errors(t: EvalTables, scored: DataFrame | None = None) -> DataFrame:
     """Long score rows with the feedback error, numeric value and pass/fail."""
-    sc = scored if scored is not None else _scored_once(t)
+    sc = scored if scored is not None else _scored_once(t, R.SCORED_METRICS)
     rows = sc.select(*KEY, "agent_name", "category", F.inline_outer("feedbacks"))
     from verdictflow.functions.numbers import parse_number
 
@@ -402,17 +409,17 @@ def _recent_runs(spark, root, n: int) -> EvalTables:
 
 def run_pass_counts(spark, root):
     t = tables(spark, root)
-    return RU.run_pass_counts(_results(t), t.eval_run_log)
+    return RU.run_pass_counts(_metrics(t), t.eval_run_log)
 
 
 def run_latency_percentiles(spark, root):
     t = tables(spark, root)
-    return RU.run_latency_percentiles(_results(t), t.eval_run_log)
+    return RU.run_latency_percentiles(_metrics(t), t.eval_run_log)
 
 
 def run_cost_tokens(spark, root):
     t = tables(spark, root)
-    return RU.run_cost_tokens(_results(t), t.eval_run_log)
+    return RU.run_cost_tokens(_metrics(t), t.eval_run_log)
 
 
 def run_summary(spark, root):
@@ -423,6 +430,18 @@ def quality_gates(spark, root):
     return RU.quality_gates(_summary(tables(spark, root)), GATES)
 
 
+def release_impact(spark, root):
+    """What each agent version did to the quality, latency and cost of its runs."""
+    t = tables(spark, root)
+    return H.release_impact(_summary(t), t.agent_versions)
+
+
+def gate_incidents(spark, root):
+    """Series of runs that violate a gate, and the commits between which each began."""
+    t = tables(spark, root)
+    return H.gate_incidents(RU.quality_gates(_summary(t), GATES), t.eval_run_log)
+
+
 def run_scorer_metrics(spark, root):
     return RU.run_scorer_metrics(scores_with_errors(tables(spark, root)))
 
@@ -443,14 +462,14 @@ def cost_trend(spark, root):
 
 def scorer_pass_rate_trend(spark, root):
     t = tables(spark, root)
-    sc = _scored_once(t)
+    sc = _scored_once(t, R.SCORED_METRICS)
     return M.scorer_pass_rate_trend(scores_with_errors(t, sc), _summary(t, sc))
 
 
 def category_breakdown(spark, root):
     t = _latest_run(spark, root)
-    sc = _scored_once(t)
-    return M.category_breakdown(_results(t, sc), _summary(t, sc))
+    sc = _scored_once(t, R.SCORED_METRICS)
+    return M.category_breakdown(_metrics(t, sc), _summary(t, sc))
 
 
 def failing_examples(spark, root):
@@ -473,12 +492,12 @@ def agent_leaderboard(spark, root):
 
 def flaky_examples(spark, root):
     t = tables(spark, root)
-    return M.flaky_examples(_results(t), t.eval_run_log)
+    return M.flaky_examples(_metrics(t), t.eval_run_log)
 
 
 def scorer_regressions(spark, root):
     t = _recent_runs(spark, root, 2)
-    sc = _scored_once(t)
+    sc = _scored_once(t, R.SCORED_METRICS)
     return M.scorer_regressions(RU.run_scorer_metrics(scores_with_errors(t, sc)), _summary(t, sc))
 
 
@@ -488,12 +507,12 @@ def judge_coverage_agreement(spark, root):
 
 def category_trend(spark, root):
     t = tables(spark, root)
-    return M.category_trend(_results(t), t.eval_run_log)
+    return M.category_trend(_metrics(t), t.eval_run_log)
 
 
 def cost_by_owner_month(spark, root):
     t = tables(spark, root)
-    return M.cost_by_owner_month(_results(t), t.eval_run_log, E.registry_rows(t.agent_versions, NOW))
+    return M.cost_by_owner_month(_metrics(t), t.eval_run_log, E.registry_rows(t.agent_versions, NOW))
 
 
 def run_completeness(spark, root):

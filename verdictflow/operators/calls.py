@@ -152,8 +152,27 @@ def outputs_from_final(final: DataFrame) -> DataFrame:
 
 def call_outputs(calls: DataFrame) -> DataFrame:
     """Per (run_id, example_id) in the call log: attempts, and from the final
-    call its answer text, endpoint-reported usage and latency."""
-    return outputs_from_final(final_calls(calls))
+    call its answer text, endpoint-reported usage and latency.
+
+    Bodies are parsed where they are read, so that only what is used of them
+    is sorted and shuffled.
+    """
+    ok = F.col("status_code") == 200
+    body = calls.select(*KEY, "attempt", "call_id", "latency_ms", ok.alias("_ok"), F.when(ok, F.col("body")).alias("body"))
+    parsed = body.withColumn("_v", parse_body(F.col("body")))
+    content, _shape = content_and_shape("body", "_v")
+    parsed = parsed.withColumn("_u", usage_object("_v"))
+    i, o, tot = usage_counts("_u")
+    call = F.struct(content.alias("content"), F.col("_u").isNotNull().alias("reported"), i.alias("input"),
+                    o.alias("output"), tot.alias("total"), "latency_ms")
+    read = parsed.select(*KEY, "attempt", "call_id", "_ok", call.alias("_call"))
+    order = F.when(F.col("_ok"), F.struct(F.col("attempt"), (-F.col("call_id")).alias("neg_id")))
+    final = read.groupBy(*KEY).agg(F.max("attempt").cast("int").alias("attempts"), F.max_by("_call", order).alias("_final"))
+    return final.select(
+        *KEY, "attempts", F.col("_final").isNotNull().alias("has_final"), F.col("_final.content").alias("content"),
+        F.coalesce("_final.reported", F.lit(False)).alias("reported"), F.col("_final.input").alias("rep_input_tokens"),
+        F.col("_final.output").alias("rep_output_tokens"), F.col("_final.total").alias("rep_total_tokens"),
+        F.col("_final.latency_ms").alias("latency_ms"))
 
 
 def with_token_usage(df: DataFrame) -> DataFrame:

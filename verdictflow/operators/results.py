@@ -147,6 +147,19 @@ RESULT_COLUMNS = [
 ]
 
 
+#: What the result and score rows need of a scored example, without and with its texts.
+SCORED_METRICS = ["run_id", "agent_name", "example_id", "category", "trace_duration", "latency_ms", "input_tokens",
+                  "output_tokens", "total_tokens", "feedbacks"]
+SCORED_COLUMNS = [*SCORED_METRICS, "trace_id", "request", "content", "expected_behavior", "usage_source"]
+
+
+def result_metrics(scored: DataFrame) -> DataFrame:
+    """The columns of ``results_wide`` that run metrics are made of, without its texts."""
+    x = scored.withColumns(verdict_columns()).withColumns(effective_latency_columns())
+    return x.select("run_id", "agent_name", "example_id", "category", F.col("effective_latency_ms").alias("latency_ms"),
+                    "input_tokens", "output_tokens", "total_tokens", "estimated_cost_usd", "overall_pass")
+
+
 def results_wide(scored: DataFrame, now: _dt.datetime) -> DataFrame:
     """The stored per-example result row, with redacted request and response."""
     ts = F.lit(now).cast("timestamp")

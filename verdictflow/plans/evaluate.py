@@ -49,7 +49,7 @@ def evaluate(t: EvalTables, now: _dt.datetime, gates: RU.Gates = RU.Gates(),
         t = t.of_runs(runs)
     scored = R.scored_examples(t, budget_ms if budget_ms is not None else gates.max_p90_latency_ms)
     if checkpoint:
-        scored = scored.checkpoint(eager=True)
+        scored = scored.select(*R.SCORED_COLUMNS, "expected_facts").checkpoint(eager=True)
     scores = R.scores_long(scored, now)
     results = R.results_wide(scored, now)
     summary = RU.run_summary(results, t.eval_run_log)
