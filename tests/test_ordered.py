@@ -37,7 +37,7 @@ def test_numbers_of_a_hot_group(spark, no_reuse):
 
 def test_percentiles_of_a_hot_group(spark, no_reuse):
     df = hot_rows(spark).withColumn("o", F.col("o") / 7)
-    got = {r.g: (r.p50, r.p99) for r in exact_percentiles(df, "g", "o", [("p50", 0.5), ("p99", 0.99)]).collect()}
+    got = {r.g: (r.p50, r.p99) for r in exact_percentiles(df, ["g"], "o", [("p50", 0.5), ("p99", 0.99)]).collect()}
     values = df.select("g", "o").toPandas().groupby("g")["o"]
     assert got == {g: tuple(sorted(v)[round(p * (len(v) - 1))] for p in (0.5, 0.99)) for g, v in values}
 

@@ -26,10 +26,13 @@ from verdictflow.operators import results as R
 from verdictflow.operators import retention as D
 from verdictflow.operators import runs as RU
 from verdictflow.operators import scorers as S
+from verdictflow.operators import tool_selection as TS
 from verdictflow.operators import tools as TL
 from verdictflow.plans import evaluate as E
 from verdictflow.plans import invoke as INV
+from verdictflow.plans import publish as PUB
 from verdictflow.sources.catalog import METRIC_SCHEMAS, MetricStore, merge_cases, upsert_registry
+from verdictflow.sources import uploads as U
 from verdictflow.sources.catalog import conform_to_schema as conform
 from verdictflow.sources.tables import EvalTables
 
@@ -249,6 +252,13 @@ def tool_trace_inspection(spark, root):
                     F.lit("yes").alias("value"))
 
 
+def tool_selection_accuracy(spark, root):
+    """Per agent and tool: expected, called, missed and needless calls over all traced examples."""
+    t = tables(spark, root)
+    traced = R.answered_examples(t).join(t.traces.select(*KEY).distinct(), KEY, "left_semi")
+    return TS.tool_selection_accuracy(traced.join(R.example_tools(t.traces, t.spans), KEY, "left"))
+
+
 def _feedback_rows(df: DataFrame, fbs) -> DataFrame:
     from verdictflow.functions.numbers import parse_number
 
@@ -317,6 +327,16 @@ def conform_to_schema(spark, root):
     return conform(results_wide(spark, root), METRIC_SCHEMAS["eval_results"])
 
 
+def conform_to_schema_rows(spark, root):
+    """The numbers of every uploaded result, as the result table takes them."""
+    return U.conformed_uploads(tables(spark, root).result_uploads).select("upload_id", *U.NUMBERS)
+
+
+def load_result_uploads(spark, root):
+    """Load all uploaded results into a fresh metric store; its run rows."""
+    return U.load_result_uploads(MetricStore(spark, scratch_folder(spark, "store")), tables(spark, root).result_uploads)
+
+
 # --------------------------------------------------------------------- judges
 
 def judge_call_plan(spark, root):
@@ -547,6 +567,14 @@ def evaluate_runs(spark, root):
     return summary
 
 
+def publish_dashboard(spark, root):
+    """Store what is new in the logs, then publish all monitoring reports from the stored tables."""
+    store = MetricStore(spark, scratch_folder(spark, "store"))
+    E.resume_evaluation(tables(spark, root), store, NOW, GATES)
+    upsert_registry(store, E.registry_rows(tables(spark, root).agent_versions, NOW))
+    return PUB.publish_dashboard(store, scratch_folder(spark, "dashboard"))
+
+
 def resume_evaluation(spark, root):
     t = tables(spark, root)
     store = MetricStore(spark, scratch_folder(spark, "store"))

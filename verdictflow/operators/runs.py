@@ -27,8 +27,8 @@ class Gates:
     max_avg_cost_usd: float = 0.02
 
 
-def run_aggregates(results: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every per-run metric over the result rows.
+def run_aggregates(results: DataFrame, runs: DataFrame, keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
+    """Every per-run metric over the result rows, one row per row of ``runs``.
 
     Counts, costs and tokens are one partial aggregate by run. The exact
     rank-rule percentiles number each run's non-NULL latencies with
@@ -36,23 +36,25 @@ def run_aggregates(results: DataFrame, runs: DataFrame) -> DataFrame:
     still sorted in parallel) and keep the rows at the three target
     indexes. Runs without results get zero counts and NULL rates.
     """
-    a = results.groupBy("run_id").agg(
+    a = results.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("overall_pass")).alias("p"),
         F.count_if(~F.col("overall_pass")).alias("f"),
         F.sum("estimated_cost_usd").alias("total_cost_usd"), F.count("estimated_cost_usd").alias("_cc"),
-        F.sum("input_tokens").alias("ti"), F.sum("output_tokens").alias("to"), F.sum("total_tokens").alias("tt"),
+        *[F.sum(F.col(c).cast("decimal(38,0)")).alias(a)
+          for c, a in [("input_tokens", "ti"), ("output_tokens", "to"), ("total_tokens", "tt")]],
     )
-    pct = exact_percentiles(results, "run_id", "latency_ms", PERCENTILES)
-    x = runs.select("run_id").join(a, "run_id", "left").join(pct, "run_id", "left")
+    pct = exact_percentiles(results, list(keys), "latency_ms", PERCENTILES)
+    x = runs.select(*keys).join(a, list(keys), "left").join(pct, list(keys), "left")
     n, p, f = (F.coalesce(F.col(c), F.lit(0)).cast("int") for c in ("n", "p", "f"))
     return x.select(
-        "run_id", n.alias("num_examples"), p.alias("num_passed"), f.alias("num_failed"),
+        *keys, n.alias("num_examples"), p.alias("num_passed"), f.alias("num_failed"),
         safe_ratio(p, p + f).alias("overall_pass_rate"),
         *[n for n, _ in PERCENTILES],
         F.when(F.col("_cc") > 0, F.col("total_cost_usd") / F.col("_cc")).alias("avg_cost_usd"),
         F.when(F.col("_cc") > 0, F.col("total_cost_usd")).alias("total_cost_usd"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(a)
+        # NULL when BIGINT cannot hold the total
+        *[F.coalesce(F.col(c), F.lit(0)).try_cast("bigint").alias(a)
           for c, a in [("ti", "total_input_tokens"), ("to", "total_output_tokens"), ("tt", "total_tokens")]],
     )
 
@@ -64,20 +66,20 @@ def run_pass_counts(results: DataFrame, runs: DataFrame) -> DataFrame:
                                                 "overall_pass_rate")
 
 
-def exact_percentiles(values: DataFrame, group: str, value: str,
+def exact_percentiles(values: DataFrame, group: list[str], value: str,
                       pcts: list[tuple[str, float]]) -> DataFrame:
     """Exact rank-rule percentiles per group: the value at zero-based index
     round_half_even(p x (n - 1)) of the sorted non-NULL values, never
     interpolated; NULL for a group without values (no row here)."""
-    v = values.filter(F.col(value).isNotNull()).select(group, value)
+    v = values.filter(F.col(value).isNotNull()).select(*group, value)
     # 64 buckets for each factor of e, so that none holds much of a hot group.
     magnitude = F.floor(F.signum(value) * F.ln(1 + F.abs(value)) * 64)
-    ranked = numbered(v, [group], [value], magnitude)
+    ranked = numbered(v, group, [value], magnitude)
     aggs = []
     for name, p in pcts:
         idx = F.rint(F.lit(p) * (F.col("_n") - 1)) + 1
         aggs.append(F.max(F.when(F.col("_rn") == idx, F.col(value))).cast("double").alias(name))
-    return ranked.groupBy(group).agg(*aggs)
+    return ranked.groupBy(*group).agg(*aggs)
 
 
 def run_latency_percentiles(results: DataFrame, runs: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ nothing, as the next writer completes the rewrite (see ``rewrite``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdictflow.functions.numbers import integer_of_double, integer_of_text, parse_number
 from verdictflow.sources.rewrite import finish_rewrite, path_exists, rewrite_table
 
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
@@ -60,32 +61,35 @@ METRIC_SCHEMAS: dict[str, T.StructType] = {
 PARTITIONED = {"eval_runs", "eval_results", "eval_scores_long"}
 
 
+_INTEGERS = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
+
+
+def conformed(column: Column, source: T.DataType, target: T.DataType) -> Column:
+    """A column as the target type. What is no number, NaN, or too large for an
+    integer target becomes NULL; numbers for integer targets are rounded half-to-even."""
+    if isinstance(target, _INTEGERS):
+        if isinstance(source, _INTEGERS):
+            return column.try_cast(target)
+        if isinstance(source, T.StringType):
+            return integer_of_text(column).try_cast(target)
+        if isinstance(source, T.DecimalType):
+            return F.bround(column, 0).try_cast(target)
+        return integer_of_double(column.cast("double")).try_cast(target)
+    if isinstance(target, T.DoubleType):
+        number = parse_number(column) if isinstance(source, T.StringType) else column.cast("double")
+        return F.when(~F.isnan(number), number)
+    return column.cast(target)
+
+
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Coerce rows to a target schema, in its column order.
+    """Coerce rows to a target schema, in its column order (see ``conformed``).
 
-    Integer targets take numbers rounded half-to-even; text that is not a
-    number becomes NULL, and so does NaN. Other columns are cast. Columns
-    the target lacks are dropped; columns the input lacks become NULL.
+    Columns the target lacks are dropped; columns the input lacks become NULL.
     """
-    cols = []
     have = {f.name: f.dataType for f in df.schema.fields}
-    for f in schema.fields:
-        if f.name not in have:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-            continue
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            src = have[f.name]
-            num = c.try_cast("double") if isinstance(src, T.StringType) else c.cast("double")
-            num = F.when(F.isnan(num), F.lit(None)).otherwise(num)
-            cols.append(F.rint(num).try_cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.DoubleType):
-            src = have[f.name]
-            num = c.try_cast("double") if isinstance(src, T.StringType) else c.cast("double")
-            cols.append(F.when(F.isnan(num), F.lit(None)).otherwise(num).alias(f.name))
-        else:
-            cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*[
+        (conformed(F.col(f.name), have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
 
 
 def null_violations(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -159,6 +163,20 @@ class MetricStore:
         rows = conform_to_schema(new_contents, METRIC_SCHEMAS[name])
         rewrite_table(self.spark, self.path(name), rows, self._partition(name))
 
+    def replace_runs(self, name: str, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all rows that the table holds of their runs.
+
+        Only the dates of the new rows are rewritten, so a run must keep its
+        ``run_date``. Replacing with the same rows changes nothing.
+        """
+        finish_rewrite(self.spark, self.path(name), "run_date")
+        schema = METRIC_SCHEMAS[name]
+        new = enforce_not_null(conform_to_schema(rows, schema), schema, name)
+        dates = F.broadcast(new.select("run_date").distinct())  # days, however many rows
+        old = self.read(name).join(dates, "run_date", "left_semi").select(schema.names)
+        kept = old.join(new.select("run_id").distinct(), "run_id", "left_anti").select(schema.names)
+        rewrite_table(self.spark, self.path(name), kept.unionByName(new), "run_date", whole=False)
+
     def delete_runs(self, name: str, run_ids: DataFrame) -> None:
         """Delete the rows of the given runs.
 

@@ -1,8 +1,8 @@
 """Input tables of an evaluation store, read with explicit schemas.
 
 The store holds three fixed reference tables (agent versions and their
-knowledge) and six that grow with every run (cases, run log, raw calls,
-traces, spans, judge verdicts). Each lives as Parquet under one folder,
+knowledge) and seven that grow (cases, run log, raw calls, traces, spans,
+judge verdicts, results uploaded by developers' machines). Each lives as Parquet under one folder,
 ``<root>/<name>.parquet``. Reading with a declared schema keeps the types
 stable whatever the writer inferred, and lets Spark prune columns and push
 filters into the scan.
@@ -107,6 +107,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("scorer_name", S), ("value", S), ("rationale", S), ("error", S), ("judge_model", S),
         ("created_at", TS), ("logged_at", TS),
     ),
+    "result_uploads": _s(
+        ("upload_id", L), ("run_id", S), ("agent_name", S), ("example_id", S), ("category", S), ("trace_id", S),
+        ("latency_ms", D), ("input_tokens", S), ("output_tokens", D), ("total_tokens", S),
+        ("estimated_cost_usd", D), ("overall_pass", B), ("run_started_at", TS), ("created_at", TS), ("uploaded_at", TS),
+    ),
 }
 
 
@@ -117,7 +122,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class EvalTables:
-    """Lazy handles on the nine input tables of one evaluation store.
+    """Lazy handles on the input tables of one evaluation store.
 
     Operators take an ``EvalTables`` so that a composed job (for example the
     whole evaluation) reads each table once per plan and Catalyst can reuse
@@ -166,13 +171,17 @@ class EvalTables:
     def judgments(self) -> DataFrame:
         return self._t("judgments")
 
+    @cached_property
+    def result_uploads(self) -> DataFrame:
+        return self._t("result_uploads")
+
     def of_runs(self, runs: DataFrame) -> "EvalTables":
         """The same store with only the given runs and what was logged for them.
         Spans carry no run; they meet their runs through the traces."""
         ids = runs.select("run_id").distinct()
         logs = {n: getattr(self, n).join(ids, "run_id", "left_semi").select(SCHEMAS[n].names)
                 for n in ("eval_run_log", "agent_calls", "traces", "judgments")}
-        same = {n: getattr(self, n) for n in SCHEMAS if n not in logs}
+        same = {n: getattr(self, n) for n in ("agent_versions", "entity_months", "entity_profiles", "cases", "spans")}
         return EvalTables.from_frames(self.spark, **same, **logs)
 
     @classmethod
