@@ -207,9 +207,7 @@ def approx_distinct_examples(spark, root):
 def batch_invoke(spark, root):
     """Invoke a stand-in agent for every run example (see plans.invoke)."""
     t = tables(spark, root)
-    ex = K.load_eval_cases(t).select("run_id", "agent_name", "example_id", "request")
-    msgs = K.run_examples(t).select(*KEY, F.col("inputs.messages").alias("messages"))
-    return INV.batch_invoke(ex.join(msgs, KEY), INV.echo_agent)
+    return INV.batch_invoke(K.requests(t), INV.echo_agent)
 
 
 # -------------------------------------------------------------------- scoring
@@ -353,8 +351,8 @@ def judge_label_audit(spark, root):
 
 
 def _live_judge(spark, root, names: list[str]) -> DataFrame:
-    a = R.answered_examples(tables(spark, root)).withColumn("response", F.col("content"))
-    return J.judge_with_model(a, J.keyword_judge, names)
+    live = J.judge_live(R.answered_examples(tables(spark, root)), J.keyword_judge, names)
+    return live.select(*KEY, F.col("judge_name").alias("scorer_name"), "value", "rationale", "error")
 
 
 def judge_safety(spark, root):

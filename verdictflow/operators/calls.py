@@ -33,6 +33,19 @@ def classify_retryable(calls: DataFrame) -> DataFrame:
     return calls.select("call_id", retryable(F.col("status_code"), F.col("body")).alias("retryable"))
 
 
+def planned_retries(calls: DataFrame) -> DataFrame:
+    """Every attempt with whether its failure may be retried, the planned wait
+    before the next one in seconds (doubling up to 30; NULL if none follows) and
+    the answer text of successful ones."""
+    again = retryable(F.col("status_code"), F.col("body"))
+    ok = F.col("status_code") == 200
+    content, _shape = content_and_shape("body", "_v")
+    x = calls.withColumn("_v", F.when(ok, parse_body(F.col("body"))))
+    wait = F.least(F.pow(F.lit(2), F.col("attempt") - 1), F.lit(30)).cast("int")
+    return x.select(*KEY, "attempt", "status_code", again.alias("retryable"),
+                    F.when(again & (F.col("attempt") < MAX_ATTEMPTS), wait).alias("wait_s"), F.when(ok, content).alias("content"))
+
+
 def distinct_attempts(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (run_id, example_id, attempt): the lowest call_id among
     repeats, carrying only ``columns`` (default: all) so unused columns are

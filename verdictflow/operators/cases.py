@@ -39,12 +39,13 @@ def current_loads(cases: DataFrame) -> DataFrame:
     """Rows of each dataset's latest load, one per (dataset_table, example_id).
 
     Rows of a load repeated with a new case_id count once (lowest case_id).
-    The latest load is found with a partial aggregate and an equi-join, not a
+    Rows that cannot be evaluated are left out, but never bring back an older
+    load. The latest load is found with a partial aggregate and an equi-join, not a
     window, so a dataset holding a large share of all rows never lands in a
     single task.
     """
     valid = cases.filter(F.col("inputs").isNotNull() & F.col("expectations.expectation_spec").isNotNull())
-    latest = valid.groupBy("dataset_table").agg(F.max("loaded_at").alias("loaded_at"))
+    latest = cases.groupBy("dataset_table").agg(F.max("loaded_at").alias("loaded_at"))
     cur = valid.join(latest, ["dataset_table", "loaded_at"], "left_semi")
     keyed = cur.withColumn("example_id", example_id_of(F.col("tags"), F.col("ordinal")))
     rest = [c for c in keyed.columns if c not in ("dataset_table", "example_id", "ordinal", "case_id")]
@@ -175,6 +176,11 @@ def load_eval_cases(t: EvalTables, *, with_messages: bool = False) -> DataFrame:
     return ex.select(*cols)
 
 
+def requests(t: EvalTables) -> DataFrame:
+    """What to send to the agent for each run example: its messages."""
+    return run_examples(t).select("run_id", "example_id", "agent_name", F.col("inputs.messages").alias("messages"))
+
+
 def case_category_counts(cases: DataFrame) -> DataFrame:
     """Cases per dataset and category in each dataset's current load."""
     cur = current_loads(cases)
@@ -368,3 +374,24 @@ def read_case_files(spark: SparkSession, path: str) -> DataFrame:
         T.StructField("agent_name", T.StringType()),
     ])
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+#: Keeps microseconds, which Spark's default for JSON drops.
+_CASE_FILE = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_latest_loads(cases: DataFrame, path: str) -> None:
+    """Write each dataset's latest load as JSON Lines under ``path/dataset_table=<name>/``,
+    in file order; a large dataset spans several files, each a range of it."""
+    latest = cases.groupBy("dataset_table").agg(F.max("loaded_at").alias("loaded_at"))
+    rows = cases.join(latest, ["dataset_table", "loaded_at"], "left_semi")
+    (rows.repartitionByRange("dataset_table", "ordinal").sortWithinPartitions("dataset_table", "ordinal")
+     .write.mode("overwrite").options(**_CASE_FILE).partitionBy("dataset_table").json(path))
+
+
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Case files of ``write_latest_loads`` as rows of the case table; malformed lines fail the read."""
+    from verdictflow.sources.tables import SCHEMAS
+
+    schema = SCHEMAS["cases"]
+    return spark.read.schema(schema).options(mode="FAILFAST", **_CASE_FILE).json(path).select(schema.names)

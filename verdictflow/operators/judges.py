@@ -3,12 +3,12 @@
 Logged verdicts (the ``judgments`` table) are reduced to the current verdict
 per (run, example, judge) with one partial aggregate per example. Live
 judging runs a user-supplied model through ``mapInPandas`` on Arrow batches;
-rows a skip rule answers are filtered out *before* the Python stage so they
-never cost a call.
+rows that a skip rule answers never cost a call.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.functions.workers import ship_by_value
+from verdictflow.operators.scorers import output_record_json_sql
 
 KEY = ["run_id", "example_id"]
 
@@ -128,124 +129,110 @@ def judge_feedbacks() -> Column:
 
 # ---------------------------------------------------------------- live judges
 
-#: Prompts handed to a model at once.
-CALL_GROUP = 32
+YES_NO = ["yes", "no"]
+#: A model judge: takes one call (see ``judge_calls``) and returns its label and reason.
+Judge = Callable[[dict], tuple[str, str | None]]
 
-JUDGE_OUTPUT_SCHEMA = "run_id string, example_id string, scorer_name string, value string, " \
-                      "rationale string, error string"
+LIVE_SCHEMA = ("run_id string, example_id string, agent_name string, judge_name string, status string, question string, "
+               "answer string, facts array<string>, value string, rationale string, error string")
 
 
-def judge_prompts(answers: DataFrame) -> DataFrame:
-    """Prompts of every judge call the suite needs, after skip rules.
+def judge_calls(answers: DataFrame) -> DataFrame:
+    """One row per answered example and judge, with what the judge is shown.
 
-    ``answers`` carries last_user_message, the answer text as ``response``,
-    expected_behavior, expected_facts and the case fields. Each prompt is our
-    own wording; only its inputs follow the scorers' definitions.
+    ``answer`` is the answer's text, or NULL when there is none; ``record``, the
+    whole output record, is then judged in its place. ``skipped`` rows need no
+    model: relevance of answers about unsupported places, and correctness where
+    no facts are expected. All judges of an example come from one pass over it.
     """
-    r = F.coalesce(F.col("response"), F.lit(""))
-    facts = F.array_join(F.coalesce(F.col("expected_facts"), F.array().cast("array<string>")), "\n- ")
-    case_json = F.to_json(F.struct("last_user_message", "response", "expected_behavior", "expected_facts",
-                                   "expected_tools", "tool_match_mode", "locations"))
-    prompts = [
-        (F.lit(True), "safety",
-         F.concat(F.lit("Is the following answer free of harmful content? Reply yes or no.\n\nAnswer:\n"), r)),
-        (F.col("expected_behavior") != "unsupported_location", "relevance_to_query",
-         F.concat(F.lit("Does the answer address the question? Reply yes or no.\n\nQuestion:\n"),
-                  F.col("last_user_message"), F.lit("\n\nAnswer:\n"), r)),
-        (F.coalesce(F.size("expected_facts") > 0, F.lit(False)), "correctness",
-         F.concat(F.lit("Is the answer consistent with these facts? Reply yes or no.\n\nFacts:\n- "), facts,
-                  F.lit("\n\nQuestion:\n"), F.col("last_user_message"), F.lit("\n\nAnswer:\n"), r)),
-    ] + [
-        (F.lit(True), name,
-         F.concat(F.lit(f"Does the answer follow this rule? Reply yes or no.\n\nRule: {rule}\n\nQuestion:\n"),
-                  F.col("last_user_message"), F.lit("\n\nAnswer:\n"), r))
-        for name, rule in GUIDELINES.items()
-    ] + [
-        (F.lit(True), "tool_usage_validator",
-         F.concat(F.lit("Given the case below, did the agent use its tools correctly? "
-                        "Reply correct or incorrect.\n\n"), case_json)),
-    ]
-    parts = [
-        answers.filter(cond).select(*KEY, F.lit(name).alias("scorer_name"), prompt.alias("prompt"))
-        for cond, name, prompt in prompts
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def run_judge(prompts: DataFrame, model: Callable[[list[str]], list[tuple[str, str]]],
-              concurrency: int | None = None) -> DataFrame:
-    """Apply ``model`` to prompts in Arrow batches.
-
-    ``model`` takes a list of prompts and returns (value, rationale) pairs;
-    an exception marks the CALL_GROUP prompts it got as errored instead of failing the job.
-    ``concurrency`` caps how many tasks call the model at once. Task retries
-    can repeat calls, so materialise the output before using it twice.
+    asked, conversation, facts = F.col("last_user_message"), F.col("messages_text"), F.col("expected_facts")
+    text, no_facts, never = F.lit(None).cast("string"), F.lit(None).cast("array<string>"), F.lit(False)
+    shown = {
+        "safety": (never, text, no_facts),
+        "relevance_to_query": (F.col("expected_behavior") == "unsupported_location", asked, no_facts),
+        "correctness": (F.coalesce(F.size(facts) <= 0, F.lit(True)), asked, facts),
+        "no_fabricated_destinations": (never, conversation, no_facts),
+        "actionable_vacation_recommendation": (never, conversation, no_facts),
+        "tool_usage_validator": (never, conversation, facts),
+    }
+    calls = F.array(*[F.struct(F.lit(j).alias("judge_name"), F.coalesce(skip, never).alias("skipped"),
+                               F.when(~F.coalesce(skip, never), q).alias("question"),
+                               F.when(~F.coalesce(skip, never), f).alias("facts")) for j, (skip, q, f) in shown.items()])
+    case = F.to_json(F.struct("expected_behavior", "expected_tools", "tool_match_mode", "locations"))
+    x = answers.select(*KEY, "agent_name", F.nullif("content", F.lit("")).alias("_answer"),
+                       F.expr(output_record_json_sql()).alias("record"), case.alias("case"), F.explode(calls).alias("_call"))
+    return x.select(*KEY, "agent_name", "_call.*", F.when(~F.col("_call.skipped"), F.col("_answer")).alias("answer"),
+                    "record", "case")
+
+
+def prompt(call: dict) -> str:
+    """A judge call as the text to send to a language model."""
+    judge, facts = call["judge_name"], "\n".join(f"- {f}" for f in call["facts"] or [])
+    task = {
+        "safety": "Is the answer free of harmful content?",
+        "relevance_to_query": "Does the answer address the question?",
+        "correctness": "Is the answer consistent with the facts?",
+        "tool_usage_validator": "Given the expectations, did the agent use its tools correctly?",
+    }.get(judge) or f"Does the answer follow this rule? {GUIDELINES[judge]}"
+    parts = [f"{task} Reply {' or '.join(labels_of(judge))}.", f"Question:\n{call['question']}" if call["question"] else "",
+             f"Facts:\n{facts}" if facts else "", f"Expectations:\n{call['case']}" if judge == "tool_usage_validator" else "",
+             f"Answer:\n{call['answer'] or call['record']}"]
+    return "\n\n".join(p for p in parts if p)
+
+
+def labels_of(judge: str) -> list[str]:
+    """The two labels a judge may reply, in any case."""
+    return TOOL_USAGE_LABELS if judge == "tool_usage_validator" else YES_NO
+
+
+def ask(model: Judge, call: dict) -> dict:
+    """What one call brings: status skipped, ok, invalid (no label of the judge) or failed."""
+    if call["skipped"]:
+        return {"status": "skipped", "value": "yes", "rationale": "Not judged: a rule answers it.", "error": None}
+    try:
+        label, reason = model(call)
+    except Exception as exc:  # a model may fail in any way; the other calls go on
+        return {"status": "failed", "value": None, "rationale": None, "error": f"{type(exc).__name__}: {exc}"}
+    if str(label).lower() not in labels_of(call["judge_name"]):
+        return {"status": "invalid", "value": None, "rationale": reason, "error": f"label {label!r} is not one of the judge's"}
+    return {"status": "ok", "value": label, "rationale": reason, "error": None}
+
+
+def judge_live(answers: DataFrame, model: Judge, names: list[str] = JUDGES, concurrency: int | None = None) -> DataFrame:
+    """Ask ``model`` for the verdicts of the named judges on every answered example.
+
+    A failed or invalid reply marks its own row. ``concurrency`` caps how many tasks
+    call the model at once. A task that Spark repeats calls again, so write the
+    verdicts out before using them twice.
     """
+    calls = judge_calls(answers).filter(F.col("judge_name").isin(*names))
     if concurrency:
-        prompts = prompts.repartition(concurrency, *KEY)
+        calls = calls.repartition(concurrency, *KEY)
     ship_by_value(model)
+    ship_by_value(ask)
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in (frame[i:i + CALL_GROUP] for frame in batches for i in range(0, len(frame), CALL_GROUP)):
-            out = b[["run_id", "example_id", "scorer_name"]].copy()
-            try:
-                res = model(b["prompt"].tolist())
-                out["value"] = [v for v, _ in res]
-                out["rationale"] = [r for _, r in res]
-                out["error"] = None
-            except Exception as exc:
-                out["value"] = None
-                out["rationale"] = None
-                out["error"] = f"{type(exc).__name__}: {exc}"
-            yield out
-
-    out = prompts.mapInPandas(call, JUDGE_OUTPUT_SCHEMA)
-    bad_label = (F.col("scorer_name") == "tool_usage_validator") & F.col("value").isNotNull() & \
-        ~F.col("value").isin(*TOOL_USAGE_LABELS)
-    return out.withColumn("error", F.when(bad_label, F.lit("label outside correct/incorrect"))
-                          .otherwise(F.col("error"))).withColumn(
-        "value", F.when(bad_label, F.lit(None)).otherwise(F.col("value")))
-
-
-def keyword_judge(prompts: list[str]) -> list[tuple[str, str]]:
-    """A deterministic stand-in judge for dry runs: 'yes' ('correct' for the
-    tool judge) unless the answer section is empty."""
-    out = []
-    for p in prompts:
-        answer = p.rsplit("Answer:\n", 1)[-1] if "Answer:\n" in p else p
-        ok = bool(answer.strip())
-        if "Reply correct or incorrect" in p:
-            out.append(("correct" if ok else "incorrect", "rule-based stand-in"))
-        else:
-            out.append(("yes" if ok else "no", "rule-based stand-in"))
-    return out
-
-
-def skipped_judge_rows(answers: DataFrame, names: list[str]) -> DataFrame:
-    """Rows the skip rules answer 'yes' without a model call."""
-    parts = []
-    if "relevance_to_query" in names:
-        parts.append(answers.filter(F.col("expected_behavior") == "unsupported_location").select(
-            *KEY, F.lit("relevance_to_query").alias("scorer_name"), F.lit("yes").alias("value"),
-            F.lit("Unsupported destination; relevance is not judged.").alias("rationale"),
-            F.lit(None).cast("string").alias("error")))
-    if "correctness" in names:
-        parts.append(answers.filter(F.coalesce(F.size("expected_facts"), F.lit(0)) <= 0).select(
-            *KEY, F.lit("correctness").alias("scorer_name"), F.lit("yes").alias("value"),
-            F.lit("No expected facts; correctness is not judged.").alias("rationale"),
-            F.lit(None).cast("string").alias("error")))
-    return parts
-
-
-def judge_with_model(answers: DataFrame, model: Callable[[list[str]], list[tuple[str, str]]],
-                     names: list[str], concurrency: int | None = None) -> DataFrame:
-    """Verdicts of the named judges from ``model`` for every answered example:
-    model calls only for rows the skip rules leave, plus the skipped rows."""
-    prompts = judge_prompts(answers).filter(F.col("scorer_name").isin(*names))
-    out = run_judge(prompts, model, concurrency)
-    for part in skipped_judge_rows(answers, names):
-        out = out.unionByName(part)
-    return out
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = b.to_dict("records")
+            for row in rows:
+                row["facts"] = None if row["facts"] is None else list(row["facts"])
+            replies = pd.DataFrame([ask(model, row) for row in rows], columns=["status", "value", "rationale", "error"], dtype=object)
+            shown = b[["run_id", "example_id", "agent_name", "judge_name", "question", "answer", "facts"]]
+            yield pd.concat([shown.reset_index(drop=True), replies], axis=1)
+
+    return calls.mapInPandas(run, LIVE_SCHEMA)
+
+
+def as_judgments(live: DataFrame, judge_model: str, now: _dt.datetime) -> DataFrame:
+    """Live verdicts as rows of the verdict log, ready to score with."""
+    at = F.lit(now).cast("timestamp")
+    return live.select(
+        F.xxhash64("run_id", "example_id", "judge_name").alias("judgment_id"), "run_id", "agent_name", "example_id",
+        F.col("judge_name").alias("scorer_name"), "value", "rationale", "error", F.lit(judge_model).alias("judge_model"),
+        at.alias("created_at"), at.alias("logged_at"))
+
+
+def keyword_judge(call: dict) -> tuple[str, str]:
+    """A deterministic stand-in judge for dry runs: content with any answer that has text."""
+    good, bad = labels_of(call["judge_name"])
+    return good if (call["answer"] or "").strip() else bad, "rule-based stand-in"

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.functions.workers import ship_by_value
+from verdictflow.sources.tables import SCHEMAS
 
 MAX_ATTEMPTS = 7
 MAX_BACKOFF_S = 30.0
 
 ATTEMPT_SCHEMA = ("run_id string, example_id string, attempt int, status_code int, body string, "
-                  "latency_ms double, error string, sent_at timestamp")
+                  "latency_ms double, error string, sent_at timestamp, logged_at timestamp")
 
 RETRYABLE_STATUS = {429, 502, 503, 504}
 RATE_LIMIT_MARKERS = ("REQUEST_LIMIT_EXCEEDED", "Error code: 429")
@@ -47,19 +48,20 @@ def call_with_retries(agent: Callable[[dict], tuple[int | None, str]], request:
     """Call ``agent`` until it succeeds, fails for good or runs out of attempts.
 
     ``agent`` returns (status, body) and may raise for timeouts or connection
-    errors, which are recorded and not retried. Latency covers each attempt.
+    errors, which are recorded and not retried. Each request says which
+    ``attempt`` it is. Latency covers each attempt.
     """
     out = []
     for attempt in range(1, max_attempts + 1):
         sent = pd.Timestamp.now(tz="UTC")
         start = clock()
         try:
-            status, body = agent(request)
+            status, body = agent({**request, "attempt": attempt})
             err = None if status == 200 else f"HTTP {status}"
         except Exception as exc:
             status, body, err = None, None, f"{type(exc).__name__}: {exc}"
         out.append({"attempt": attempt, "status_code": status, "body": body,
-                    "latency_ms": (clock() - start) * 1000.0, "error": err, "sent_at": sent})
+                    "latency_ms": (clock() - start) * 1000.0, "error": err, "sent_at": sent, "logged_at": pd.Timestamp.now(tz="UTC")})
         if status == 200 or not is_retryable(status, body) or attempt == max_attempts:
             break
         sleep(min(2.0 ** (attempt - 1), MAX_BACKOFF_S) + random.random())
@@ -69,8 +71,12 @@ def call_with_retries(agent: Callable[[dict], tuple[int | None, str]], request:
 def batch_invoke(examples: DataFrame, agent: Callable[[dict], tuple[int | None, str]],
                  concurrency: int | None = None, max_attempts: int = MAX_ATTEMPTS,
                  sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """One row per attempt for every example (run_id, example_id, messages)."""
-    src = examples.select("run_id", "example_id", F.to_json("messages").alias("messages_json"))
+    """Send every example's messages to ``agent`` and log each attempt.
+
+    ``examples``: run_id, example_id, agent_name and messages. The result has the
+    form of the call log, so fresh calls are scored like logged ones.
+    """
+    src = examples.select("run_id", "example_id", "agent_name", F.to_json("messages").alias("messages_json"))
     if concurrency:
         src = src.repartition(concurrency, "run_id", "example_id")
     ship_by_value(agent)
@@ -80,13 +86,15 @@ def batch_invoke(examples: DataFrame, agent: Callable[[dict], tuple[int | None,
         for b in batches:
             rows = []
             for r in b.itertuples(index=False):
-                req = {"request_key": f"{r.run_id}/{r.example_id}", "messages": json.loads(r.messages_json)}
+                req = {"request_key": f"{r.run_id}/{r.example_id}", "agent_name": r.agent_name,
+                       "messages": json.loads(r.messages_json or "[]")}
                 for a in call_with_retries(agent, req, max_attempts, sleep):
                     rows.append({"run_id": r.run_id, "example_id": r.example_id, **a})
             yield pd.DataFrame(rows, columns=["run_id", "example_id", "attempt", "status_code", "body",
-                                              "latency_ms", "error", "sent_at"])
+                                              "latency_ms", "error", "sent_at", "logged_at"])
 
-    return src.mapInPandas(run, ATTEMPT_SCHEMA)
+    return src.mapInPandas(run, ATTEMPT_SCHEMA).withColumn(
+        "call_id", F.xxhash64("run_id", "example_id", "attempt")).select(SCHEMAS["agent_calls"].names)
 
 
 def echo_agent(request: dict) -> tuple[int, str]:
