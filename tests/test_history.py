@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+from fractions import Fraction
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from tests.compare import normalize
 from verdictflow import jobs
-from verdictflow.operators.history import gate_incidents, release_impact
+from verdictflow.operators.history import compare_runs, gate_incidents, release_impact, sign_test
 from verdictflow.operators.ordered import as_of_join
 
 DAY = dt.datetime(2026, 3, 1)
@@ -99,3 +101,30 @@ def test_incidents_hold_every_violation(spark, data_dir):
     incidents = jobs.gate_incidents(spark, folder)
     assert incidents.agg(F.sum("n_runs")).first()[0] == jobs.quality_gates(spark, folder).count()
     assert jobs.release_impact(spark, folder).agg(F.sum("n_runs")).first()[0] <= jobs.run_summary(spark, folder).count()
+
+
+def test_compare_runs(spark):
+    draw = random.Random(4)
+    runs = [(f"r{i}", draw.choice("ab"), draw.choice("xy"), DAY + dt.timedelta(hours=draw.randrange(40))) for i in range(60)]
+    verdicts = {(r[0], f"e{e}"): draw.choice([True, True, False, None]) for r in runs for e in range(25) if draw.random() < 0.8 and r[0] != "r7"}
+    got = compare_runs(spark.createDataFrame([(*k, v) for k, v in verdicts.items()], "run_id string, example_id string, overall_pass boolean"),
+                       spark.createDataFrame(runs, "run_id string, agent_name string, dataset_table string, started_at timestamp"))
+    want = []
+    for group in {r[1:3] for r in runs}:
+        mine = sorted((r for r in runs if r[1:3] == group), key=lambda r: (r[3], r[0]))
+        for before, run in zip(mine, mine[1:]):
+            both = [(e, verdicts.get((before[0], e)), verdicts.get((run[0], e))) for e in {k[1] for k in verdicts}]
+            both = [b for b in both if None not in b]
+            broken, fixed = sorted(e for e, a, b in both if a > b), sum(a < b for _, a, b in both)
+            n, m = len(broken) + fixed, min(len(broken), fixed)
+            p = min(1, 2 * sum(math.comb(n, i) for i in range(m + 1)) / 2**n)
+            want.append((run[0], before[0], *group, len(both), len(broken), fixed, broken, p))
+    assert normalize(got.collect()) == normalize(want)
+
+
+def test_sign_test_of_many_examples(spark):
+    rows = [(0, 0), (5, 0), (10, 5), (3_000, 1_400), (100_000, 49_000)]
+    got = [r.p for r in spark.createDataFrame(rows, "n long, m long").selectExpr(f"{sign_test('n', 'm')} AS p").collect()]
+    for (n, m), p in zip(rows, got):
+        exact = min(1, 2 * Fraction(sum(math.comb(n, i) for i in range(m + 1)), 2**n)) if n <= 3_000 else None
+        assert exact is None and 0 < p < 1e-9 or abs(p / float(exact) - 1) < 1e-9

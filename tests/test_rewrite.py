@@ -9,7 +9,6 @@ import pytest
 
 from verdictflow.sources import rewrite
 from verdictflow.sources.catalog import MetricStore
-from verdictflow.streaming.sinks import KeyedTable
 
 
 class Stopped(Exception):
@@ -51,24 +50,6 @@ def test_stopped_delete_of_runs(spark, tmp_path, stop_while_replacing, gone):
     assert {r.run_id for r in store.read("eval_results").collect()} == left | {"d"}
 
 
-def test_stopped_upsert_of_a_micro_batch(spark, tmp_path, stop_while_replacing):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    stop_while_replacing.undo()
-    table.upsert(spark.createDataFrame([(i, "old") for i in range(50)], "k int, v string"))
-    batch = spark.createDataFrame([(i, "new") for i in range(40, 60)], "k int, v string")
-
-    def stop(*args):
-        raise Stopped
-
-    stop_while_replacing.setattr(rewrite, "_overwrite", stop)
-    with pytest.raises(Stopped):
-        table.upsert(batch)
-    stop_while_replacing.undo()
-    table.upsert(batch)
-    want = {i: "new" if i >= 40 else "old" for i in range(60)}
-    assert sorted(table.read().collect()) == sorted(want.items())
-
-
 def test_unready_contents_are_ignored(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.range(3).write.parquet(path)

@@ -26,11 +26,13 @@ from verdictflow.operators import results as R
 from verdictflow.operators import retention as D
 from verdictflow.operators import runs as RU
 from verdictflow.operators import scorers as S
+from verdictflow.operators import spans as SP
 from verdictflow.operators import tool_selection as TS
 from verdictflow.operators import tools as TL
 from verdictflow.plans import evaluate as E
 from verdictflow.plans import invoke as INV
 from verdictflow.plans import publish as PUB
+from verdictflow.plans import restate as RS
 from verdictflow.sources.catalog import METRIC_SCHEMAS, MetricStore, merge_cases, upsert_registry
 from verdictflow.sources import uploads as U
 from verdictflow.sources.catalog import conform_to_schema as conform
@@ -460,6 +462,18 @@ def gate_incidents(spark, root):
     return H.gate_incidents(RU.quality_gates(_summary(t), GATES), t.eval_run_log)
 
 
+def compare_runs(spark, root):
+    """Every run against the one before it on the same dataset, with the examples that broke."""
+    t = tables(spark, root)
+    return H.compare_runs(_metrics(t), t.eval_run_log)
+
+
+def trace_time_breakdown(spark, root):
+    """Where each agent spends its time: in the model, in each tool, or in between."""
+    t = tables(spark, root)
+    return SP.trace_time_breakdown(t.traces, t.spans)
+
+
 def run_scorer_metrics(spark, root):
     return RU.run_scorer_metrics(scores_with_errors(tables(spark, root)))
 
@@ -573,6 +587,16 @@ def publish_dashboard(spark, root):
     return PUB.publish_dashboard(store, scratch_folder(spark, "dashboard"))
 
 
+def restate_late_runs(spark, root):
+    """What late calls and verdicts changed in runs published at midnight."""
+    return RS.restate_late_runs(tables(spark, root), MetricStore(spark, scratch_folder(spark, "store")), NOW, GATES)
+
+
+def reprice_results(spark, root):
+    """Stored costs at the prices in force when each run started."""
+    return RS.reprice_results(tables(spark, root), MetricStore(spark, scratch_folder(spark, "store")), NOW, GATES)
+
+
 def resume_evaluation(spark, root):
     t = tables(spark, root)
     store = MetricStore(spark, scratch_folder(spark, "store"))

@@ -54,25 +54,33 @@ def answered_examples(t: EvalTables) -> DataFrame:
     return with_token_usage(lec.join(outs, KEY, "inner"))
 
 
+def current_prices(agent_versions: DataFrame) -> DataFrame:
+    """Per agent: what its highest version pays per million input and output tokens."""
+    return latest_agent_config(agent_versions, ["pricing"]).select(
+        "agent_name", F.col("pricing.input_usd_per_1m_tokens").alias("price_in"),
+        F.col("pricing.output_usd_per_1m_tokens").alias("price_out"))
+
+
 def scored_examples(t: EvalTables, budget_ms: float = S.DEFAULT_LATENCY_BUDGET_MS,
-                    judgments: DataFrame | None = None) -> DataFrame:
+                    judgments: DataFrame | None = None, prices: DataFrame | None = None) -> DataFrame:
     """One row per answered example with every feedback in ``feedbacks``.
 
     ``judgments`` defaults to the logged verdicts; pass live judge output
     (run_id, example_id, scorer_name, value, error, rationale, created_at,
-    judgment_id, judge_model) to score with a model instead.
+    judgment_id, judge_model) to score with a model instead. ``prices`` (run_id,
+    price_in, price_out) defaults to the prices of each agent's highest version.
     """
     ex = answered_examples(t)
     judg = latest_judgments(judgments if judgments is not None else t.judgments)
-    price = latest_agent_config(t.agent_versions, ["pricing"]).select(
-        "agent_name", F.col("pricing.input_usd_per_1m_tokens").alias("price_in"),
-        F.col("pricing.output_usd_per_1m_tokens").alias("price_out"))
     x = (
         ex.join(example_traces(t.traces), KEY, "left")
         .join(example_tools(t.traces, t.spans), KEY, "left")
         .join(judg, KEY, "left")
-        .join(F.broadcast(price), "agent_name", "left")
     )
+    if prices is None:
+        x = x.join(F.broadcast(current_prices(t.agent_versions)), "agent_name", "left")
+    else:
+        x = x.join(prices.select("run_id", "price_in", "price_out"), "run_id", "left")
     x = S.with_matches(x).withColumns(S.resolve_usage_columns())
     x = x.withColumns({"_coverage": F.expr(S.coverage_sql()), "_ratio": F.expr(S.ratio_sql()),
                        "_cost": F.expr(S.cost_sql())})

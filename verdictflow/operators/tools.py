@@ -53,7 +53,10 @@ def _with_period(x: DataFrame, t: EvalTables) -> DataFrame:
     hit = F.col("_cond").isNotNull()
     reply = F.concat(F.lit("Weather in "), F.expr(Q.title_case('location')), F.lit(" this month ("),
                      month_name(F.col("_month")), F.lit("): "), F.col("_cond"), F.lit("."))
-    return x.withColumn("_p_hit", hit).withColumn("_p_reply", F.when(hit, reply).otherwise(_miss("weather")))
+    # An entity may be known but lack this month: the tool then has no data, yet the request was good.
+    known = k.select("agent_name", "_key").distinct().withColumn("_p_known", F.lit(True))
+    x = x.join(F.broadcast(known), ["agent_name", "_key"], "left")
+    return x.withColumn("_p_reply", F.when(hit, reply).otherwise(_miss("weather")))
 
 
 def _with_static(x: DataFrame, t: EvalTables) -> DataFrame:
@@ -82,17 +85,17 @@ def static_tool_lookup(t: EvalTables) -> DataFrame:
 
 
 def replay_tool_calls(t: EvalTables) -> DataFrame:
-    """Every TOOL span dispatched by name: status ok, no_data, unknown_tool or
-    bad_request, and the replayed reply."""
+    """Every TOOL span dispatched by name, with the replayed reply and a status:
+    unknown_tool, bad_request (no place named), ok (a place the tool knows) or no_data."""
     x = _with_static(_with_period(tool_calls(t), t), t)
     is_p = F.col("name") == F.col("period_tool")
     is_s = F.col("name") == F.col("static_tool")
     known_tool = F.coalesce(F.array_contains(F.col("tools"), F.col("name")), F.lit(False)) & (is_p | is_s)
-    hit = F.when(is_p, F.col("_p_hit")).otherwise(F.col("_s_hit"))
+    known = F.when(is_p, F.coalesce("_p_known", F.lit(False))).otherwise(F.col("_s_hit"))
     status = (
         F.when(~known_tool, F.lit("unknown_tool"))
         .when(F.col("location").isNull(), F.lit("bad_request"))
-        .when(hit, F.lit("ok")).otherwise(F.lit("no_data"))
+        .when(known, F.lit("ok")).otherwise(F.lit("no_data"))
     )
     reply = F.when(status.isin("unknown_tool", "bad_request"), F.lit(None)).when(
         is_p, F.col("_p_reply")).otherwise(F.col("_s_reply"))

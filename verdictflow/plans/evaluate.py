@@ -42,12 +42,12 @@ class Evaluation:
 
 def evaluate(t: EvalTables, now: _dt.datetime, gates: RU.Gates = RU.Gates(),
              budget_ms: float | None = None, checkpoint: bool = False,
-             runs: DataFrame | None = None) -> Evaluation:
+             runs: DataFrame | None = None, prices: DataFrame | None = None) -> Evaluation:
     """The evaluation plan from logged runs. ``runs`` restricts it to some runs
     (each run's result depends only on its own rows)."""
     if runs is not None:
         t = t.of_runs(runs)
-    scored = R.scored_examples(t, budget_ms if budget_ms is not None else gates.max_p90_latency_ms)
+    scored = R.scored_examples(t, budget_ms if budget_ms is not None else gates.max_p90_latency_ms, prices=prices)
     if checkpoint:
         scored = scored.select(*R.SCORED_COLUMNS, "expected_facts").checkpoint(eager=True)
     scores = R.scores_long(scored, now)
@@ -57,12 +57,12 @@ def evaluate(t: EvalTables, now: _dt.datetime, gates: RU.Gates = RU.Gates(),
 
 
 def evaluate_runs(t: EvalTables, store: MetricStore, now: _dt.datetime, gates: RU.Gates = RU.Gates(),
-                  runs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                  runs: DataFrame | None = None, prices: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Evaluate and persist: results and scores first, each run row last, so
     no reader sees a run without its details. Tables are written even when
     gates fail. Returns (summary as written, violations)."""
     store.create_tables()
-    ev = evaluate(t, now, gates, checkpoint=True, runs=runs)
+    ev = evaluate(t, now, gates, checkpoint=True, runs=runs, prices=prices)
     report_incomplete_runs(t, runs, ev.scored)
     store.append("eval_results", ev.results)
     store.append("eval_scores_long", ev.scores)
@@ -118,6 +118,21 @@ def resume_evaluation(t: EvalTables, store: MetricStore, now: _dt.datetime,
     return resumed_view(store)
 
 
+def reevaluate(t: EvalTables, store: MetricStore, now: _dt.datetime, gates: RU.Gates, runs: DataFrame,
+               prices: DataFrame | None = None) -> None:
+    """Replace all that is stored of ``runs``; other runs' rows stay as they are.
+
+    Run rows go first and come back last. A job stopped in between leaves runs
+    without a run row, which the next ``resume_evaluation`` completes.
+    """
+    runs = runs.select("run_id").distinct().checkpoint()
+    if runs.isEmpty():
+        return
+    for name in ("eval_runs", "eval_results", "eval_scores_long"):
+        store.delete_runs(name, runs)
+    evaluate_runs(t, store, now, gates, runs=runs, prices=prices)
+
+
 def resumed_view(store: MetricStore) -> DataFrame:
     res = store.read("eval_results")
     n = store.read("eval_scores_long").groupBy("run_id", "example_id").agg(F.count(F.lit(1)).alias("n_scores"))
