@@ -33,6 +33,7 @@ from verdictflow.plans import evaluate as E
 from verdictflow.plans import invoke as INV
 from verdictflow.plans import publish as PUB
 from verdictflow.plans import restate as RS
+from verdictflow.plans import suites as SU
 from verdictflow.sources.catalog import METRIC_SCHEMAS, MetricStore, merge_cases, upsert_registry
 from verdictflow.sources import uploads as U
 from verdictflow.sources.catalog import conform_to_schema as conform
@@ -164,6 +165,24 @@ def build_eval_dataset(spark, root):
     return built
 
 
+def extend_case_datasets(spark, root):
+    """Cases that datasets lack for their agents' entities; written with the current ones as new loads."""
+    return SU.extend_case_datasets(tables(spark, root), AS_OF, NOW, scratch_folder(spark, "new-loads"))
+
+
+def build_regression_suite(spark, root):
+    """Cases that agents currently fail, written as a case file per agent."""
+    t = tables(spark, root)
+    return SU.build_regression_suite(t, _metrics(t), scratch_folder(spark, "regressions"), NOW)
+
+
+def export_eval_bundles(spark, root):
+    """Write each agent's files for local evaluation and report what they hold, read back."""
+    path = scratch_folder(spark, "bundles")
+    SU.export_eval_bundles(tables(spark, root), path)
+    return SU.bundle_contents(SU.read_eval_bundles(spark, path), AS_OF)
+
+
 # ---------------------------------------------------------------------- calls
 
 def classify_retryable(spark, root):

@@ -335,10 +335,10 @@ def built_category_counts(built: DataFrame) -> DataFrame:
         "category", "agent_name")
 
 
-def dataset_case_records(built: DataFrame) -> DataFrame:
-    """Built cases in the nested case-file layout: inputs, expectations, tags."""
+def dataset_case_records(built: DataFrame, *keep: str) -> DataFrame:
+    """Built cases in the nested case-file layout: inputs, expectations, tags, and the kept columns."""
     return built.select(
-        "agent_name", "ordinal",
+        "agent_name", *keep, "ordinal",
         F.struct(F.array(F.struct(F.lit("user").alias("role"), F.col("question").alias("content")))
                  .alias("messages")).alias("inputs"),
         F.struct(

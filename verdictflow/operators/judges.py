@@ -198,14 +198,18 @@ def ask(model: Judge, call: dict) -> dict:
     return {"status": "ok", "value": label, "rationale": reason, "error": None}
 
 
-def judge_live(answers: DataFrame, model: Judge, names: list[str] = JUDGES, concurrency: int | None = None) -> DataFrame:
-    """Ask ``model`` for the verdicts of the named judges on every answered example.
+def judge_live(answers: DataFrame, model: Judge, names: list[str] = JUDGES, concurrency: int | None = None,
+               only: DataFrame | None = None) -> DataFrame:
+    """Ask ``model`` for the verdicts of the named judges on every answered example,
+    or for those in ``only`` (run_id, example_id, judge_name).
 
     A failed or invalid reply marks its own row. ``concurrency`` caps how many tasks
     call the model at once. A task that Spark repeats calls again, so write the
     verdicts out before using them twice.
     """
     calls = judge_calls(answers).filter(F.col("judge_name").isin(*names))
+    if only is not None:
+        calls = calls.join(only, [*KEY, "judge_name"], "left_semi").select(calls.columns)
     if concurrency:
         calls = calls.repartition(concurrency, *KEY)
     ship_by_value(model)
@@ -223,6 +227,16 @@ def judge_live(answers: DataFrame, model: Judge, names: list[str] = JUDGES, conc
     return calls.mapInPandas(run, LIVE_SCHEMA)
 
 
+def without_verdict(answers: DataFrame, judgments: DataFrame) -> DataFrame:
+    """The judge calls that the suite needs and whose newest logged verdict is
+    missing or is no label of the judge: run_id, example_id, judge_name."""
+    labels = F.when(F.col("scorer_name") == "tool_usage_validator", F.array(*map(F.lit, TOOL_USAGE_LABELS))).otherwise(
+        F.array(*map(F.lit, YES_NO)))
+    valid = current_verdicts(judgments).filter(F.array_contains(labels, F.lower("value"))).select(
+        *KEY, F.col("scorer_name").alias("judge_name"))
+    return judge_call_plan(answers).join(valid, [*KEY, "judge_name"], "left_anti")
+
+
 def as_judgments(live: DataFrame, judge_model: str, now: _dt.datetime) -> DataFrame:
     """Live verdicts as rows of the verdict log, ready to score with."""
     at = F.lit(now).cast("timestamp")
