@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from verdictflow.llm.page_text import extract_main_text
+import time
+
+from verdictflow.llm.page_text import blocks, extract_main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var x = "<p>no</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -58,3 +60,28 @@ def test_the_template_decides_not_class_names(spark):
         assert found[n] == found[100 + n] == f"Title {n}\n" + " ".join([f"word{n}"] * 50)
         assert found[400 + n] == "Same\nCopied text"
     assert found[300] == "Only page"
+
+
+def text_of(spark, page):
+    return extract_main_text(spark.createDataFrame([(1, "http://one.example/", page)], "page_id long, url string, html string")).first().text
+
+
+def test_stray_quotes_lose_no_text(spark):
+    # deliberately broken markup
+    assert text_of(spark, "<p title=it's>One</p><p>Two isn't</p><p class='x'>Three</p>") == "One\nTwo isn't\nThree"
+    assert text_of(spark, '<p a"b>One</p><p title="a > b">Two "so</p><p title = \'>\'>Three</p>') == 'One\nTwo "so\nThree'
+
+
+def test_misleading_names_on_small_hosts(spark):
+    page = '<div class="ads-free"><p>One</p></div><div class="related-work">Two</div><div class="related-posts">x</div><div class="left sidebar-2">x</div>'
+    assert text_of(spark, page + '<div id="site-footer">x</div>') == "One\nTwo"
+
+
+def test_broken_pages_take_no_longer():
+    start = time.process_time()
+    for page in ("<a " * 350_000 + '"', "<div>" * 200_000 + "deep", "<div>" * 90_000 + "</section>" * 90_000 + "</div>" * 30_000,
+                 "<nav>x" * 150_000, '<p title="' * 100_000, "<p title='" * 100_001, f'<div class="{"c" * 500_000}">' + "<div>x" * 50_000):
+        found = blocks(page)
+        assert sum(len(path) for path, *_ in found) < 400 * len(found) + 1_000
+    assert [text for _, _, text, _ in blocks("<div>" * 200_000 + "deep") if text] == ["deep"]
+    assert time.process_time() - start < 60

@@ -23,7 +23,8 @@ forms and asides count for an element around most of the page's text.
 Defined cases: null and empty pages have an empty text. Pages without a host
 share one template. A page that holds only text of the template keeps it, as
 copies of one page do. Unclosed elements end with their container; a cut-off tag
-at the end of a page is markup. Repeated rows give repeated results.
+at the end of a page is markup. The time for a page grows with its length alone,
+however broken or deep it is. Repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ FEW = 5
 #: Comments, declarations, elements whose content is no text, and tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    # quotes count only after an equals sign; nothing is tried twice, so broken pages take no longer
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -64,11 +66,18 @@ _BOILERPLATE = set("nav footer aside form head menu dialog button".split())
 _NEVER = set("nav footer head menu header".split())
 #: Why a block is boilerplate: not at all, by a class, id or role, or by its element.
 KEPT, NAMED, ELEMENT = range(3)
-#: Parts of class names, ids and roles that mark boilerplate.
+#: Containers nested deeper than this count to the one at this depth, and boilerplate inside so many others to those.
+DEEPEST, MOST_AROUND = 64, 8
+#: Longer class names enter paths as a digest.
+LONGEST_NAMES = 100
+#: What may follow such a name for it to keep its meaning: `related-posts`, but not `related-work`.
+_PARTS = "area|bar|block|box|bottom|buttons?|container|content|footer|form|group|header|inner|items?|left|links?|list|main|message|outer|posts?|right|section|top|widgets?|wrap|wrapper|[0-9]+"
+#: Class names, ids and roles that mark boilerplate, alone or as the last part of a name.
 _MARKS = re.compile(
     r"(?:^|\s)(?:(?:site|page|top|main|global)[_-])?header(?=$|\s)"
     r"|(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?:nav|navbar|navigation|menu|breadcrumbs?|footer|sidebar|ads?|advert\w*|banner|promo\w*|sponsor\w*"
-    r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|comments?|respond|related|pagination)(?=$|[\s_-])",
+    r"|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|comments?|respond|related|pagination)"
+    rf"(?:[_-](?:{_PARTS}))*(?=$|\s)",
     re.IGNORECASE,
 )
 
@@ -84,7 +93,7 @@ def blocks(page: str) -> list[tuple[str, int, str, bool]]:
     reasons: list[int] = []
     firm: set[int] = set()
     text: list[str] = []
-    at, block = 0, ""
+    at, block, open_ = 0, "", Counter()
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -107,19 +116,25 @@ def blocks(page: str) -> list[tuple[str, int, str, bool]]:
         if name in _LOOSE or tag[4].endswith("/"):
             continue
         if tag[2]:
-            open_ = [n for n, x in enumerate(path) if x[0] == name]
-            if open_:
-                del path[open_[-1] :]
+            while open_[name]:
+                ended = path.pop()[0]
+                open_[ended] -= 1
+                if ended == name:
+                    break
             continue
         marks = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[4]))
         outer, around = path[-1][1:]
         top = name == "header" and not re.search(r"/(article|main)\b", outer)
-        if top or name in _BOILERPLATE or _MARKS.search(marks):
+        if len(around) < MOST_AROUND and (top or name in _BOILERPLATE or _MARKS.search(marks)):
             around = (*around, len(reasons))
             if name in _NEVER and (top or name != "header"):
                 firm.add(len(reasons))
             reasons.append(ELEMENT if top or name in _BOILERPLATE else NAMED)
-        path.append((name, f"{outer}/{name}{'.' + marks if marks else ''}", around))
+        if len(marks) > LONGEST_NAMES:
+            marks = hashlib.blake2b(marks.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+        open_[name] += 1
+        inner = f"{outer}/{name}{'.' + marks if marks else ''}" if len(path) <= DEEPEST else outer
+        path.append((name, inner, around))
         found.append((*path[-1][1:], "", False))
     text.append(page[at:])
     flush()
@@ -166,6 +181,10 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         if heading and not skipped:
                             headed.add(path)
                         path = path.rpartition("/")[0]
+                    # the page itself, which an element may or may not hold as a whole
+                    (waste if skipped else chars)[""] += len(text)
+                if times or texts:
+                    times[""] = 1
                 for token in texts:
                     found.setdefault((host, "", token), [0] * 6)[0] += 1
                 for path, n in times.items():
@@ -199,7 +218,7 @@ def templates(pages: DataFrame) -> DataFrame:
     common = found.where("text != 0").join(hosts.select("host", "all"), "host").where(F.col("pages") >= COMMON * F.col("all"))
     texts = common.groupBy("host").agg(F.collect_list("text").alias("texts"))
     known = hosts.where(F.col("all") >= FEW).join(texts, "host", "left").select("host", F.coalesce("texts", F.array().cast("array<long>")).alias("texts"))
-    return _article_slots(tokens, hosts).join(known, "host", "full")
+    return _article_slots(tokens.where("path != ''"), hosts).join(known, "host", "full")
 
 
 def _article_slots(tokens: DataFrame, hosts: DataFrame) -> DataFrame:
