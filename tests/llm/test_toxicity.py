@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from verdictflow.llm.toxicity import COMMON, NEAREST, THRESHOLD, ExampleIndex, fit_examples, with_toxicity
+from verdictflow.llm.toxicity import COMMON, NEAREST, THRESHOLD, ExampleIndex, fit_examples, rising_curve, with_toxicity
 
 
 def test_index_finds_the_nearest_examples():
@@ -57,3 +57,11 @@ def test_no_toxic_examples(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, "c", None)], "doc_id long, text string, toxic int")
     for labels in (docs, docs.limit(0)):
         assert [r.score for r in with_toxicity(docs, fit_examples(docs, labels)).collect()] == [0.0, 0.0]
+
+
+def test_curve_is_the_best_rising_fit():
+    shares, toxic = np.array([0.5, 0.1, 0.2, 0.3, 0.9, 0.2]), np.array([1, 0, 1, 0, 1, 0])
+    ends, scores = rising_curve(shares, toxic, np.array([1.0, 1, 1, 1, 1, 1]))
+    assert np.interp([0.0, 0.1, 0.2, 0.25, 0.3, 0.5, 1.0], ends, scores).round(6).tolist() == [0, 0, 0.333333, 0.333333, 0.333333, 1, 1]
+    _, weighted = rising_curve(shares, toxic, np.array([1.0, 1, 2, 1, 1, 1]))
+    assert weighted.max() == 1 and 0.5 in weighted

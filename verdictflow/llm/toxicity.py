@@ -11,7 +11,9 @@ largest weight in every block. For a text, the sums of these bound the cosine
 that a block can reach. Blocks are read by falling bound until no other block
 can hold one of the nearest examples, so the nearest are exact. Each votes for
 its label with a weight that falls with its distance. The share of votes for
-toxic is the score; the nearest examples are its evidence.
+toxic becomes the score by a rising curve: how often examples with such a share,
+each judged by the others, are toxic (isotonic regression), with toxic and clean
+ones weighted as they occur among all labels. The nearest examples are evidence.
 
 The index is fitted on EXAMPLES labelled documents at most, drawn by a hash of
 their ids, a third of them toxic where there are as many. It goes to every
@@ -85,6 +87,8 @@ class ExampleIndex:
     largest: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    #: Shares of votes and the scores they stand for, both rising.
+    curve: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
     @classmethod
     def build(cls, terms: np.ndarray, rarity: np.ndarray, examples: list) -> ExampleIndex:
@@ -103,8 +107,8 @@ class ExampleIndex:
         ids, toxic = np.array([e[0] for e in examples]), np.array([e[1] for e in examples])
         return cls(terms, rarity, opens, example, weight, largest.reshape(-1, blocks), ids, toxic)
 
-    def nearest(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, nearest first."""
+    def nearest(self, places: np.ndarray, counts: np.ndarray, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples and their cosines, nearest first; those with the id `without` don't count."""
         terms, weights = unit_vector(places, counts, self.rarity)
         blocks = self.largest.shape[1]
         bounds = weights @ self.largest[terms]
@@ -116,19 +120,43 @@ class ExampleIndex:
             for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
                 a, b = self.opens[term * blocks + block], self.opens[term * blocks + block + 1]
                 cosine[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            near = np.concatenate((near, np.arange(len(cosine)) + block * BLOCK))
-            cosines = np.concatenate((cosines, cosine.round(12)))
+            some = np.arange(len(cosine)) + block * BLOCK
+            if without is not None:
+                some = some[self.ids[some] != without]
+            near = np.concatenate((near, some))
+            cosines = np.concatenate((cosines, cosine[some - block * BLOCK].round(12)))
             order = np.lexsort((near, -cosines))[:NEAREST]
             near, cosines = near[order], cosines[order]
         return near, cosines
 
+    def share(self, places: np.ndarray, counts: np.ndarray, without: int | None = None) -> tuple[float, np.ndarray]:
+        """Share of votes for toxic, and the nearest examples."""
+        near, cosines = self.nearest(places, counts, without)
+        votes = 1 / (1.001 - np.minimum(cosines, 1.0))
+        return float(votes @ self.toxic[near] / max(votes.sum(), 1e-9)), near
+
     def score(self, places: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Share of votes for toxic, and the ids of the three nearest examples."""
+        """The calibrated score, and the ids of the three nearest examples."""
         if not self.toxic.any():
             return 0.0, []
-        near, cosines = self.nearest(places, counts)
-        votes = 1 / (1.001 - np.minimum(cosines, 1.0))
-        return float(votes @ self.toxic[near] / votes.sum()), self.ids[near[:3]].tolist()
+        share, near = self.share(places, counts)
+        return float(np.interp(share, *self.curve)), self.ids[near[:3]].tolist()
+
+
+def rising_curve(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Isotonic regression of toxic on the shares: neighbours whose means would fall are pooled.
+
+    Each pool gives its first and last share with its mean.
+    """
+    pools: list[list[float]] = []
+    order = np.argsort(shares, kind="stable")
+    for share, hit, weight in zip(shares[order].tolist(), toxic[order].tolist(), weights[order].tolist(), strict=True):
+        pools.append([share, share, hit * weight, weight])
+        while len(pools) > 1 and (pools[-2][1] == pools[-1][0] or pools[-2][2] * pools[-1][3] >= pools[-1][2] * pools[-2][3]):
+            _, end, hits, size = pools.pop()
+            pools[-1] = [pools[-1][0], end, pools[-1][2] + hits, pools[-1][3] + size]
+    ends = np.array([x for first, last, _, _ in pools for x in (first, last)])
+    return ends, np.repeat([hits / size for _, _, hits, size in pools], 2)
 
 
 def unit_vector(places: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,8 +223,25 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     place = np.argsort(terms)
     rarity = np.log(n / np.array([r.d for r in rows], dtype=float))[place] if rows else np.zeros(0)
     vectors = examples.mapInArrow(_chosen_terms(terms[place]), "id long, toxic long, places array<long>, counts array<long>")
+    vectors = vectors.checkpoint()
     found = vectors.orderBy(F.xxhash64("id"), "id", "toxic", "places").collect()
-    return ExampleIndex.build(terms[place], rarity, [(r.id, r.toxic, r.places, r.counts) for r in found] or [(-1, 0, [], [])])
+    index = ExampleIndex.build(terms[place], rarity, [(r.id, r.toxic, r.places, r.counts) for r in found] or [(-1, 0, [], [])])
+    if 0 < toxic < n:
+        every = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+        judged = np.array(vectors.mapInArrow(_judged_by_others(index), "share double, toxic long").collect())
+        weights = np.where(judged[:, 1] == 1, every[1] / toxic, every[0] / (n - toxic))
+        index.curve = rising_curve(judged[:, 0], judged[:, 1], weights)
+    return index
+
+
+def _judged_by_others(index: ExampleIndex):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("places", "counts", "id")), strict=True)
+            shares = [index.share(np.array(places, dtype=np.int64), np.array(counts), own)[0] for places, counts, own in rows]
+            yield pa.RecordBatch.from_arrays([pa.array(shares, pa.float64()), batch["toxic"]], ["share", "toxic"])
+
+    return run
 
 
 def _scores(index: ExampleIndex):
