@@ -1,11 +1,12 @@
 """Encode texts with a SentencePiece vocabulary, many words at a time, and decode them.
 
-Text is cut where no piece can reach across: before each run of spaces.
-Distinct words of a slice are encoded once. Those of equal length advance
-together through the Viterbi recursion: at each position, hashes of all
-substrings that end there are looked up in the sorted hashes of the pieces,
-and the best sum of scores and its last piece are kept. Characters that no
-piece covers become bytes.
+Text is cut where no piece can reach across: before each run of spaces, and in
+long words, as text without spaces has them, between characters that no piece
+joins. Distinct words are encoded once and remembered, up to KNOWN of them. Those
+of equal length advance together through the Viterbi recursion: at each position,
+hashes of all substrings that end there are looked up in the sorted hashes of the
+pieces, and the best sum of scores and its last piece are kept. Characters that
+no piece covers become bytes.
 
 Vocabularies made by merging pairs rank their pieces instead of scoring them;
 Zipf's law turns rank r into the log-probability -ln(r + 1).
@@ -17,6 +18,7 @@ holds the character that vocabularies use to stand for a space.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -37,6 +39,8 @@ _UNIT = re.compile(" *[^ ]+| +\\Z")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Matrix cells of words that advance together.
 CELLS = 2_000_000
+#: Words to remember, and characters from which a word is looked through for more cuts.
+KNOWN, LONG = 400_000, 40
 
 
 def default_model() -> str:
@@ -66,6 +70,12 @@ class PieceEncoder:
         hashes = mix(hashes + lengths.astype(np.uint64))
         order = np.argsort(hashes)
         self.hashes, self.scores, self.ids = hashes[order], scores[order], np.array(plain)[order]
+        #: Whether any piece's hash begins with these 20 bits; most substrings are ruled out by it.
+        self.begins = np.zeros(1 << 20, dtype=bool)
+        self.begins[self.hashes >> np.uint64(44)] = True
+        own = [self.pieces[i].replace(_SPACE, " ") for i in plain]
+        self.joined = {text[k : k + 2] for text in own for k in range(len(text) - 1)}
+        self._forget()
         #: A byte costs more than any piece.
         self.byte_score = 2 * float(scores.min())
         self.text_of = {i: self.pieces[i].replace(_SPACE, " ").encode() for i in plain} | {int(b): bytes([n]) for n, b in enumerate(self.byte_ids)}
@@ -98,50 +108,95 @@ class PieceEncoder:
         for end in range(1, length + 1):
             spans = np.arange(1, min(end, self.longest) + 1)
             value = mix(prefix[:, [end]] - prefix[:, end - spans] * powers[spans] + spans.astype(np.uint64))
-            at = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
-            score = np.where(self.hashes[at] == value, self.scores[at], -np.inf) + best[:, end - spans]
+            score, found = np.full(value.shape, -np.inf), np.zeros(value.shape, dtype=np.int64)
+            maybe = np.nonzero(self.begins[value >> np.uint64(44)])
+            some = value[maybe]
+            at = np.minimum(np.searchsorted(self.hashes, some), len(self.hashes) - 1)
+            score[maybe] = np.where(self.hashes[at] == some, self.scores[at] + best[:, end - spans][maybe], -np.inf)
+            found[maybe] = self.ids[at]
             by_bytes = best[:, end - 1] + self.byte_score * sizes[:, end - 1]
             most = score.argmax(axis=1)
             use = score[row, most] >= by_bytes
             best[:, end] = np.where(use, score[row, most], by_bytes)
             back[:, end] = np.where(use, end - spans[most], end - 1)
-            piece[:, end] = np.where(use, self.ids[at[row, most]], -1)
-        out = []
-        for back_row, piece_row, own in zip(back.tolist(), piece.tolist(), points, strict=True):
-            ids, end = [], length
-            while end:
-                if piece_row[end] >= 0:
-                    ids.append(piece_row[end])
-                else:
-                    char = _SPACE if own[end - 1] == _LITERAL else chr(own[end - 1])
-                    ids += self.byte_ids[list(char.encode("utf-8", "surrogatepass"))][::-1].tolist()
-                end = back_row[end]
-            out.append(np.array(ids[::-1], dtype=np.int64))
+            piece[:, end] = np.where(use, found[row, most], -1)
+        # follow all back-pointers at once, marking where pieces end
+        ends, last = np.zeros((n, length + 1), dtype=bool), np.full(n, length)
+        while (on := np.flatnonzero(last)).size:
+            ends[on, last[on]] = True
+            last[on] = back[on, last[on]]
+        out = np.split(piece[ends], np.cumsum(ends.sum(axis=1))[:-1])
+        for i in np.flatnonzero((ends & (piece < 0)).any(axis=1)).tolist():
+            out[i] = np.array([x for end in np.flatnonzero(ends[i]) for x in self._or_bytes(piece[i, end], points[i, end - 1])])
         return out
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; a space goes before it, as the vocabulary expects."""
-        units = [_UNIT.findall(f" {t}") if t else [] for t in texts]
-        words = list({u for own in units for u in own})
+    def _or_bytes(self, piece: int, point: int) -> list[int]:
+        """The piece, or without one the ids of the character's bytes."""
+        if piece >= 0:
+            return [int(piece)]
+        return self.byte_ids[list((_SPACE if point == _LITERAL else chr(point)).encode("utf-8", "surrogatepass"))].tolist()
+
+    def _forget(self) -> None:
+        """Start with no remembered words: their places, and the ids of all of them in a row."""
+        self.places: dict[str, int] = {}
+        self.ends, self.all_ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _learn(self, words: list[str]) -> None:
         lengths = np.array([len(w) for w in words], dtype=np.int64)
         order = np.argsort(lengths, kind="stable")
-        found: dict[str, np.ndarray] = {}
-        start = 0
+        found, start = [], 0
         while start < len(order):
             length = int(lengths[order[start]])
             stop = min(int(np.searchsorted(lengths[order], length, side="right")), start + max(1, CELLS // (length * self.longest)))
             own = [words[i] for i in order[start:stop]]
-            found.update(zip(own, self._encode_equal(self._points("".join(own)).reshape(-1, length)), strict=True))
+            found += self._encode_equal(self._points("".join(own)).reshape(-1, length))
             start = stop
-        return [np.concatenate([found[u] for u in own]) if own else np.zeros(0, dtype=np.int64) for own in units]
+        self.places.update(zip([words[i] for i in order], range(len(self.places), len(self.places) + len(order))))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])))
+        self.all_ids = np.concatenate((self.all_ids, *found))
+
+    def _units(self, text: str | None) -> list[str]:
+        """Parts of a text that pieces never reach across; a space goes before it, as the vocabulary expects."""
+        units = _UNIT.findall(f" {text}") if text else []
+        if max(map(len, units), default=0) <= LONG:
+            return units
+        parts = []
+        for unit in units:
+            if len(unit) > LONG:
+                cuts = [0, *[k for k in range(1, len(unit)) if unit[k - 1 : k + 1] not in self.joined], len(unit)]
+                parts += [unit[a:b] for a, b in zip(cuts, cuts[1:])]
+            else:
+                parts.append(unit)
+        return parts
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text."""
+        units = [self._units(t) for t in texts]
+        every = [u for own in units for u in own]
+        if len(self.places) > KNOWN:
+            self._forget()
+        new = [u for u in dict.fromkeys(every) if u not in self.places]
+        if new:
+            self._learn(new)
+        place = np.fromiter(map(self.places.__getitem__, every), dtype=np.int64, count=len(every))
+        start, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
+        upto = np.append(0, np.cumsum(sizes))
+        ids = self.all_ids[np.arange(upto[-1]) + np.repeat(start - upto[:-1], sizes)]
+        return np.split(ids, upto[np.cumsum([len(own) for own in units])[:-1]]) if texts else []
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join([self.text_of[i] for i in ids.tolist()])[1:].decode("utf-8", "surrogatepass")
 
 
+@functools.cache
+def piece_encoder(model_file: str) -> PieceEncoder:
+    """The encoder of a model, loaded once in each worker process."""
+    return PieceEncoder(model_file)
+
+
 def _encodes(model_file: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceEncoder(model_file or default_model())
+        coder = piece_encoder(model_file or default_model())
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = coder.encode(part["text"].to_pylist())
@@ -152,7 +207,7 @@ def _encodes(model_file: str | None):
 
 def _decodes(model_file: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceEncoder(model_file or default_model())
+        coder = piece_encoder(model_file or default_model())
         for batch in batches:
             ids = batch["piece_ids"]
             cuts, flat = np.array(ids.offsets), np.array(ids.values)
