@@ -40,7 +40,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Matrix cells of words that advance together.
 CELLS = 2_000_000
 #: Words to remember, and characters from which a word is looked through for more cuts.
-KNOWN, LONG = 400_000, 40
+KNOWN, LONG = 100_000, 40
 
 
 def default_model() -> str:
@@ -198,7 +198,8 @@ def _encodes(model_file: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = piece_encoder(model_file or default_model())
         for batch in batches:
-            for part in slices(batch, "text"):
+            # small slices, since remembered words keep the memory around them from being given back
+            for part in slices(batch, "text", 2_000_000):
                 ids = coder.encode(part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays([part["id"], part["text"], pa.array(ids, pa.list_(pa.int32()))], ["id", "text", "piece_ids"])
 
