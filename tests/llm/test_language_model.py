@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from verdictflow.llm.language_model import END, WORDS, RecurrentModel, _packed_words, frequent_words, score_documents, train_model
+from verdictflow.llm.language_model import END, HIDDEN, WORDS, RecurrentModel, _packed_words, frequent_words, score_documents, train_model
 from verdictflow.llm.words import words_of
 
 
@@ -20,7 +20,7 @@ def test_gradients():
     tokens = draw.integers(0, WORDS, (6, 3))
     tokens[3, 1] = END
     following = np.roll(tokens, -1, axis=0)
-    h = draw.standard_normal((3, model.w["h"].shape[0])) * 0.1
+    h = draw.standard_normal((HIDDEN, 3)) * 0.1
     slope, _, _ = model.slopes(tokens, following, h)
     for name, weights in model.w.items():
         at = np.unravel_index(np.argmax(np.abs(slope[name])), weights.shape)

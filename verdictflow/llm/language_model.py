@@ -3,10 +3,12 @@
 The model knows the WORDS most frequent words; all others are one token, whose
 probability is shared out among them by their counts in the corpus, so that
 every text has a probability. The softmax is factored: first a class of words,
-then a word of the class. Training is truncated backpropagation through time
-over all training documents: in each round every task trains on the texts of its
-partition, and the weights are averaged by tokens. The hidden state passes from
-window to window, in training as in scoring, until a document ends.
+then a word of the class. Training is truncated backpropagation through time,
+once over every training document: in each round all tasks start from the same
+weights and train on their own documents of the round's share, and the weights
+are averaged by tokens. The first round is short, so that the networks agree
+before they part for longer. The hidden state passes from window to window, in
+training as in scoring, until a document ends.
 
 Word counts cover all training documents. Those of frequent words are added up
 first and go to every task. Each slice of input sends the other words of its
@@ -37,9 +39,17 @@ CLASSES = 32
 WORDS = CLASSES * CLASSES
 END, OTHER = 0, 1
 HIDDEN = 32
-#: Tokens that training passes back through, and texts side by side.
-WINDOW, SIDE = 24, 64
-EPOCHS, RATE = 3, 0.01
+#: Tokens that training passes back through, and texts side by side at most.
+WINDOW, SIDE = 24, 512
+#: A slice of few tokens has fewer texts side by side, so that it takes about so many steps.
+STEPS = 64
+#: Training documents are divided by hash into shares of SHARES in all; each round learns from the next ones.
+ROUNDS, SHARES = ((0, 1), (1, 4), (4, 8)), 8
+RATE = 0.03
+#: What Adam keeps, at each step, of its means of gradients and of their squares.
+MEAN_KEPT, SPREAD_KEPT = 0.9, 0.99
+#: Tokens whose probabilities are worked out together in scoring.
+TOGETHER = 32_000
 #: Text bytes for a bucket of words; a text gets an answer from each bucket that has words of it.
 BUCKET_BYTES, LEAST_BUCKETS = 24_000_000, 32
 SLICE_BYTES = 12_000_000
@@ -48,18 +58,25 @@ FREQUENT = 1 << 18
 _LOG10 = np.log(10.0)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _to_sigmoid(x: np.ndarray) -> None:
+    """Replace x, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
 
 
 class RecurrentModel:
-    """Gated recurrent network with one input vector a token and a class-factored softmax."""
+    """Gated recurrent network with one input vector a token and a class-factored softmax.
+
+    Each column of an array of states belongs to one text, so that sums over features run along whole rows.
+    """
 
     def __init__(self, words: np.ndarray, seed: int = 1):
         draw = np.random.default_rng(seed)
         new = lambda *shape: (draw.standard_normal(shape) * 0.1).astype(np.float32)
         self.words, self.ids = np.sort(words), np.argsort(words) + OTHER + 1
-        self.w = {"x": new(WORDS, 3 * HIDDEN), "h": new(HIDDEN, 3 * HIDDEN), "c": new(HIDDEN, CLASSES), "cb": new(CLASSES), "o": new(CLASSES, HIDDEN, CLASSES), "ob": new(CLASSES, CLASSES)}
+        self.w = {"x": new(3 * HIDDEN, WORDS), "h": new(3 * HIDDEN, HIDDEN), "c": new(CLASSES, HIDDEN), "cb": new(CLASSES, 1), "o": new(CLASSES, CLASSES, HIDDEN), "ob": new(CLASSES, CLASSES, 1)}
 
     def tokens(self, hashes: np.ndarray) -> np.ndarray:
         """Token of each word hash."""
@@ -68,69 +85,94 @@ class RecurrentModel:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, self.ids[at], OTHER)
 
-    def step(self, token: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The next hidden states, and what the way back needs."""
-        x, g = self.w["x"][token], h @ self.w["h"]
-        gates = _sigmoid(x[:, : 2 * HIDDEN] + g[:, : 2 * HIDDEN])
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        fresh = np.tanh(x[:, 2 * HIDDEN :] + reset * g[:, 2 * HIDDEN :])
-        return fresh + keep * (h - fresh), (token, h, keep, reset, fresh, g[:, 2 * HIDDEN :])
+    def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The next hidden states after tokens with input vectors x, and what the way back needs."""
+        g = self.w["h"] @ h
+        gates, inner = g[: 2 * HIDDEN], g[2 * HIDDEN :]
+        gates += x[: 2 * HIDDEN]
+        _to_sigmoid(gates)
+        keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+        fresh = reset * inner
+        fresh += x[2 * HIDDEN :]
+        np.tanh(fresh, out=fresh)
+        after = h - fresh
+        after *= keep
+        after += fresh
+        return after, (h, keep, reset, fresh, inner)
 
     def log_probability(self, h: np.ndarray, token: np.ndarray, slope: dict | None = None) -> np.ndarray:
         """Natural log of each next token's probability; with slope, also the gradients of their negative sum."""
+        # words of one class lie side by side
+        order = np.argsort((token // CLASSES).astype(np.int16), kind="stable")
+        h, token = h.take(order, axis=1), token[order]
         kind, place = token // CLASSES, token % CLASSES
-        row = np.arange(len(token))
-        scores = h @ self.w["c"] + self.w["cb"]
-        scores -= scores.max(axis=1, keepdims=True)
-        chances = np.exp(scores)
-        total = chances.sum(axis=1)
-        out = scores[row, kind] - np.log(total)
-        if slope is not None:
-            chances /= total[:, None]
-            chances[row, kind] -= 1
-            slope["c"] += h.T @ chances
-            slope["cb"] += chances.sum(axis=0)
-            slope["last"] = chances @ self.w["c"].T
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        found, last = self._choice(h, self.w["c"], self.w["cb"], kind, slope, ("c", "cb"), ...)
+        cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[k] : cuts[k + 1]]
-            inner = h[own] @ self.w["o"][k] + self.w["ob"][k]
-            inner -= inner.max(axis=1, keepdims=True)
-            parts = np.exp(inner)
-            total = parts.sum(axis=1)
-            out[own] += inner[np.arange(len(own)), place[own]] - np.log(total)
+            own = slice(cuts[k], cuts[k + 1])
+            inner, back = self._choice(h[:, own], self.w["o"][k], self.w["ob"][k], place[own], slope, ("o", "ob"), k)
+            found[own] += inner
             if slope is not None:
-                parts /= total[:, None]
-                parts[np.arange(len(own)), place[own]] -= 1
-                slope["o"][k] += h[own].T @ parts
-                slope["ob"][k] += parts.sum(axis=0)
-                slope["last"][own] += parts @ self.w["o"][k].T
-        return out
+                last[:, own] += back
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        if slope is not None:
+            slope["last"] = last.take(back, axis=1)
+        return found[back]
+
+    @staticmethod
+    def _choice(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, slope: dict | None, names: tuple, at) -> tuple:
+        """Log of the softmax at each column's chosen row; with slope, adds to its gradients and returns those of h."""
+        scores = weights @ h
+        scores += bias
+        scores -= scores.max(axis=0)
+        column = np.arange(len(chosen))
+        out = scores[chosen, column]
+        np.exp(scores, out=scores)
+        total = scores.sum(axis=0)
+        out -= np.log(total)
+        if slope is None:
+            return out, None
+        scores /= total
+        scores[chosen, column] -= 1
+        slope[names[0]][at] += scores @ h.T
+        slope[names[1]][at] += scores.sum(axis=1, keepdims=True)
+        return out, weights.T @ scores
 
     def slopes(self, tokens: np.ndarray, following: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray, float]:
         """Gradients over a window (time, side) of tokens, the last hidden state, and the mean loss."""
         slope = {k: np.zeros_like(v) for k, v in self.w.items()}
-        states, way = [], []
-        for token in tokens:
-            # a text begins after an end
-            h = np.where((token == END)[:, None], np.float32(0), h)
-            h, back = self.step(token, h)
-            states.append(h)
+        x = self.w["x"].take(tokens, axis=1)
+        # a text begins after an end
+        goes_on = (tokens != END).astype(h.dtype)
+        states, way = np.empty((HIDDEN, *tokens.shape), dtype=h.dtype), []
+        for at in range(len(tokens)):
+            h, back = self.step(x[:, at], h * goes_on[at])
+            states[:, at] = h
             way.append(back)
-        loss = -self.log_probability(np.concatenate(states), following.ravel(), slope)
-        last = slope.pop("last").reshape(len(tokens), -1, HIDDEN)
+        loss = -self.log_probability(states.reshape(HIDDEN, -1), following.ravel(), slope)
+        last = slope.pop("last").reshape(states.shape)
         later = np.zeros_like(h)
+        # gradients of the gates, which take the place of their inputs
+        d_x, d_g = x, np.empty((3 * HIDDEN, len(later[0])), dtype=h.dtype)
         for at in range(len(tokens) - 1, -1, -1):
-            token, before, keep, reset, fresh, inner = way[at]
-            d = last[at] + later
-            d_fresh = d * (1 - keep) * (1 - fresh * fresh)
-            d_keep = d * (before - fresh) * keep * (1 - keep)
-            d_reset = d_fresh * inner * reset * (1 - reset)
-            d_g = np.concatenate((d_keep, d_reset, d_fresh * reset), axis=1)
-            slope["h"] += before.T @ d_g
-            np.add.at(slope["x"], token, np.concatenate((d_keep, d_reset, d_fresh), axis=1))
-            later = np.where((token == END)[:, None], np.float32(0), d * keep + d_g @ self.w["h"].T)
+            before, keep, reset, fresh, inner = way[at]
+            d = last[:, at] + later
+            d_keep = d * keep
+            d_fresh = (d - d_keep) * (1 - fresh * fresh)
+            d_inner = d_fresh * reset
+            d_g[:HIDDEN] = (before - fresh) * d_keep * (1 - keep)
+            d_g[HIDDEN : 2 * HIDDEN] = d_inner * inner * (1 - reset)
+            d_g[2 * HIDDEN :] = d_fresh
+            d_x[:, at] = d_g
+            d_g[2 * HIDDEN :] = d_inner
+            slope["h"] += d_g @ before.T
+            later = self.w["h"].T @ d_g
+            later += d_keep
+            later *= goes_on[at]
+        order = np.argsort(tokens.ravel().astype(np.int16), kind="stable")
+        own, opens = np.unique(tokens.ravel()[order], return_index=True)
+        slope["x"][:, own] = np.add.reduceat(d_x.reshape(3 * HIDDEN, -1).take(order, axis=1), opens, axis=1)
         return {k: v / following.size for k, v in slope.items()}, h, float(loss.mean())
 
     def train(self, rows: Iterable[np.ndarray], rate: float = RATE) -> int:
@@ -138,21 +180,22 @@ class RecurrentModel:
         mean, spread = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
         steps = seen = 0
         for tokens in rows:
-            side = min(SIDE, -(-len(tokens) // WINDOW))
+            side = min(SIDE, -(-len(tokens) // (WINDOW * STEPS)))
             length = -(-len(tokens) // max(side, 1))
             # ends fill up the last side
             row = np.full(side * length + 1, END)
             row[1 : len(tokens) + 1] = tokens
-            now, following = row[:-1].reshape(side, length).T, row[1:].reshape(side, length).T
-            h = np.zeros((side, HIDDEN), dtype=np.float32)
+            now, following = (np.ascontiguousarray(x.reshape(side, length).T) for x in (row[:-1], row[1:]))
+            h = np.zeros((HIDDEN, side), dtype=np.float32)
             for at in range(0, length, WINDOW):
                 slope, h, _ = self.slopes(now[at : at + WINDOW], following[at : at + WINDOW], h)
                 steps += 1
-                step = rate * np.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
+                step = np.float32(rate * np.sqrt(1 - SPREAD_KEPT**steps) / (1 - MEAN_KEPT**steps))
                 for k, g in slope.items():
-                    mean[k] += 0.1 * (g - mean[k])
-                    spread[k] += 0.001 * (g * g - spread[k])
-                    self.w[k] -= (step * mean[k] / (np.sqrt(spread[k]) + 1e-8)).astype(np.float32)
+                    mean[k] += (1 - MEAN_KEPT) * (g - mean[k])
+                    g *= g
+                    spread[k] += (1 - SPREAD_KEPT) * (g - spread[k])
+                    self.w[k] -= step * mean[k] / (np.sqrt(spread[k]) + np.float32(1e-8))
             seen += len(tokens)
         return seen
 
@@ -162,16 +205,16 @@ class RecurrentModel:
         order = np.argsort(-lengths, kind="stable")
         start, length = first[:-1][order], lengths[order]
         out = np.zeros(len(order))
-        h, before = np.zeros((len(order), HIDDEN), dtype=np.float32), np.full(len(order), END)
-        at, window = 0, max(1, 60_000 // max(len(order), 1))
+        h, before = np.zeros((HIDDEN, len(order)), dtype=np.float32), np.full(len(order), END)
+        at, window = 0, max(1, TOGETHER // max(len(order), 1))
         tokens = np.append(tokens, END)
-        while len(h):
+        while len(order):
             states, following, owner = [], [], []
             for at in range(at, at + window):
                 active = int(np.searchsorted(-length, -at, side="right"))
                 if not active:
                     break
-                h, before = self.step(before[:active], h[:active])[0], before[:active]
+                h = self.step(self.w["x"].take(before[:active], axis=1), h[:, :active])[0]
                 token = np.where(length[:active] > at, tokens[np.minimum(start[:active] + at, len(tokens) - 1)], END)
                 states.append(h)
                 following.append(token)
@@ -181,11 +224,11 @@ class RecurrentModel:
                 at += 1
             if not states:
                 break
-            found = self.log_probability(np.concatenate(states), np.concatenate(following))
+            found = self.log_probability(np.concatenate(states, axis=1), np.concatenate(following))
             out += np.bincount(np.concatenate(owner), found, len(out))
             if not active:
                 break
-            window = max(window, 60_000 // active)
+            window = max(window, TOGETHER // active)
         return out / _LOG10
 
 
@@ -220,17 +263,18 @@ def _added(group: pa.Table) -> pa.Table:
 def train_model(texts: DataFrame, words: np.ndarray) -> RecurrentModel:
     """Train on all rows whose held_out is false; words: hashes of those the model knows, most frequent first.
 
-    texts: held_out boolean, text string.
+    texts: key long, by whose hash rows are divided among the rounds, held_out boolean, text string.
     """
     model = RecurrentModel(words)
-    own = texts.where("NOT held_out").select("text")
+    own = texts.where("NOT held_out").select("key", "text")
     # neither a group nor the driver gets the weights of all partitions
     groups = math.isqrt(own.rdd.getNumPartitions()) + 1
-    for epoch in range(EPOCHS):
-        trained = own.mapInArrow(_trained(model, RATE * (1 - epoch / EPOCHS)), "seen long, weights binary")
+    for n, (first, end) in enumerate(ROUNDS):
+        share = own.where(F.pmod(F.xxhash64("key"), F.lit(SHARES)).between(first, end - 1)).select("text")
+        trained = share.mapInArrow(_trained(model, RATE * (1 - n / len(ROUNDS))), "seen long, weights binary")
         sums = trained.groupBy((F.spark_partition_id() % groups).alias("part")).applyInArrow(_added, "seen long, weights binary").collect()
         if not sums:
-            break
+            continue
         weights, at = sum(np.frombuffer(r.weights, dtype="<f8") for r in sums) / sum(r.seen for r in sums), 0
         for k, w in model.w.items():
             model.w[k] = weights[at : at + w.size].reshape(w.shape).astype(np.float32)
