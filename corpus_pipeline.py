@@ -2,7 +2,13 @@
 
 Each stage takes (spark, docs, folder), where folder holds the labels, and
 returns a table, which is written as Parquet and read again for the next
-stage. All but the last return the columns of the documents.
+stage. All but the last return the columns of the documents, whatever their
+names: a stage works out its own values beside the whole row.
+
+Defined cases: documents with null or empty texts fail the fixed quality
+limits and leave at the first stage. Rows that repeat an id are told apart by
+their texts, and of wholly equal rows one stays. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -27,7 +33,8 @@ def quality(spark, docs: DataFrame, folder: str) -> DataFrame:
 def toxicity(spark, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are toxic."""
     index = fit_examples(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return with_toxicity(docs, index).where(F.col("score") < THRESHOLD).select(docs.columns)
+    scored = with_toxicity(docs.select(F.struct("*").alias("whole")), index, "whole.text")
+    return scored.where(F.col("score") < THRESHOLD).select("whole.*")
 
 
 def near_duplicates(spark, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +44,9 @@ def near_duplicates(spark, docs: DataFrame, folder: str) -> DataFrame:
 
 def repeated_passages(spark, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 20 words or more that an earlier document holds, and documents left without words."""
-    kept = remove_repeated_passages(docs).where("kept_text != ''")
-    return kept.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
+    kept = remove_repeated_passages(docs.select(F.struct("*").alias("whole")), "whole.doc_id", "whole.text").where("kept_text != ''")
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return kept.select(*[changed.get(c, F.col("whole").getField(c)).alias(c) for c in docs.columns])
 
 
 def packing(spark, docs: DataFrame, folder: str) -> DataFrame:

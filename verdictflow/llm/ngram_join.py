@@ -254,16 +254,17 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows whose id is null or occurs again are told apart by their texts, and
     stand behind all others; of wholly equal rows among them, one stays.
     """
-    columns = docs.columns
-    unclear = docs.groupBy(F.col(id_col).alias("_id")).count().where("count > 1 OR _id IS NULL").select("_id").checkpoint()
-    rows = docs.withColumn("_node", F.col(id_col).cast("long"))
+    text = F.col("row").getField(text_col)
+    rows = docs.select(F.struct("*").alias("row")).withColumn("node", F.col("row").getField(id_col).cast("long"))
+    unclear = rows.groupBy(F.col("node").alias("id")).count().where("count > 1 OR id IS NULL").select("id").checkpoint()
     if not unclear.isEmpty():
-        told = rows.join(unclear, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi").dropDuplicates([id_col, text_col])
-        behind = F.xxhash64(id_col, text_col).bitwiseAND((1 << 62) - 1) + (1 << 62)
-        rows = rows.join(unclear, F.col(id_col).eqNullSafe(F.col("_id")), "left_anti").union(told.withColumn("_node", behind))
-    groups = similar_components(rows.select("_node", F.col(text_col).alias("_text")), "_node", "_text", size, percent)
-    copies = groups.where("node != component").select(F.col("node").alias("_node"))
-    return rows.join(_held_if_small(copies), "_node", "left_anti").select(columns)
+        same = F.col("node").eqNullSafe(F.col("id"))
+        told = rows.join(unclear, same, "left_semi").withColumn("text", text).dropDuplicates(["node", "text"])
+        behind = F.xxhash64("node", "text").bitwiseAND((1 << 62) - 1) + (1 << 62)
+        rows = rows.join(unclear, same, "left_anti").union(told.select("row", behind.alias("node")))
+    groups = similar_components(rows.select("node", text.alias("text")), "node", "text", size, percent)
+    copies = groups.where("node != component").select("node")
+    return rows.join(_held_if_small(copies), "node", "left_anti").select("row.*")
 
 
 def _held_if_small(rows: DataFrame) -> DataFrame:

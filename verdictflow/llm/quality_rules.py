@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 #: White space between words, for regular expressions.
 _SPACE = r"[ \\t\\n\\x0B\\f\\r]"
 
+#: Labelled ids that every executor may hold.
+BROADCAST_IDS = 1_000_000
+
 #: What each rule may test: a ratio of the counts, and where it may cut.
 MEASURES = {
     "symbols_per_word": ("n_symbols / greatest(n_words, 1)", (0.02, 0.05, 0.1, 0.2, 0.4, 0.8, 1.6)),
@@ -213,6 +216,10 @@ def quality_verdicts(spark, folder: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of docs that pass the limits and the rules learned from labels, unchanged."""
-    rules = rules_for(text_counts(docs, text_col, F.col(id_col)), labels, id_col)
-    rows = text_counts(docs, text_col, F.struct(*docs.columns).alias("_row"))
+    labelled, ids = docs, labels.where("quality IN (0, 1)").select(F.col(id_col).alias("_id")).distinct()
+    if ids.count() <= BROADCAST_IDS:
+        # texts without a label need no measures here
+        labelled = docs.join(F.broadcast(ids), docs[id_col] == ids["_id"], "left_semi")
+    rules = rules_for(text_counts(labelled, text_col, F.col(id_col)), labels, id_col)
+    rows = text_counts(docs, text_col, F.struct("*").alias("_row"))
     return judged(rows, rules).where("kept").select("_row.*")
