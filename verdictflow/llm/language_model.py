@@ -50,6 +50,8 @@ RATE = 0.03
 MEAN_KEPT, SPREAD_KEPT = 0.9, 0.99
 #: Tokens whose probabilities are worked out together in scoring.
 TOGETHER = 32_000
+#: Places at most that scoring looks ahead in long texts.
+MOST_STEPS = 256
 #: Text bytes for a bucket of words; a text gets an answer from each bucket that has words of it.
 BUCKET_BYTES, LEAST_BUCKETS = 24_000_000, 32
 SLICE_BYTES = 12_000_000
@@ -206,30 +208,24 @@ class RecurrentModel:
         start, length = first[:-1][order], lengths[order]
         out = np.zeros(len(order))
         h, before = np.zeros((HIDDEN, len(order)), dtype=np.float32), np.full(len(order), END)
-        at, window = 0, max(1, TOGETHER // max(len(order), 1))
-        tokens = np.append(tokens, END)
-        while len(order):
-            states, following, owner = [], [], []
-            for at in range(at, at + window):
-                active = int(np.searchsorted(-length, -at, side="right"))
-                if not active:
-                    break
-                h = self.step(self.w["x"].take(before[:active], axis=1), h[:, :active])[0]
-                token = np.where(length[:active] > at, tokens[np.minimum(start[:active] + at, len(tokens) - 1)], END)
-                states.append(h)
-                following.append(token)
-                owner.append(order[:active])
-                before = token
-            else:
-                at += 1
-            if not states:
-                break
-            found = self.log_probability(np.concatenate(states, axis=1), np.concatenate(following))
-            out += np.bincount(np.concatenate(owner), found, len(out))
+        at, tokens = 0, np.append(tokens, END)
+        while True:
+            # texts that reach each place of the next window, the end included; the longest stand first
+            active = int(np.searchsorted(-length, -at, side="right"))
             if not active:
-                break
-            window = max(window, TOGETHER // active)
-        return out / _LOG10
+                return out / _LOG10
+            places = at + np.arange(min(max(1, TOGETHER // active), MOST_STEPS))[:, None]
+            length, start, order = length[:active], start[:active], order[:active]
+            token = np.where(places < length, tokens[np.minimum(start + places, len(tokens) - 1)], END)
+            x = self.w["x"].take(np.concatenate((before[None, :active], token[:-1])), axis=1)
+            reached = places <= length
+            states = []
+            for step, own in enumerate(reached.sum(axis=1)):
+                h = self.step(x[:, step, :own], h[:, :own])[0]
+                states.append(h)
+            found = self.log_probability(np.concatenate(states, axis=1), token[reached])
+            out += np.bincount(np.broadcast_to(order, reached.shape)[reached], found, len(out))
+            at, before = at + len(places), token[-1]
 
 
 def is_held_out(id_col: str) -> Column:
@@ -285,7 +281,7 @@ def train_model(texts: DataFrame, words: np.ndarray) -> RecurrentModel:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mapper: how often each word of a slice occurs, in all texts and in those for training."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             words = words_of(part["text"].to_pylist(), lower=True)
             train = ~np.array(part["held_out"].to_pylist(), dtype=bool)[words.text_of()]
             values, at = np.unique(words.hashes, return_inverse=True)
