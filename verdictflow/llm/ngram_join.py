@@ -15,6 +15,9 @@ listing the pairs, and loses none.
 3. What survives is compared exactly, unless both documents are already in the
    same component.
 
+Of a group of near copies, most link with the set in its middle. They need no
+search of their own, so the work grows with the group, not with its square.
+
 Neighbourhoods beyond BLOCK_BYTES of text are cut into blocks, and every two
 blocks meet in a task of their own.
 
@@ -47,6 +50,8 @@ BLOCK_BYTES = 24_000_000
 BROADCAST_ROWS = 1_000_000
 #: Coordinates of a point, points of a leaf.
 GROUPS, LEAF = 64, 32
+#: Shingles of a neighbourhood that are compared as bits.
+BITS = 1024
 #: Each size class ends a quarter above its start.
 _BOUNDS = [1]
 while _BOUNDS[-1] < 1 << 40:
@@ -162,10 +167,9 @@ def _neighbours(group: pa.Table) -> pa.Table:
 
 
 class CountTree:
-    """R-tree over the group counts of sets."""
+    """R-tree over the group counts of sets; sizes also count what isn't in any group."""
 
-    def __init__(self, points: np.ndarray):
-        self.points, self.sizes = points, points.sum(axis=1)
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
         leaves, todo = [], [np.arange(len(points))]
         while todo:
             part = todo.pop()
@@ -173,30 +177,94 @@ class CountTree:
                 leaves.append(part)
                 continue
             # the first cuts are by size, which the threshold limits most
-            spread = np.append(np.ptp(points[part], axis=0), np.ptp(self.sizes[part]))
+            spread = np.append(np.ptp(points[part], axis=0), np.ptp(sizes[part]))
             axis = int(np.argmax(spread))
-            values = self.sizes[part] if axis == points.shape[1] else points[part, axis]
+            values = sizes[part] if axis == points.shape[1] else points[part, axis]
             order = part[np.argsort(values, kind="stable")]
             todo += [order[len(order) // 2 :], order[: len(order) // 2]]
-        self.levels = [(leaves, *self._boxes(leaves))]
+        self.order, self.lengths = np.concatenate(leaves), [len(x) for x in leaves]
+        self.levels = [(np.array([points[x].max(axis=0) for x in leaves]), np.array([sizes[x].min() for x in leaves]))]
         while len(self.levels[-1][0]) > 1:
-            _, most, least = self.levels[-1]
-            nodes = [np.arange(i, min(i + 8, len(most))) for i in range(0, len(most), 8)]
-            self.levels.append((nodes, np.array([most[n].max(axis=0) for n in nodes]), np.array([least[n].min() for n in nodes])))
-
-    def _boxes(self, leaves: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return np.array([self.points[x].max(axis=0) for x in leaves]), np.array([self.sizes[x].min() for x in leaves])
-
-    def reaching(self, point: np.ndarray, percent: int) -> np.ndarray:
-        """Points whose sets may reach the threshold with the set of the given point."""
-        may = lambda counts, sizes: np.minimum(counts, point).sum(axis=1) * (100 + percent) >= percent * (sizes + point.sum())
-        at = np.arange(len(self.levels[-1][0]))
-        for nodes, most, least in reversed(self.levels):
-            at = at[may(most[at], least[at])]
-            if not len(at):
-                return at
-            at = np.concatenate([nodes[i] for i in at])
-        return at[may(self.points[at], self.sizes[at])]
+            most, least = self.levels[-1]
+            cuts = np.arange(0, len(most), 8)
+            self.levels.append((np.maximum.reduceat(most, cuts), np.minimum.reduceat(least, cuts)))
+
+    def reaching(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
+        """Points in the leaves that may hold sets within the threshold of the set of the given point and size."""
+        at = np.zeros(1, dtype=np.int64)
+        for most, least in reversed(self.levels):
+            at = at[at < len(most)]
+            leaves = at[_enough(np.minimum(most[at], point).sum(axis=1), least[at] + size, percent)]
+            at = (leaves[:, None] * 8 + np.arange(8)).ravel()
+        found = np.zeros(len(self.lengths), dtype=bool)
+        found[leaves] = True
+        return self.order[np.repeat(found, self.lengths)]
+
+
+def _enough(shared, sizes, percent: int):
+    """Whether sets that share so many shingles, with so many in both together, link."""
+    return shared * (100 + percent) >= percent * sizes
+
+
+def _trees(value: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between the given sets, as few as join those that reach each other.
+
+    Equal sets are linked at once and compared as one. Shingles of one set alone
+    can't be shared, so only the others count in points and comparisons; a set
+    with too few of those links with none. Everything within reach of the set
+    that holds the most common shingles needs no search of its own, as whatever
+    else might link with it searches for itself.
+    """
+    known, links, kept = {}, [], []
+    for one in range(len(first) - 1):
+        if first[one] < first[one + 1]:
+            same = known.setdefault(value[first[one] : first[one + 1]].tobytes(), one)
+            links += [(same, one)] if same != one else []
+            kept += [one] if same == one else []
+    del known
+    kept = np.array(kept, dtype=np.int64)
+    if len(kept) < 2:
+        return links
+    full = np.diff(first)[kept]
+    used = np.zeros(len(first) - 1, dtype=bool)
+    used[kept] = True
+    shingles, code, holders = np.unique(value[np.repeat(used, np.diff(first))], return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(kept)), full)
+    shared = holders[code] > 1
+    may = 100 * np.bincount(owner[shared], minlength=len(kept)) >= percent * full
+    shared &= may[owner]
+    kept, full, owner, code = kept[may], full[may], (np.cumsum(may) - 1)[owner[shared]], code[shared]
+    if len(kept) < 2:
+        return links
+    points = np.zeros((len(kept), GROUPS), dtype=np.int32)
+    np.add.at(points, (owner, (shingles[code] % np.uint64(GROUPS)).astype(np.int64)), 1)
+    # bits for the most common shingles count nearly all that two sets of a group of near copies share
+    rank = np.empty(len(shingles), dtype=np.int64)
+    rank[np.argsort(-holders, kind="stable")] = np.arange(len(shingles))
+    common = rank[code] < BITS
+    place, rest = rank[code[common]], np.bincount(owner[~common], minlength=len(kept))
+    bits = np.zeros((len(kept), BITS // 64), dtype=np.uint64)
+    np.bitwise_or.at(bits, (owner[common], place // 64), np.uint64(1) << (place % 64).astype(np.uint64))
+    cuts = np.searchsorted(owner, np.arange(len(kept) + 1))
+    tree, component, held = CountTree(points, full), np.arange(len(kept)), np.zeros(len(shingles), dtype=bool)
+    middle = int(np.argmax(np.bincount(owner, weights=holders[code]) / full))
+    for one in (middle, *np.delete(np.arange(len(kept)), middle).tolist()):
+        if one != middle and component[one] == component[middle]:
+            continue
+        near = tree.reaching(points[one], full[one], percent)
+        near = near[component[near] != component[one]]
+        same = np.bitwise_count(bits[near] & bits[one]).sum(axis=1, dtype=np.int64)
+        near = near[_enough(same + np.minimum(rest[near], rest[one]), full[near] + full[one], percent)]
+        near = near[_enough(np.minimum(points[near], points[one]).sum(axis=1), full[near] + full[one], percent)]
+        held[code[cuts[one] : cuts[one + 1]]] = True
+        for two in near.tolist():
+            if component[two] != component[one]:
+                same = np.count_nonzero(held[code[cuts[two] : cuts[two + 1]]])
+                if _enough(same, full[one] + full[two], percent):
+                    component[component == component[two]] = component[one]
+                    links.append((int(kept[one]), int(kept[two])))
+        held[code[cuts[one] : cuts[one + 1]]] = False
+    return links
 
 
 def _links(size: int, percent: int):
@@ -210,21 +278,8 @@ def _links(size: int, percent: int):
                 value.append(v)
                 first += (f[1:] + first[-1]).tolist()
                 ids += part["doc"].to_pylist()
-        value, first = np.concatenate(value), np.array(first)
-        owner = np.repeat(np.arange(len(ids)), np.diff(first))
-        points = np.zeros((len(ids), GROUPS), dtype=np.int64)
-        np.add.at(points, (owner, (value % np.uint64(GROUPS)).astype(np.int64)), 1)
-        tree, sets = CountTree(points), [value[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        component, links = np.arange(len(ids)), []
-        for one in range(len(ids)):
-            near = tree.reaching(points[one], percent) if len(sets[one]) else []
-            while len(near := [] if not len(near) else near[component[near] != component[one]]):
-                two, near = near[0], near[1:]
-                shared = len(np.intersect1d(sets[one], sets[two], assume_unique=True))
-                if 100 * shared >= percent * (len(sets[one]) + len(sets[two]) - shared):
-                    component[component == component[two]] = component[one]
-                    links.append((ids[one], ids[two]))
-        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+        links = _trees(np.concatenate(value), np.array(first), percent)
+        return pa.table({"a": pa.array([ids[x] for x, _ in links], pa.int64()), "b": pa.array([ids[x] for _, x in links], pa.int64())})
 
     return run
 
@@ -243,7 +298,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     weights = members.groupBy("hood").agg(F.sum(F.octet_length("text")).alias("bytes"))
     blocks = weights.select("hood", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")).where("blocks > 1")
     members = members.join(blocks, "hood", "left").withColumn("block", F.expr("CAST(pmod(xxhash64(doc), blocks) AS int)"))
-    meets = F.expr("CASE WHEN blocks IS NULL THEN array('') ELSE transform(sequence(0, blocks - 1), x -> concat_ws('-', least(x, block), greatest(x, block))) END")
+    meets = F.expr("CASE WHEN blocks IS NULL THEN array('') ELSE transform(filter(sequence(0, blocks - 1), x -> x != block), x -> concat_ws('-', least(x, block), greatest(x, block))) END")
     tasks = members.select("hood", F.explode(meets).alias("meets"), "doc", "text")
     return connected_components(tasks.groupBy("hood", "meets").applyInArrow(_links(size, percent), "a long, b long"))
 
