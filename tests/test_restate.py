@@ -36,6 +36,13 @@ def test_late_rows(spark, data_dir, tmp_path):
     assert {n: normalize(store.read(n).collect()) for n in stored} == stored
 
 
+def test_late_runs_are_scored_once_as_published(spark, data_dir, tmp_path, monkeypatch):
+    seen, aggregates = [], RS.RU.run_aggregates
+    monkeypatch.setattr(RS.RU, "run_aggregates", lambda results, *a: seen.append(results) or aggregates(results, *a))
+    RS.restate_late_runs(EvalTables(spark, f"{data_dir}/sf0.001"), MetricStore(spark, str(tmp_path)), jobs.NOW)
+    assert "Join" not in seen[0]._jdf.queryExecution().toString()
+
+
 def test_prices_in_force(spark, data_dir, tmp_path):
     t, store = EvalTables(spark, f"{data_dir}/sf0.001"), MetricStore(spark, str(tmp_path))
     rows = RS.reprice_results(t, store, jobs.NOW).collect()

@@ -46,7 +46,8 @@ def restate_late_runs(t: EvalTables, store: MetricStore, now: _dt.datetime, gate
         F.count(F.lit(1)).alias("late_rows")).checkpoint()
     store.create_tables()
     before = as_published(t, published).of_runs(late)
-    then = RU.run_aggregates(R.result_metrics(R.scored_examples(before)), late).select("run_id", *STATE).checkpoint()
+    scored = R.result_metrics(R.scored_examples(before)).checkpoint()  # scored once, read for counts and percentiles
+    then = RU.run_aggregates(scored, late).select("run_id", *STATE).checkpoint()
     # Late runs lose their stored rows, then all runs without a run row are evaluated together.
     for name in ("eval_runs", "eval_results", "eval_scores_long"):
         store.delete_runs(name, late)
