@@ -40,6 +40,8 @@ def test_runs_from_case_file_to_gate(spark, data_dir, tmp_path):
     store = MetricStore(spark, str(tmp_path / "metrics"))
     runs, violations = evaluate_datasets(t, str(tmp_path / "run"), store, jobs.NOW, agent, judge, sleep=lambda s: None)
     first, called = normalize(runs.collect()), counter.value
+    assert normalize(spark.read.parquet(str(tmp_path / "run/cases.parquet")).collect()) == normalize(
+        K.read_loads(spark, str(tmp_path / "run/case_files")).collect())
     pairs = {tuple(r) for r in t.cases.select("agent_name", "dataset_table").distinct().collect()}
     assert {(r.agent_name, r.dataset_table) for r in runs.collect()} == pairs and len(first) == len(pairs)
     for r in runs.collect():

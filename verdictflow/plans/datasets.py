@@ -64,7 +64,8 @@ def evaluate_datasets(t: EvalTables, folder: str, store: MetricStore, now: _dt.d
     files = f"{folder}/case_files"
     if not path_exists(spark, f"{files}/_SUCCESS"):
         K.write_latest_loads(t.cases, files)
-    fresh = {"cases": K.read_loads(spark, files), "eval_run_log": once("eval_run_log", lambda: new_runs(t, now))}
+    # The files are as many as the datasets, so they are read once.
+    fresh = {"cases": once("cases", lambda: K.read_loads(spark, files)), "eval_run_log": once("eval_run_log", lambda: new_runs(t, now))}
     reference = {n: getattr(t, n) for n in ("agent_versions", "entity_months", "entity_profiles")}
     empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("traces", "spans")}
 
