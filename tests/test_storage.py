@@ -82,6 +82,15 @@ def test_delete_runs_empties_partitions(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "eval_results", "run_date=2026-01-01"))
 
 
+def test_run_rows_of_a_date_share_a_file(spark, scratch):
+    store = MetricStore(spark, scratch)
+    rows = spark.range(400).selectExpr("CAST(id AS string) AS run_id", "'x' AS agent_name", "timestamp'2026-01-01' AS started_at",
+                                       "date_add(date'2026-01-01', CAST(id % 10 AS int)) AS run_date").repartition(8)
+    store.append("eval_runs", rows)
+    files = [f for _, _, names in os.walk(os.path.join(scratch, "eval_runs")) for f in names if f.endswith(".parquet")]
+    assert len(files) == 10 and store.read("eval_runs").count() == 400
+
+
 def test_purge_agent_runs_apply(spark, odd_copy, scratch):
     t = EvalTables(spark, odd_copy)
     runs = t.eval_run_log

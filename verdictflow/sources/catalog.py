@@ -149,6 +149,8 @@ class MetricStore:
         rows = conform_to_schema(df, schema)
         if check_nulls:
             rows = enforce_not_null(rows, schema, name)
+        if name == "eval_runs":  # runs of many dates: else each task writes a file for each of them
+            rows = rows.hint("rebalance", "run_date")
         w = rows.write.mode("append")
         if name in PARTITIONED:
             w = w.partitionBy("run_date")
