@@ -15,8 +15,9 @@ listing the pairs, and loses none.
 3. What survives is compared exactly, unless both documents are already in the
    same component.
 
-Of a group of near copies, most link with the set in its middle. They need no
-search of their own, so the work grows with the group, not with its square.
+Of a group of near copies, most link with the set in its middle and need no
+search of their own. Where many lie far from the middle, the work still grows
+faster than the group.
 
 Neighbourhoods beyond BLOCK_BYTES of text are cut into blocks, and every two
 blocks meet in a task of their own.
