@@ -45,6 +45,8 @@ from verdictflow.llm.words import mix, runs_hash, slices, words_of
 BUCKET_BYTES = 6_000_000
 #: About as many buckets as a document has keys: similar documents meet once a bucket, so fewer would only hide how often.
 LEAST_BUCKETS = 128
+#: Text bytes whose shingles a task works out at once.
+SLICE_BYTES = 1_500_000
 #: Text bytes of a neighbourhood that one task compares.
 BLOCK_BYTES = 24_000_000
 #: Rows of two numbers that every executor may hold.
@@ -127,7 +129,12 @@ def _packed_keys(size: int, percent: int, buckets: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = np.array(part["doc"])
-                owner, keys = _segment_keys(*shingle_sets(part["text"].to_pylist(), size), percent)
+                found, opens = [], 0
+                for few in slices(part, "text", SLICE_BYTES):
+                    owner, keys = _segment_keys(*shingle_sets(few["text"].to_pylist(), size), percent)
+                    found.append((owner + opens, keys))
+                    opens += few.num_rows
+                owner, keys = (np.concatenate(x) for x in zip(*found, strict=True))
                 bucket = (keys % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((owner, bucket))
                 owner, keys, bucket = owner[order], keys[order], bucket[order]
@@ -274,7 +281,7 @@ def _links(size: int, percent: int):
     def run(group: pa.Table) -> pa.Table:
         value, first, ids = [], [0], []
         for batch in group.select(["doc", "text"]).to_batches():
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 v, f = shingle_sets(part["text"].to_pylist(), size)
                 value.append(v)
                 first += (f[1:] + first[-1]).tolist()
@@ -331,7 +338,7 @@ def _held_if_small(rows: DataFrame) -> DataFrame:
 def _set_sizes(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 counts = np.diff(shingle_sets(part["text"].to_pylist(), size)[1])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts, pa.int64())], ["doc_id", "n_shingles"])
 

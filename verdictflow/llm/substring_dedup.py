@@ -41,6 +41,8 @@ RUN = 2
 FREQUENT = 2_000
 #: Text bytes that one bucket stands for.
 BUCKET_BYTES = 3_000_000
+#: Text bytes whose windows a task works out at once; they take several times as much.
+SLICE_BYTES = 2_000_000
 _LAST_ID = (1 << 63) - 1
 _TOP = np.uint64(1 << 63)
 _SPANS = "doc long, tag long, start long, stop long"
@@ -67,14 +69,16 @@ def _super_kmers(words: Words, ids: np.ndarray, window: int, frequent: np.ndarra
     if n <= 0:
         return none, none, none.astype(np.uint64), none
     whole = text[:n] == text[window - 1 :]
+    at = np.flatnonzero(whole)
+    hashes = runs_hash(words.hashes, window)[at]
+    some = _repeated(hashes)
+    at, hashes = at[some], hashes[some]
+    later = at[_not_first(hashes, None, ids[text[at]], at - words.first[text[at]])]
     runs = runs_hash(words.hashes, RUN) >> np.uint64(1)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
         runs = np.where(frequent[at] == runs, runs | _TOP, runs)
     least = sliding_min(runs, window - RUN + 1)
-    at = np.flatnonzero(whole)
-    place = ids[text[at]], at - words.first[text[at]]
-    later = at[_not_first(runs_hash(words.hashes, window)[at], None, *place)]
     travels = whole
     travels[later] = False
     opens = travels.copy()
@@ -84,19 +88,20 @@ def _super_kmers(words: Words, ids: np.ndarray, window: int, frequent: np.ndarra
     return starts, counts, least[starts], later
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Places of the values that occur more than once, in order."""
+    ordered = np.sort(values)
+    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(again):
+        return np.zeros(0, dtype=np.int64)
+    return np.flatnonzero(again[np.minimum(np.searchsorted(again, values), len(again) - 1)] == values)
+
+
 def _not_first(one: np.ndarray, two: np.ndarray | None, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which windows have an equal one at a smaller (doc, start)."""
     out = np.zeros(len(one), dtype=bool)
-    order = np.argsort(one, kind="stable")
-    same = one[order[1:]] == one[order[:-1]]
-    repeated = np.zeros(len(one), dtype=bool)
-    repeated[1:] |= same
-    repeated[:-1] |= same
-    order, start = order[repeated], start & _PLACE
-    if not len(order):
-        return out
-    keys = (start[order], doc[order], one[order]) if two is None else (start[order], doc[order], two[order], one[order])
-    order = order[np.lexsort(keys)]
+    start = start & _PLACE
+    order = np.lexsort((start, doc, one) if two is None else (start, doc, two, one))
     opens = np.ones(len(order), dtype=bool)
     opens[1:] = one[order[1:]] != one[order[:-1]]
     if two is not None:
@@ -134,7 +139,7 @@ def _minimiser_counts(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 words = words_of(part["text"].to_pylist())
                 _, _, least, _ = _super_kmers(words, np.array(part["doc"]), window, np.zeros(0, dtype=np.uint64))
                 values, counts = np.unique(least, return_counts=True)
@@ -159,21 +164,27 @@ def _packed_super_kmers(window: int, buckets: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = words_of(part["text"].to_pylist())
-                ids, tags = np.array(part["doc"]), np.array(part["tag"])
-                starts, counts, least, later = _super_kmers(words, ids, window, frequent)
-                text = words.text_of()
-                keys, values = [], []
-                if len(later):
-                    spans = _spans(ids[text[later]], _places(words, tags, later, text), window)
-                    keys.append(-1 - int(ids[0]) % buckets)
-                    values.append(_pack(b"", *spans))
-                bucket = (mix(least) % np.uint64(buckets)).astype(np.int64)
+                keys, values, texts, found, size = [], [], [], [], 0
+                for few in slices(part, "text", SLICE_BYTES):
+                    words = words_of(few["text"].to_pylist())
+                    ids, tags = np.array(few["doc"]), np.array(few["tag"])
+                    starts, counts, least, later = _super_kmers(words, ids, window, frequent)
+                    text = words.text_of()
+                    if len(later):
+                        spans = _spans(ids[text[later]], _places(words, tags, later, text), window)
+                        keys.append(-1 - int(ids[0]) % buckets)
+                        values.append(_pack(b"", *spans))
+                    bucket = (mix(least) % np.uint64(buckets)).astype(np.int64)
+                    begin, end = words.begin[starts] + size, words.begin[starts + counts + window - 1] + size
+                    found.append((bucket, begin, end, ids[text[starts]], _places(words, tags, starts, text), counts))
+                    texts.append(words.data.tobytes())
+                    size += len(texts[-1])
+                    del words, text
+                data = b"".join(texts)
+                del texts
+                bucket, begin, end, doc, place, counts = (np.concatenate(x) for x in zip(*found, strict=True))
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-                begin, end = words.begin[starts], words.begin[starts + counts + window - 1]
-                doc, place = ids[text[starts]], _places(words, tags, starts, text)
-                data = words.data.tobytes()
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     own = order[a:b]
                     packed = b"".join([data[x:y] for x, y in zip(begin[own].tolist(), end[own].tolist(), strict=True)])
@@ -192,16 +203,23 @@ def _later_windows(window: int):
         if group["bucket"][0].as_py() < 0:
             found = [_unpack(x, 3)[1] for x in group["packed"].to_pylist()]
         else:
-            parts = []
+            parts, places = [], []
             for packed in group["packed"].to_pylist():
                 data, (doc, start, count) = _unpack(packed, 3)
                 hashes = hash_words(data, np.concatenate(([0], np.flatnonzero(data == 32) + 1)))
+                # windows that run from one super-k-mer into the next are none
                 opens = np.cumsum(count + window - 1) - (count + window - 1)
-                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                at = np.repeat(opens, count) + step
-                one, two = runs_hash(hashes, window)[at], runs_hash(hashes, window, seed=0x5851F42D4C957F2D)[at]
-                parts.append((one, two, np.repeat(doc, count), np.repeat(start, count) + step))
-            one, two, doc, start = (np.concatenate(x) for x in zip(*parts, strict=True))
+                at = np.arange(count.sum()) + np.repeat(opens - (np.cumsum(count) - count), count)
+                parts.append((runs_hash(hashes, window)[at], runs_hash(hashes, window, seed=0x5851F42D4C957F2D)[at]))
+                places.append(np.stack((doc, start, count)))
+            one, two = (np.concatenate(x) for x in zip(*parts, strict=True))
+            del parts
+            some = _repeated(one)
+            one, two = one[some], two[some]
+            doc, start, count = np.concatenate(places, axis=1)
+            ends = np.cumsum(count)
+            own = np.searchsorted(ends, some, side="right")
+            doc, start = doc[own], start[own] + some - (ends - count)[own]
             again = _not_first(one, two, doc, start)
             found = [_spans(doc[again], start[again], window)]
         doc, start, stop = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -227,9 +245,9 @@ def repeated_spans(texts: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
         kept, n_words, n_removed = [], [], []
-        for text, starts, stops in zip(*(batch[c].to_pylist() for c in ("text", "starts", "stops")), strict=True):
+        for text, starts, stops in zip(*(part[c].to_pylist() for c in ("text", "starts", "stops")), strict=True):
             words = (text or "").encode("utf-8", "surrogatepass").split()
             n_words.append(len(words))
             if starts:
@@ -241,7 +259,7 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode("utf-8", "surrogatepass"))
         yield pa.RecordBatch.from_arrays(
-            [batch["row"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+            [part["row"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
             ["row", "n_words", "n_removed", "kept_text"],
         )
 

@@ -44,6 +44,8 @@ NEAREST = 16
 THRESHOLD = 0.7
 #: Examples in a block of the index.
 BLOCK = 64
+#: Text bytes whose terms a task holds at once; they take nearly 30 times as much.
+SLICE_BYTES = 1_000_000
 #: Lengths in bytes of the beginnings of words that count as terms.
 STEMS = (4, 5, 6)
 #: Weight of the coordinate that all texts share; a telling term weighs about half.
@@ -166,7 +168,7 @@ def unit_vector(places: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> t
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             owner, term, _ = text_terms(part["text"].to_pylist())
             toxic = np.array(part["toxic"])[owner]
             values, at = np.unique(term, return_inverse=True)
@@ -179,7 +181,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _chosen_terms(terms: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 found = _of_vocabulary(part["text"].to_pylist(), terms)
                 places, counts = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
@@ -248,7 +250,7 @@ def _scores(index: ExampleIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, tuple[float, list[int]]] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 scores = []
                 for places, counts in _of_vocabulary(part["text"].to_pylist(), index.terms):
                     key = places.tobytes() + counts.tobytes()

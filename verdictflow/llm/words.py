@@ -22,6 +22,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xD6E8FEB86659FD93)
 #: Keeps the first k bytes of an 8-byte little-endian value.
 _MASK = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
+#: Values hashed at a time, which bounds what is held beside the result.
+_AT_ONCE = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,24 +63,36 @@ def words_of(texts: Iterable[str | None], lower: bool = False) -> Words:
     encoded = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
     raw = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
     lengths = np.fromiter((len(t) + 1 for t in encoded), dtype=np.int64, count=len(encoded))
+    del encoded
     if lower:
         raw = _LOWER[raw]
     space = _SPACE[raw]
-    ends = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    ends = np.flatnonzero(space[1:] & ~space[:-1])
+    ends += 1
+    first = np.concatenate(([0], np.searchsorted(ends, np.cumsum(lengths)))).astype(np.int64)
     keep = ~space
     keep[ends] = True
     data = np.where(space, np.uint8(32), raw)[keep]
-    stops = np.flatnonzero(_SPACE[data])
-    begin = np.concatenate(([0], stops + 1)).astype(np.int64)
-    first = np.concatenate(([0], np.searchsorted(ends, np.cumsum(lengths)))).astype(np.int64)
+    del raw, space, keep
+    begin = np.zeros(len(ends) + 1, dtype=np.int64)
+    begin[1:] = np.flatnonzero(data == 32)
+    begin[1:] += 1
+    del ends
     return Words(data, begin, first, hash_words(data, begin))
 
 
 def hash_words(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """64-bit hashes of the words that begin marks in data (see Words)."""
-    lengths = np.diff(begin) - 1
     padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
     eight = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
+    out = np.empty(len(begin) - 1, dtype=np.uint64)
+    for a in range(0, len(out), _AT_ONCE):
+        out[a : a + _AT_ONCE] = _hash_some(eight, begin[a : a + _AT_ONCE + 1])
+    return out
+
+
+def _hash_some(eight: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    lengths = np.diff(begin) - 1
     out = mix((eight[begin[:-1]] & _MASK[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _MIX)
     at, done = np.flatnonzero(lengths > 8), 8
     while len(at):
@@ -91,8 +105,13 @@ def hash_words(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 def runs_hash(hashes: np.ndarray, length: int, seed: int = 0x2545F4914F6CDD1D) -> np.ndarray:
     """Hash every run of `length` consecutive values; the last runs that do not fit are absent."""
-    if len(hashes) < length:
-        return np.zeros(0, dtype=np.uint64)
+    out = np.empty(max(len(hashes) - length + 1, 0), dtype=np.uint64)
+    for a in range(0, len(out), _AT_ONCE):
+        out[a : a + _AT_ONCE] = _hash_some_runs(hashes[a : a + _AT_ONCE + length - 1], length, seed)
+    return out
+
+
+def _hash_some_runs(hashes: np.ndarray, length: int, seed: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         base, power = mix(hashes + np.uint64(seed)), np.uint64(seed | 1)
         out, have = base[len(base) :], 0
