@@ -32,6 +32,24 @@ def test_gradients():
         assert math.isclose((losses[0] - losses[1]) / 2e-5, slope[name][at], rel_tol=1e-3, abs_tol=1e-7)
 
 
+def test_gradients_of_repeated_tokens():
+    model = RecurrentModel(np.arange(5, dtype=np.uint64))
+    model.w = {k: v.astype(np.float64) for k, v in model.w.items()}
+    # two words of the first class, the last of it, and one of another, each several times
+    tokens = np.array([2, 3, 31, 40])[np.random.default_rng(3).integers(0, 4, (8, 5))]
+    h = np.zeros((HIDDEN, 5))
+    slope = model.slopes(tokens, np.roll(tokens, -1, axis=0), h)[0]["x"]
+    inputs = model.w["x"]
+    assert set(np.unique(np.nonzero(slope)[1])) == {2, 3, 31, 40}
+    for token in (2, 3, 31, 40):
+        losses = []
+        for step in (1e-5, -2e-5):
+            inputs[:, token] += step
+            losses.append(model.slopes(tokens, np.roll(tokens, -1, axis=0), h)[2])
+        inputs[:, token] += 1e-5
+        assert math.isclose((losses[0] - losses[1]) / 2e-5, slope[:, token].sum(), rel_tol=1e-3, abs_tol=1e-7)
+
+
 def test_scores_do_not_depend_on_neighbours():
     model = RecurrentModel(np.arange(50, dtype=np.uint64))
     texts = [np.random.default_rng(i).integers(1, 60, i * 7 % 40) for i in range(20)]

@@ -71,14 +71,16 @@ def _to_sigmoid(x: np.ndarray) -> None:
 class RecurrentModel:
     """Gated recurrent network with one input vector a token and a class-factored softmax.
 
-    Each column of an array of states belongs to one text, so that sums over features run along whole rows.
+    Each row of an array of states belongs to one text, so that choosing tokens or texts moves whole rows.
+    The inputs of the two gates and of the fresh state stand one after another, each a whole array.
     """
 
     def __init__(self, words: np.ndarray, seed: int = 1):
         draw = np.random.default_rng(seed)
         new = lambda *shape: (draw.standard_normal(shape) * 0.1).astype(np.float32)
         self.words, self.ids = np.sort(words), np.argsort(words) + OTHER + 1
-        self.w = {"x": new(3 * HIDDEN, WORDS), "h": new(3 * HIDDEN, HIDDEN), "c": new(CLASSES, HIDDEN), "cb": new(CLASSES, 1), "o": new(CLASSES, CLASSES, HIDDEN), "ob": new(CLASSES, CLASSES, 1)}
+        rows = lambda w: np.ascontiguousarray(w.reshape(3, HIDDEN, -1).transpose(0, 2, 1))
+        self.w = {"x": rows(new(3 * HIDDEN, WORDS)), "h": rows(new(3 * HIDDEN, HIDDEN)), "c": new(CLASSES, HIDDEN), "cb": new(CLASSES, 1), "o": new(CLASSES, CLASSES, HIDDEN), "ob": new(CLASSES, CLASSES, 1)}
 
     def tokens(self, hashes: np.ndarray) -> np.ndarray:
         """Token of each word hash."""
@@ -89,13 +91,13 @@ class RecurrentModel:
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next hidden states after tokens with input vectors x, and what the way back needs."""
-        g = self.w["h"] @ h
-        gates, inner = g[: 2 * HIDDEN], g[2 * HIDDEN :]
-        gates += x[: 2 * HIDDEN]
+        g = h @ self.w["h"]
+        gates, inner = g[:2], g[2]
+        gates += x[:2]
         _to_sigmoid(gates)
-        keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+        keep, reset = gates
         fresh = reset * inner
-        fresh += x[2 * HIDDEN :]
+        fresh += x[2]
         np.tanh(fresh, out=fresh)
         after = h - fresh
         after *= keep
@@ -106,26 +108,26 @@ class RecurrentModel:
         """Natural log of each next token's probability; with slope, also the gradients of their negative sum."""
         # words of one class lie side by side
         order = np.argsort((token // CLASSES).astype(np.int16), kind="stable")
-        h, token = h.take(order, axis=1), token[order]
+        h, token = h.take(order, axis=0), token[order]
         kind, place = token // CLASSES, token % CLASSES
         found, last = self._choice(h, self.w["c"], self.w["cb"], kind, slope, ("c", "cb"), ...)
         cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             own = slice(cuts[k], cuts[k + 1])
-            inner, back = self._choice(h[:, own], self.w["o"][k], self.w["ob"][k], place[own], slope, ("o", "ob"), k)
+            inner, back = self._choice(h[own], self.w["o"][k], self.w["ob"][k], place[own], slope, ("o", "ob"), k)
             found[own] += inner
             if slope is not None:
-                last[:, own] += back
+                last[own] += back
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         if slope is not None:
-            slope["last"] = last.take(back, axis=1)
+            slope["last"] = last.take(back, axis=0)
         return found[back]
 
     @staticmethod
     def _choice(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, slope: dict | None, names: tuple, at) -> tuple:
-        """Log of the softmax at each column's chosen row; with slope, adds to its gradients and returns those of h."""
-        scores = weights @ h
+        """Log of the softmax at each state's choice; with slope, adds to its gradients and returns those of h."""
+        scores = weights @ h.T
         scores += bias
         scores -= scores.max(axis=0)
         column = np.arange(len(chosen))
@@ -137,45 +139,52 @@ class RecurrentModel:
             return out, None
         scores /= total
         scores[chosen, column] -= 1
-        slope[names[0]][at] += scores @ h.T
+        slope[names[0]][at] += scores @ h
         slope[names[1]][at] += scores.sum(axis=1, keepdims=True)
-        return out, weights.T @ scores
+        return out, scores.T @ weights
 
     def slopes(self, tokens: np.ndarray, following: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray, float]:
-        """Gradients over a window (time, side) of tokens, the last hidden state, and the mean loss."""
+        """Gradients over a window (time, side) of tokens, the last hidden state (a column a text, as h), and the mean loss."""
         slope = {k: np.zeros_like(v) for k, v in self.w.items()}
         x = self.w["x"].take(tokens, axis=1)
         # a text begins after an end
-        goes_on = (tokens != END).astype(h.dtype)
-        states, way = np.empty((HIDDEN, *tokens.shape), dtype=h.dtype), []
+        goes_on = (tokens != END).astype(h.dtype)[:, :, None]
+        h = np.ascontiguousarray(h.T)
+        states, way = np.empty((*tokens.shape, HIDDEN), dtype=h.dtype), []
         for at in range(len(tokens)):
             h, back = self.step(x[:, at], h * goes_on[at])
-            states[:, at] = h
+            states[at] = h
             way.append(back)
-        loss = -self.log_probability(states.reshape(HIDDEN, -1), following.ravel(), slope)
+        loss = -self.log_probability(states.reshape(-1, HIDDEN), following.ravel(), slope)
         last = slope.pop("last").reshape(states.shape)
         later = np.zeros_like(h)
         # gradients of the gates, which take the place of their inputs
-        d_x, d_g = x, np.empty((3 * HIDDEN, len(later[0])), dtype=h.dtype)
+        d_x, d_g = x, np.empty((3, *h.shape), dtype=h.dtype)
+        back_h = self.w["h"].transpose(0, 2, 1)
         for at in range(len(tokens) - 1, -1, -1):
             before, keep, reset, fresh, inner = way[at]
-            d = last[:, at] + later
+            d = last[at] + later
             d_keep = d * keep
             d_fresh = (d - d_keep) * (1 - fresh * fresh)
             d_inner = d_fresh * reset
-            d_g[:HIDDEN] = (before - fresh) * d_keep * (1 - keep)
-            d_g[HIDDEN : 2 * HIDDEN] = d_inner * inner * (1 - reset)
-            d_g[2 * HIDDEN :] = d_fresh
+            d_g[0] = (before - fresh) * d_keep * (1 - keep)
+            d_g[1] = d_inner * inner * (1 - reset)
+            d_g[2] = d_fresh
             d_x[:, at] = d_g
-            d_g[2 * HIDDEN :] = d_inner
-            slope["h"] += d_g @ before.T
-            later = self.w["h"].T @ d_g
+            d_g[2] = d_inner
+            slope["h"] += before.T @ d_g
+            later = (d_g @ back_h).sum(axis=0)
             later += d_keep
             later *= goes_on[at]
-        order = np.argsort(tokens.ravel().astype(np.int16), kind="stable")
-        own, opens = np.unique(tokens.ravel()[order], return_index=True)
-        slope["x"][:, own] = np.add.reduceat(d_x.reshape(3 * HIDDEN, -1).take(order, axis=1), opens, axis=1)
-        return {k: v / following.size for k, v in slope.items()}, h, float(loss.mean())
+        # sums by token: in each class, a product with the places of its words
+        kind, place = np.divmod(tokens.ravel(), CLASSES)
+        order = np.argsort(kind.astype(np.int16), kind="stable")
+        d_x, places = d_x.reshape(3, -1, HIDDEN).take(order, axis=1), np.eye(CLASSES, dtype=h.dtype).take(place[order], axis=0)
+        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        for k in np.flatnonzero(np.diff(cuts)):
+            own = slice(cuts[k], cuts[k + 1])
+            slope["x"][:, k * CLASSES : (k + 1) * CLASSES] = places[own].T @ d_x[:, own]
+        return {k: v / following.size for k, v in slope.items()}, h.T, float(loss.mean())
 
     def train(self, rows: Iterable[np.ndarray], rate: float = RATE) -> int:
         """Adam steps over rows of tokens, each text followed by an end; returns the number of tokens."""
@@ -207,7 +216,7 @@ class RecurrentModel:
         order = np.argsort(-lengths, kind="stable")
         start, length = first[:-1][order], lengths[order]
         out = np.zeros(len(order))
-        h, before = np.zeros((HIDDEN, len(order)), dtype=np.float32), np.full(len(order), END)
+        h, before = np.zeros((len(order), HIDDEN), dtype=np.float32), np.full(len(order), END)
         at, tokens = 0, np.append(tokens, END)
         while True:
             # texts that reach each place of the next window, the end included; the longest stand first
@@ -221,9 +230,9 @@ class RecurrentModel:
             reached = places <= length
             states = []
             for step, own in enumerate(reached.sum(axis=1)):
-                h = self.step(x[:, step, :own], h[:, :own])[0]
+                h = self.step(x[:, step, :own], h[:own])[0]
                 states.append(h)
-            found = self.log_probability(np.concatenate(states, axis=1), token[reached])
+            found = self.log_probability(np.concatenate(states), token[reached])
             out += np.bincount(np.broadcast_to(order, reached.shape)[reached], found, len(out))
             at, before = at + len(places), token[-1]
 
