@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions import sqltext as Q
 from verdictflow.functions.numbers import parse_number
-from verdictflow.functions.text import redact_secrets
+from verdictflow.functions.text import SECRET_PATTERNS, redact_secrets
 from verdictflow.operators.knowledge import period_key_facts_sql
 
 
@@ -34,6 +34,17 @@ def test_redaction_order_and_misses(spark):
     assert out[7] is None
 
 
+def test_redaction_finds_letters_that_fold_to_ascii(spark):
+    # a long s, the Kelvin sign, a dotless and a dotted i; made up for the test
+    vals = [start + "=" + "a" * 8 for start in ("\u017fecret", "to\u212aen", "ap\u0131_key", "AP\u0130-\u212aEY", "PA\u017fSWORD")]
+    vals += ["dap\u0130" + "0" * 32, "ap\u0131tal"]
+    # each shape by itself, without a search beforehand
+    each = F.col("x")
+    for shape in SECRET_PATTERNS:
+        each = F.regexp_replace(each, shape, "[REDACTED]")
+    assert one(spark, redact_secrets(F.col("x")), vals) == one(spark, each, vals) == ["[REDACTED]"] * 6 + vals[6:]
+
+
 def test_truncation(spark):
     out = one(spark, redact_secrets(F.col("x")), ["a" * 4000, "a" * 4001])
     assert out[0] == "a" * 4000
